@@ -179,8 +179,11 @@ def distinct_ride_events(events: DataFrame, keep_coordinates: bool = False) -> D
     typed = typed_events(events).repartition("ride_id")
     aggs = [F.count(F.lit(1)).alias("_rows")]
     if keep_coordinates:
-        # The smallest coordinate tuple: deterministic, and all four from one row.
-        aggs.append(F.min(F.struct("start_lon", "start_lat", "end_lon", "end_lat")).alias("_coords"))
+        # All four coordinates from one row: the row with the most complete, then
+        # smallest, coordinates (deterministic whatever the row order).
+        coords = ["start_lon", "start_lat", "end_lon", "end_lat"]
+        rank = F.struct(*[x for c in coords for x in (F.col(c).isNull(), F.col(c))])
+        aggs.append(F.min_by(F.struct(*coords), rank).alias("_coords"))
     return typed.groupBy("ride_id", "is_start", "event_time").agg(*aggs)
 
 
