@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventkit.functions import text, times
-from eventkit.operators import scan
+from eventkit.operators import scan, topics
 
 # Records in a changelog or message log are ordered by this key.
 RECORD_ORDER = ["timestamp", "partition", "offset"]
@@ -37,7 +37,7 @@ def latest_values(updates: DataFrame) -> DataFrame:
 
 def compact_changelog(records: DataFrame) -> DataFrame:
     """Each key's last valid record of the changelog, original columns unchanged."""
-    deduped = records.dropDuplicates(["partition", "offset"])
+    deduped = topics.distinct_records(records)
     payload = text.decode_utf8("value")
     keyed = deduped.where(text.changelog_is_valid(payload)).withColumn("_key", text.changelog_key(payload))
     last = F.max_by(F.struct("topic", "partition", "offset", "timestamp", "value"), _order_struct())
@@ -119,11 +119,10 @@ def asof_enrich(messages: DataFrame, updates: DataFrame, bucket_micros: int = ti
     last update, carried forward over the key's buckets.
     """
     bucket = F.floor(times.micros("timestamp") / F.lit(bucket_micros))
-    keyed = messages.where(F.col("key").isNotNull())
-    unkeyed = messages.where(F.col("key").isNull())
-
-    m = keyed.select("partition", "offset", "timestamp", "key", bucket.alias("_b"), F.lit(1).alias("_side"),
-                     F.lit(None).cast("string").alias("value"))
+    # Messages with a null key stay in the merge; no update has a null key, so
+    # they come out null, spread over their time buckets like any other key.
+    m = messages.select("partition", "offset", "timestamp", "key", bucket.alias("_b"), F.lit(1).alias("_side"),
+                        F.lit(None).cast("string").alias("value"))
     u = updates.select("partition", "offset", "timestamp", "key", bucket.alias("_b"), F.lit(0).alias("_side"), "value")
 
     # Within a bucket: updates before messages at equal times, updates in record order.
@@ -151,11 +150,9 @@ def asof_enrich(messages: DataFrame, updates: DataFrame, bucket_micros: int = ti
         .where(F.col("_side") == 1)
         .select("key", "_b", "_carry")
     )
-    enriched = merged.join(carried, ["key", "_b"], "left").select(
+    return merged.join(carried, ["key", "_b"], "left").select(
         "partition", "offset", "timestamp", "key", F.coalesce("_v_in", "_carry").alias("value")
     )
-    return enriched.unionByName(unkeyed.select("partition", "offset", "timestamp", "key",
-                                               F.lit(None).cast("string").alias("value")))
 
 
 def running_count(records: DataFrame, out: str = "count") -> DataFrame:

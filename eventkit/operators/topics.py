@@ -13,14 +13,21 @@ from eventkit.functions import text, times
 RECORD_ID = ["partition", "offset"]
 
 
+def distinct_records(records: DataFrame, columns=("topic", "partition", "offset", "timestamp", "value")) -> DataFrame:
+    """One row per record. Rows equal in (topic, partition, offset) are exported
+    copies of one record, so removing equal rows keeps one per record; as a
+    key-only hash aggregation it is combined map-side before the shuffle."""
+    return records.select(*columns).distinct()
+
+
 def dedup_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset): exported copies collapse."""
-    return records.dropDuplicates(["topic", "partition", "offset"])
+    return distinct_records(records)
 
 
 def decode_messages(records: DataFrame) -> DataFrame:
     """One row per record with its value decoded as UTF-8 text: the message key."""
-    return records.dropDuplicates(RECORD_ID).select(
+    return distinct_records(records, ("partition", "offset", "timestamp", "value")).select(
         "partition", "offset", "timestamp", text.decode_utf8("value").alias("key")
     )
 
@@ -34,10 +41,8 @@ def replay_from(records: DataFrame, starting_offsets: Mapping[int, int] | None =
         for p, o in sorted(starting_offsets.items()):
             cond = (F.when if cond is None else cond.when)(F.col("partition") == int(p), F.col("offset") >= int(o))
         keep = cond.otherwise(F.lit(True))
-    return (
-        records.where(keep)
-        .dropDuplicates(RECORD_ID)
-        .select("partition", "offset", "timestamp", text.decode_utf8("value").alias("payload"))
+    return distinct_records(records.where(keep), ("partition", "offset", "timestamp", "value")).select(
+        "partition", "offset", "timestamp", text.decode_utf8("value").alias("payload")
     )
 
 
