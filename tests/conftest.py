@@ -1,5 +1,6 @@
 import os
 import sys
+import time
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,10 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 from eventkit.session import local_session  # noqa: E402
 
+# Collected timestamps are naive datetimes in the process time zone.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 @pytest.fixture(scope="session")
 def spark():
