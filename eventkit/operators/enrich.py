@@ -113,45 +113,63 @@ def asof_enrich(messages: DataFrame, updates: DataFrame, bucket_micros: int = ti
     the message's time (updates win ties; among updates the greatest in
     (timestamp, partition, offset)). Null when there is none or the key is null.
 
-    Time is cut into buckets so that a hot key is spread over many tasks: within
-    a (key, bucket) the updates and messages are merged in time order; the value
-    carried into a bucket comes from a small per-(key, bucket) summary of the
-    last update, carried forward over the key's buckets.
+    ``messages`` may still hold exported copies of a record (rows equal in
+    partition and offset); one row per record comes out.
+
+    Time is cut into buckets so that a hot key is spread over as many tasks as
+    it has buckets:
+
+    1. The value a bucket starts with is the last update of the key's latest
+       earlier bucket. It is found from small per-(key, bucket) rows: the last
+       update of each bucket, and each bucket that holds messages (a distinct
+       combined map-side), carried forward over the key's buckets.
+    2. Messages, updates and those starting values are shuffled once, together,
+       on (key, bucket). In each bucket, copies of a record meet in one task and
+       collapse, and one running scan in time order gives every message its value.
     """
     bucket = F.floor(times.micros("timestamp") / F.lit(bucket_micros))
+    no_value = F.lit(None).cast("string")
+    cols = ["partition", "offset", "timestamp", "key", "_b", "_side", "value"]
     # Messages with a null key stay in the merge; no update has a null key, so
     # they come out null, spread over their time buckets like any other key.
-    m = messages.select("partition", "offset", "timestamp", "key", bucket.alias("_b"), F.lit(1).alias("_side"),
-                        F.lit(None).cast("string").alias("value"))
-    u = updates.select("partition", "offset", "timestamp", "key", bucket.alias("_b"), F.lit(0).alias("_side"), "value")
+    m = messages.select(*cols[:4], bucket.alias("_b"), F.lit(2).alias("_side"), no_value.alias("value"))
+    u = updates.select(*cols[:4], bucket.alias("_b"), F.lit(1).alias("_side"), "value")
 
-    # Within a bucket: updates before messages at equal times, updates in record order.
-    in_bucket = (
-        Window.partitionBy("key", "_b")
-        .orderBy("timestamp", "_side", "partition", "offset")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    merged = m.unionByName(u).withColumn("_v_in", F.last("value", ignorenulls=True).over(in_bucket)).where(
-        F.col("_side") == 1
-    )
-
-    # Carried into a bucket: last update of the key's latest earlier bucket.
     last_per_bucket = u.groupBy("key", "_b").agg(
-        F.max_by("value", F.struct("timestamp", "partition", "offset")).alias("value"), F.lit(0).alias("_side")
+        F.max_by("value", F.struct("timestamp", "partition", "offset")).alias("value"), F.lit(1).alias("_side")
     )
-    asked = m.select("key", "_b").distinct().select("key", "_b", F.lit(None).cast("string").alias("value"),
-                                                     F.lit(1).alias("_side"))
+    asked = (
+        m.where(F.col("key").isNotNull()).select("key", "_b").distinct()
+        .select("key", "_b", no_value.alias("value"), F.lit(2).alias("_side"))
+    )
+    # A bucket's own last update must not reach its messages: within a bucket the
+    # message marker (side 2) sorts before the update summary (side 1).
     over_buckets = (
         Window.partitionBy("key").orderBy("_b", F.col("_side").desc()).rowsBetween(Window.unboundedPreceding, -1)
     )
-    carried = (
+    # Side 0 sorts first in its bucket: the value the bucket starts with.
+    starts = (
         last_per_bucket.unionByName(asked)
         .withColumn("_carry", F.last("value", ignorenulls=True).over(over_buckets))
-        .where(F.col("_side") == 1)
-        .select("key", "_b", "_carry")
+        .where((F.col("_side") == 2) & F.col("_carry").isNotNull())
+        .select(
+            F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"),
+            F.lit(None).cast("timestamp").alias("timestamp"), "key", "_b", F.lit(0).alias("_side"),
+            F.col("_carry").alias("value"),
+        )
+    )
+
+    # Within a bucket: the starting value, then records in time order, updates
+    # before messages at equal times, updates in record order. Copies share
+    # every column, so the distinct runs inside the (key, bucket) partitions.
+    in_bucket = (
+        Window.partitionBy("key", "_b")
+        .orderBy(F.col("_side") > 0, "timestamp", "_side", "partition", "offset")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return merged.join(carried, ["key", "_b"], "left").select(
-        "partition", "offset", "timestamp", "key", F.coalesce("_v_in", "_carry").alias("value")
+    both = m.unionByName(u).unionByName(starts).repartition("key", "_b").distinct()
+    return both.withColumn("_v", F.last("value", ignorenulls=True).over(in_bucket)).where(F.col("_side") == 2).select(
+        "partition", "offset", "timestamp", "key", F.col("_v").alias("value")
     )
 
 

@@ -25,6 +25,12 @@ def dedup_records(records: DataFrame) -> DataFrame:
     return distinct_records(records)
 
 
+def decode_records(records: DataFrame) -> DataFrame:
+    """Every record row with its value decoded as UTF-8 text, copies kept (for
+    operators that remove copies themselves, inside a shuffle they need anyway)."""
+    return records.select("partition", "offset", "timestamp", text.decode_utf8("value").alias("key"))
+
+
 def decode_messages(records: DataFrame) -> DataFrame:
     """One row per record with its value decoded as UTF-8 text: the message key."""
     return distinct_records(records, ("partition", "offset", "timestamp", "value")).select(

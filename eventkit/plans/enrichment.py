@@ -132,7 +132,9 @@ def lookup_misses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def asof_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
-    return enrich.asof_enrich(messages(spark, base_dir), updates(spark, base_dir))
+    # The as-of merge removes exported copies inside its own shuffle.
+    records = topics.decode_records(_read(spark, base_dir, "message_records"))
+    return enrich.asof_enrich(records, updates(spark, base_dir))
 
 
 def changelog_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
