@@ -14,8 +14,10 @@ from eventkit.operators import scan, topics
 # Records in a changelog or message log are ordered by this key.
 RECORD_ORDER = ["timestamp", "partition", "offset"]
 DEFAULT_UPSERT_SINCE = dt.datetime(2026, 2, 23, tzinfo=dt.timezone.utc)
-# A lookup table is broadcast only when it has at most this many rows.
+# A lookup table is broadcast only when it has at most this many rows ...
 BROADCAST_MAX_ROWS = 2_000_000
+# ... and at most this many bytes of keys and values.
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
 def _order_struct() -> F.Column:
@@ -84,17 +86,38 @@ def unpublishable(table: DataFrame) -> DataFrame:
     return table.where(~text.round_trips("key", "value"))
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than that."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup(messages: DataFrame, table: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def _row_bytes(df: DataFrame) -> F.Column:
+    """Bytes of a row's values: text and binary by length, other values as 8."""
+    sizes = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if field.dataType.typeName() in ("string", "binary"):
+            sizes.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        else:
+            sizes.append(F.lit(8))
+    return sum(sizes[1:], sizes[0]).cast("long") if sizes else F.lit(0).cast("long")
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows holding at most ``max_bytes``
+    bytes of values. Reads no more than ``max_rows + 1`` rows to find out."""
+    probe = df.limit(max_rows + 1)
+    n, size = probe.agg(F.count(F.lit(1)), F.sum(_row_bytes(probe))).first()
+    return n <= max_rows and (size or 0) <= max_bytes
+
+
+def lookup(
+    messages: DataFrame,
+    table: DataFrame,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
+) -> DataFrame:
     """Left equi-lookup of every message's key in the table (unique keys): one
-    row per message, null on a miss. The table is broadcast only under a checked
-    row bound; otherwise a shuffle join, whose hot keys adaptive execution splits."""
+    row per message, null on a miss. The table is broadcast only when a check of
+    its rows and bytes proves it small; otherwise a shuffle join, whose hot keys
+    adaptive execution splits (a skewed left side of a left join is split)."""
     right = table.select("key", "value")
-    if fits_broadcast(right, max_broadcast_rows):
+    if fits_broadcast(right, max_broadcast_rows, max_broadcast_bytes):
         right = F.broadcast(right)
     return messages.join(right, "key", "left")
 

@@ -224,6 +224,32 @@ def test_asof_update_wins_a_tie_and_carries_across_buckets(spark):
     assert got == {10: "v1", 11: "v1", 12: "v3", 13: None}
 
 
+def test_asof_keeps_later_updates_of_the_same_bucket_out_and_drops_copies(spark):
+    upd = spark.createDataFrame(
+        [("k", "v1", at(hours=0), 0, 1), ("k", "v2", at(hours=5, minutes=20), 0, 2), ("j", "w", at(hours=5), 0, 3)],
+        "key string, value string, timestamp timestamp, partition int, offset long",
+    )
+    # Offset 20 is exported twice (identical rows): one row comes out.
+    msgs = spark.createDataFrame(
+        [(0, 20, at(hours=5, minutes=10), "k"), (0, 20, at(hours=5, minutes=10), "k"), (0, 21, at(hours=5, minutes=30), "k"),
+         (0, 22, at(hours=9), "k"), (0, 23, at(hours=4), "j")],
+        "partition int, offset long, timestamp timestamp, key string",
+    )
+    got = sorted((r.offset, r.value) for r in enrich.asof_enrich(msgs, upd, bucket_micros=3_600_000_000).collect())
+    assert got == [(20, "v1"), (21, "v2"), (22, "v2"), (23, None)]
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    table = spark.createDataFrame([(f"k{i}", "x" * 100) for i in range(3)], "key string, value string")
+    assert enrich.fits_broadcast(table, max_rows=3, max_bytes=10_000)
+    assert not enrich.fits_broadcast(table, max_rows=2, max_bytes=10_000)
+    assert not enrich.fits_broadcast(table, max_rows=10, max_bytes=300)
+    msgs = spark.createDataFrame([(0, i, f"k{i % 5}") for i in range(20)], "partition int, offset long, key string")
+    broadcast = sorted(enrich.lookup(msgs, table).collect())
+    shuffled = sorted(enrich.lookup(msgs, table, max_broadcast_rows=0).collect())
+    assert broadcast == shuffled and sum(r.value is None for r in shuffled) == 8
+
+
 def test_publish_round_trip_rule(spark):
     table = spark.createDataFrame([("a", "b"), ("a:x", "b"), ("c", "d:e"), ("f", ""), ("", "g")], "key string, value string")
     assert sorted(r.key for r in enrich.publishable(table).collect()) == ["", "a"]
