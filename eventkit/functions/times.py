@@ -46,3 +46,8 @@ def millis_between(later, earlier) -> Column:
     rounded, so it never crosses a whole millisecond.
     """
     return ((micros(later) - micros(earlier)) / 1000).cast("long")
+
+
+def bucket_index(ts, width_micros: int) -> Column:
+    """Index of the ``width_micros``-wide, epoch-aligned bucket a time falls in."""
+    return F.floor(micros(ts) / F.lit(width_micros))

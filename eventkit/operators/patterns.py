@@ -1,7 +1,10 @@
 """Long rides: timer alerts and the START-then-END sequence pattern.
 
-Both work per ride on the ride's distinct events, hash-partitioned once on
-``ride_id``.
+Both look at one ride's events in time order. A ride's events are cut into
+time buckets as wide as the timeout, and every shuffle is keyed on (ride_id,
+bucket), so even a ride id holding a large share of all rows is spread over as
+many tasks as it has buckets. What one bucket needs from the next comes from
+small per-(ride, bucket) summaries, which are aggregated map-side.
 """
 
 from __future__ import annotations
@@ -10,43 +13,56 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventkit.functions import times
-from eventkit.operators.rides import distinct_ride_events
+from eventkit.operators.rides import typed_events
 
 TIMEOUT_MICROS = 2 * times.MICROS_PER_HOUR
+COORDINATES = ["start_lon", "start_lat", "end_lon", "end_lat"]
 
 
-def _deadline(timeout_micros: int) -> F.Column:
-    return times.micros("event_time") + F.lit(timeout_micros)
+def time_bucket(width_micros: int, ts: str = "event_time") -> F.Column:
+    return times.bucket_index(ts, width_micros)
 
 
-def _earliest_end_at_or_after() -> F.Column:
-    # Walking a ride's events backwards in time, ENDs before STARTs at equal
-    # times, the running minimum of END times is the earliest END at or after
-    # the current row: a running frame, linear in the ride's events.
-    back = (
-        Window.partitionBy("ride_id")
-        .orderBy(F.col("event_time").desc(), F.col("is_start").asc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def distinct_starts(typed: DataFrame, width_micros: int) -> DataFrame:
+    """One row per (ride_id, START time) with its bucket and the four coordinates
+    of one of its rows: the row with the most complete, then smallest,
+    coordinates (the same whatever the row order). Copies combine map-side."""
+    rank = F.struct(*[x for c in COORDINATES for x in (F.col(c).isNull(), F.col(c))])
+    return (
+        typed.where(F.col("is_start"))
+        .groupBy("ride_id", time_bucket(width_micros).alias("_b"), "event_time")
+        .agg(F.min_by(F.struct(*COORDINATES), rank).alias("_coords"))
     )
-    return F.min(F.when(~F.col("is_start"), F.col("event_time"))).over(back)
 
 
-def _next_event() -> tuple[F.Column, F.Column]:
-    forward = Window.partitionBy("ride_id").orderBy(F.col("event_time").asc(), F.col("is_start").desc())
-    return F.lead("event_time").over(forward), F.lead("is_start").over(forward)
+def end_summary(typed: DataFrame, width_micros: int) -> DataFrame:
+    """Per (ride_id, bucket): the latest END in the bucket and the earliest END
+    in the following bucket. Each END feeds two rows, combined map-side."""
+    ends = typed.where(~F.col("is_start"))
+    b = time_bucket(width_micros)
+    none = F.lit(None).cast("timestamp")
+    own = ends.select("ride_id", b.alias("_b"), F.col("event_time").alias("_cur"), none.alias("_nxt"))
+    before = ends.select("ride_id", (b - 1).alias("_b"), none.alias("_cur"), F.col("event_time").alias("_nxt"))
+    return own.unionByName(before).groupBy("ride_id", "_b").agg(
+        F.max("_cur").alias("_last_end"), F.min("_nxt").alias("_next_first_end")
+    )
 
 
-def _alert_flag(timeout_micros: int) -> F.Column:
-    end = F.col("_first_end")
-    return end.isNull() | (times.micros(end) >= _deadline(timeout_micros))
+def _alert_flag(width_micros: int) -> F.Column:
+    """No END in [start, start + width): none in the START's own bucket at or
+    after it, and none in the next bucket before the deadline. An END in [start,
+    start + width) lies in one of those two buckets, as the bucket is the width."""
+    same_bucket = F.coalesce(F.col("_last_end") >= F.col("event_time"), F.lit(False))
+    next_bucket = F.coalesce(
+        times.micros("_next_first_end") < times.micros("event_time") + F.lit(width_micros), F.lit(False)
+    )
+    return ~same_bucket & ~next_bucket
 
 
-def _status(timeout_micros: int) -> F.Column:
-    nt, ns = F.col("next_time"), F.col("_next_is_start")
-    return (
-        F.when(nt.isNull() | (times.micros(nt) >= _deadline(timeout_micros)), "timed_out")
-        .when(~ns, "matched")
-        .otherwise("broken")
+def _judged_starts(typed: DataFrame, timeout_micros: int) -> DataFrame:
+    starts = distinct_starts(typed, timeout_micros)
+    return starts.join(end_summary(typed, timeout_micros), ["ride_id", "_b"], "left").withColumn(
+        "_alert", _alert_flag(timeout_micros)
     )
 
 
@@ -56,18 +72,58 @@ def long_ride_alerts(events: DataFrame, timeout_micros: int = TIMEOUT_MICROS) ->
     A ride of exactly the timeout alerts, as does one that never ends; each
     distinct START time is judged on its own; ENDs without a START give nothing.
     """
-    distinct = distinct_ride_events(events, keep_coordinates=True)
+    judged = _judged_starts(typed_events(events), timeout_micros)
+    return judged.where(F.col("_alert")).select(
+        "ride_id", F.col("event_time").alias("start_time"), *[F.col(f"_coords.{c}").alias(c) for c in COORDINATES]
+    )
+
+
+def with_next_event(typed: DataFrame, width_micros: int) -> DataFrame:
+    """Distinct events of each ride (one per ride_id, is_start, event_time) with
+    the ride's next event in time order, STARTs first at equal times:
+    ``next_time`` and ``next_is_start`` (null for the ride's last event).
+
+    Events are shuffled on (ride_id, bucket). The first event of a ride's next
+    non-empty bucket is added to each bucket as a trailing marker row, so the
+    last event of a bucket finds its successor without leaving the bucket.
+    """
+    b = time_bucket(width_micros)
+    distinct = typed.select("ride_id", b.alias("_b"), "is_start", "event_time").distinct()
+    order_key = F.struct(F.col("event_time"), ~F.col("is_start"))
+    firsts = distinct.groupBy("ride_id", "_b").agg(F.min_by(F.struct("event_time", "is_start"), order_key).alias("_f"))
+    earlier = Window.partitionBy("ride_id").orderBy("_b")
+    markers = firsts.select(
+        "ride_id",
+        F.lag("_b").over(earlier).alias("_b"),
+        F.col("_f.is_start").alias("is_start"),
+        F.col("_f.event_time").alias("event_time"),
+        F.lit(False).alias("_own"),
+    ).where(F.col("_b").isNotNull())
+    forward = Window.partitionBy("ride_id", "_b").orderBy(F.col("event_time").asc(), F.col("is_start").desc())
     return (
-        distinct.withColumn("_first_end", _earliest_end_at_or_after())
-        .where(F.col("is_start") & _alert_flag(timeout_micros))
-        .select(
-            "ride_id",
-            F.col("event_time").alias("start_time"),
-            F.col("_coords.start_lon").alias("start_lon"),
-            F.col("_coords.start_lat").alias("start_lat"),
-            F.col("_coords.end_lon").alias("end_lon"),
-            F.col("_coords.end_lat").alias("end_lat"),
-        )
+        distinct.withColumn("_own", F.lit(True))
+        .unionByName(markers)
+        .withColumn("next_time", F.lead("event_time").over(forward))
+        .withColumn("next_is_start", F.lead("is_start").over(forward))
+        .where(F.col("_own"))
+        .drop("_own")
+    )
+
+
+def _status(timeout_micros: int) -> F.Column:
+    nt, ns = F.col("next_time"), F.col("next_is_start")
+    return (
+        F.when(nt.isNull() | (times.micros(nt) >= times.micros("event_time") + F.lit(timeout_micros)), "timed_out")
+        .when(~ns, "matched")
+        .otherwise("broken")
+    )
+
+
+def _start_status(typed: DataFrame, timeout_micros: int) -> DataFrame:
+    return (
+        with_next_event(typed, timeout_micros)
+        .where(F.col("is_start"))
+        .withColumn("status", _status(timeout_micros))
     )
 
 
@@ -75,18 +131,8 @@ def sequence_status(events: DataFrame, timeout_micros: int = TIMEOUT_MICROS) ->
     """Every START with its status under START-then-END-within-timeout: 'matched'
     (next event is an END before the deadline), 'timed_out' (no next event, or it
     is at or after the deadline) or 'broken' (a START before the deadline)."""
-    next_time, next_is_start = _next_event()
-    return (
-        distinct_ride_events(events)
-        .withColumn("next_time", next_time)
-        .withColumn("_next_is_start", next_is_start)
-        .where(F.col("is_start"))
-        .select(
-            "ride_id",
-            F.col("event_time").alias("start_time"),
-            _status(timeout_micros).alias("status"),
-            "next_time",
-        )
+    return _start_status(typed_events(events), timeout_micros).select(
+        "ride_id", F.col("event_time").alias("start_time"), "status", "next_time"
     )
 
 
@@ -112,20 +158,19 @@ def sequence_matches(events: DataFrame, timeout_micros: int = TIMEOUT_MICROS) ->
 def alerts_vs_timeouts(events: DataFrame, timeout_micros: int = TIMEOUT_MICROS) -> DataFrame:
     """STARTs on which the timer alerts and the sequence timeouts disagree.
 
-    Both verdicts come from one pass over the same ride partitions.
+    Both verdicts are keyed by (ride_id, bucket, start time), so the two are
+    joined without another shuffle of the events.
     """
-    next_time, next_is_start = _next_event()
-    judged = (
-        distinct_ride_events(events)
-        .withColumn("_first_end", _earliest_end_at_or_after())
-        .withColumn("next_time", next_time)
-        .withColumn("_next_is_start", next_is_start)
-        .where(F.col("is_start"))
-        .withColumn("_alert", _alert_flag(timeout_micros))
-        .withColumn("_timeout", _status(timeout_micros) == "timed_out")
-    )
-    return judged.where(F.col("_alert") != F.col("_timeout")).select(
-        "ride_id",
-        F.col("event_time").alias("start_time"),
-        F.when(F.col("_alert"), "alert_only").otherwise("timeout_only").alias("side"),
+    typed = typed_events(events)
+    keys = ["ride_id", "_b", "event_time"]
+    alerts = _judged_starts(typed, timeout_micros).select(*keys, "_alert")
+    timeouts = _start_status(typed, timeout_micros).select(*keys, (F.col("status") == "timed_out").alias("_timeout"))
+    return (
+        alerts.join(timeouts, keys)
+        .where(F.col("_alert") != F.col("_timeout"))
+        .select(
+            "ride_id",
+            F.col("event_time").alias("start_time"),
+            F.when(F.col("_alert"), "alert_only").otherwise("timeout_only").alias("side"),
+        )
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventkit.functions import geo, times
@@ -170,46 +170,45 @@ def orphan_ends(events: DataFrame) -> DataFrame:
     )
 
 
-def distinct_ride_events(events: DataFrame, keep_coordinates: bool = False) -> DataFrame:
-    """Typed events reduced to one per (ride_id, is_start, event_time).
+def ride_durations(events: DataFrame, bucket_micros: int = 2 * times.MICROS_PER_HOUR) -> DataFrame:
+    """Per ride: first pickup, first drop-off at or after it, the duration, and
+    the numbers of distinct pickup and drop-off times.
 
-    The rows are hash-partitioned on ``ride_id`` once; the reduction and every
-    later per-ride window or aggregate reuse that partitioning.
+    Nothing is keyed on the ride alone except one-row-per-ride summaries, so a
+    ride id holding a large share of all rows is spread over its time buckets:
+    the first drop-off is the earliest of (a) the drop-offs in the first
+    pickup's bucket at or after it, joined on (ride_id, bucket), and (b) the
+    earliest drop-off of every later bucket, from a per-(ride, bucket) summary.
     """
-    typed = typed_events(events).repartition("ride_id")
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    if keep_coordinates:
-        # All four coordinates from one row: the row with the most complete, then
-        # smallest, coordinates (deterministic whatever the row order).
-        coords = ["start_lon", "start_lat", "end_lon", "end_lat"]
-        rank = F.struct(*[x for c in coords for x in (F.col(c).isNull(), F.col(c))])
-        aggs.append(F.min_by(F.struct(*coords), rank).alias("_coords"))
-    return typed.groupBy("ride_id", "is_start", "event_time").agg(*aggs)
-
-
-def ride_durations(events: DataFrame) -> DataFrame:
-    """Per ride: first pickup, first drop-off at or after it, the duration, and
-    the numbers of distinct pickup and drop-off times."""
-    distinct = distinct_ride_events(events)
-    first_start = F.min(F.when(F.col("is_start"), F.col("event_time"))).over(Window.partitionBy("ride_id"))
-    return (
-        distinct.withColumn("_first_start", first_start)
-        .groupBy("ride_id")
+    b = times.bucket_index("event_time", bucket_micros)
+    distinct = typed_events(events).select("ride_id", b.alias("_b"), "is_start", "event_time").distinct()
+    per_ride = (
+        distinct.groupBy("ride_id")
         .agg(
-            F.min("_first_start").alias("start_time"),
-            F.min(F.when(~F.col("is_start") & (F.col("event_time") >= F.col("_first_start")), F.col("event_time"))).alias(
-                "end_time"
-            ),
+            F.min(F.when(F.col("is_start"), F.col("event_time"))).alias("start_time"),
             F.sum(F.col("is_start").cast("long")).alias("n_starts"),
             F.sum((~F.col("is_start")).cast("long")).alias("n_ends"),
         )
         .where(F.col("start_time").isNotNull())
-        .select(
-            "ride_id",
-            "start_time",
-            "end_time",
-            times.millis_between("end_time", "start_time").alias("duration_ms"),
-            "n_starts",
-            "n_ends",
-        )
+    )
+    first = per_ride.select("ride_id", times.bucket_index("start_time", bucket_micros).alias("_b"), "start_time")
+    ends = distinct.where(~F.col("is_start"))
+    in_first_bucket = (
+        ends.join(first, ["ride_id", "_b"]).where(F.col("event_time") >= F.col("start_time")).select("ride_id", "event_time")
+    )
+    later_buckets = (
+        ends.groupBy("ride_id", "_b")
+        .agg(F.min("event_time").alias("event_time"))
+        .join(first.select("ride_id", F.col("_b").alias("_b0")), "ride_id")
+        .where(F.col("_b") > F.col("_b0"))
+        .select("ride_id", "event_time")
+    )
+    first_end = in_first_bucket.unionByName(later_buckets).groupBy("ride_id").agg(F.min("event_time").alias("end_time"))
+    return per_ride.join(first_end, "ride_id", "left").select(
+        "ride_id",
+        "start_time",
+        "end_time",
+        times.millis_between("end_time", "start_time").alias("duration_ms"),
+        "n_starts",
+        "n_ends",
     )
