@@ -75,10 +75,16 @@ def changelog_compaction(spark: SparkSession, base_dir: str, output: str | None
     return _written(spark, enrich.compact_changelog(_read(spark, base_dir, "update_records")), output)
 
 
-def kv_table_upsert(spark: SparkSession, base_dir: str, since=enrich.DEFAULT_UPSERT_SINCE) -> DataFrame:
-    """The store after merging recent changelog updates (see
-    :func:`eventkit.plans.tables.upsert_kv_table` for the in-place write)."""
-    return enrich.merge_updates(_read(spark, base_dir, "kv_snapshot"), updates(spark, base_dir), since)
+def kv_table_upsert(
+    spark: SparkSession, base_dir: str, since=enrich.DEFAULT_UPSERT_SINCE, output: str | None = None
+) -> DataFrame:
+    """The store after merging the changelog updates made at or after ``since``.
+
+    With ``output`` the merged table is written there; write it to a new folder
+    rather than over ``kv_snapshot``, which the merge is still reading.
+    """
+    merged = enrich.merge_updates(_read(spark, base_dir, "kv_snapshot"), updates(spark, base_dir), since)
+    return _written(spark, merged, output)
 
 
 def store_log_drift(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,8 +7,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from eventkit.session import local_session  # noqa: E402
-
 # Collected timestamps are naive datetimes in the process time zone.
 os.environ["TZ"] = "UTC"
 time.tzset()
@@ -16,6 +14,8 @@ time.tzset()
 
 @pytest.fixture(scope="session")
 def spark():
+    from eventkit.session import local_session
+
     session = local_session(cores=8, shuffle_partitions=8, app="eventkit-tests")
     session.sparkContext.setLogLevel("ERROR")
     yield session

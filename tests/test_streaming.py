@@ -108,3 +108,20 @@ def test_latest_values_stream_keeps_the_newest_update(spark, tmp_path):
     query, writer = stream_enrich.start_latest_values(files.stream_records(spark, f"{src}/*"), root, ck)
     query.awaitTermination()
     assert sorted((r.key, r.value) for r in writer.result().collect()) == [("a", "new"), ("b", "1")]
+
+
+def test_lines_keep_every_row_and_print_a_stream(spark, tmp_path):
+    from eventkit.sources import sinks
+
+    df = spark.createDataFrame([(1, "a", None), (2, None, 2.5)], "id int, s string, x double")
+    out = str(tmp_path / "lines")
+    sinks.write_lines(df, out)
+    assert sorted(r.value for r in spark.read.text(out).collect()) == ["(1,a,null)", "(2,null,2.5)"]
+
+    src = str(tmp_path / "src")
+    write_batches(spark, src, [[ride(1, True, at(), at())]], RIDE_EVENTS)
+    q = sinks.print_stream(files.stream_rides(spark, f"{src}/*").select("ride_id", "is_start"), str(tmp_path / "ck"),
+                           available_now=True)
+    q.awaitTermination()
+    # The console sink prints from the JVM; its progress shows the row went through.
+    assert sum(p["numInputRows"] for p in q.recentProgress) == 1
