@@ -212,3 +212,56 @@ def ride_durations(events: DataFrame, bucket_micros: int = 2 * times.MICROS_PER_
         "n_starts",
         "n_ends",
     )
+
+
+def driver_shifts(events: DataFrame) -> DataFrame:
+    """Per driver and UTC day of the event time: rides picked up, rides dropped
+    off, the first pickup and the last drop-off.
+
+    The placeholder id for unassigned trips, and a null id, are groups like any
+    other. Every aggregate is combined map-side (the distinct ride counts group
+    by (driver, day, ride) first), so a driver holding a large share of all rows
+    costs a few rows per task before the shuffle.
+    """
+    is_start = F.col("is_start")
+    return (
+        typed_events(events)
+        .groupBy("driver_id", times.utc_day("event_time").alias("day"))
+        .agg(
+            F.count_distinct(F.when(is_start, F.col("ride_id"))).alias("n_rides"),
+            F.count_distinct(F.when(~is_start, F.col("ride_id"))).alias("n_dropoffs"),
+            F.min(F.when(is_start, F.col("event_time"))).alias("first_pickup"),
+            F.max(F.when(~is_start, F.col("event_time"))).alias("last_dropoff"),
+        )
+    )
+
+
+def pickup_cells(events: DataFrame, grid: geo.Grid = geo.NYC) -> DataFrame:
+    """One row per (ride_id, START time) whose pickup point is inside the box,
+    with its cell (the smallest, when the START's rows disagree)."""
+    return (
+        typed_events(events)
+        .where(F.col("is_start"))
+        .select("ride_id", F.col("event_time").alias("start_time"), geo.cell_id("start_lon", "start_lat", grid).alias("cell_id"))
+        .where(F.col("cell_id").isNotNull())
+        .groupBy("ride_id", "start_time")
+        .agg(F.min("cell_id").alias("cell_id"))
+    )
+
+
+def cell_dwell_times(events: DataFrame, grid: geo.Grid = geo.NYC) -> DataFrame:
+    """Per pickup cell and UTC hour of the first pickup: completed rides, their
+    average and longest duration (first pickup to first drop-off at or after it).
+
+    Both sides of the join hold one row per ride, so no ride id can skew it.
+    """
+    durations = ride_durations(events).where(F.col("end_time").isNotNull())
+    return (
+        durations.join(pickup_cells(events, grid), ["ride_id", "start_time"])
+        .groupBy("cell_id", times.utc_hour("start_time").alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("n_rides"),
+            F.avg("duration_ms").alias("avg_duration_ms"),
+            F.max("duration_ms").alias("max_duration_ms"),
+        )
+    )

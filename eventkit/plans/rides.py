@@ -135,3 +135,13 @@ def ride_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def alerts_vs_timeouts(spark: SparkSession, base_dir: str) -> DataFrame:
     return patterns.alerts_vs_timeouts(_events(spark, base_dir))
+
+
+def driver_shift_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per driver and day: rides, first pickup and last drop-off."""
+    return rides.driver_shifts(_events(spark, base_dir))
+
+
+def cell_dwell_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per pickup cell and hour: completed rides and their average duration."""
+    return rides.cell_dwell_times(_events(spark, base_dir))
