@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,12 +27,17 @@ def _ranged(df: DataFrame, order_cols: Sequence[str], partitions: int | None, wi
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or shuffle_partitions(spark)
-    ranged = df.repartitionByRange(n, *order_cols).withColumn(_RANGE, F.spark_partition_id())
+    # Range partitioning first samples its input, then shuffles it: cache the
+    # input so it is computed once for both (a lost block is recomputed).
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = cached.repartitionByRange(n, *order_cols).withColumn(_RANGE, F.spark_partition_id())
     if with_pos:
         ranged = ranged.sortWithinPartitions(*order_cols).withColumn(
             _POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_RANGE).cast("long"), 33)
         )
-    return ranged.checkpoint(eager=True)
+    ranged = ranged.checkpoint(eager=True)
+    cached.unpersist()
+    return ranged
 
 
 def number_rows(df: DataFrame, order_cols: Sequence[str], out: str = "count", partitions: int | None = None) -> DataFrame:
