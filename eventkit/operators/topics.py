@@ -110,7 +110,9 @@ def out_of_order(records: DataFrame, offsets_per_block: int = 1 << 20) -> DataFr
     a block holds at most ``offsets_per_block`` records); each block is scanned
     on its own and only one summary row per block is carried forward.
     """
-    recs = dedup_records(records).select(
+    # Copies agree on every column, so the time stamp is enough to drop them;
+    # the payload is never read.
+    recs = distinct_records(records, ("topic", "partition", "offset", "timestamp")).select(
         "topic", "partition", "offset", times.micros("timestamp").alias("_ts"),
         F.floor(F.col("offset") / offsets_per_block).alias("_block"),
     )

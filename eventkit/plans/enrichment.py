@@ -124,7 +124,8 @@ def hot_keys_approx(spark: SparkSession, base_dir: str, min_share: float = 0.01)
 
 
 def distinct_keys_daily_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    return topics.distinct_keys_daily(messages(spark, base_dir))
+    # Exported copies cannot change a distinct count, so they are not removed.
+    return topics.distinct_keys_daily(topics.decode_records(_read(spark, base_dir, "message_records")))
 
 
 def lookup_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -157,9 +158,10 @@ def lookup_vs_asof_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def running_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    return enrich.running_count(messages(spark, base_dir).select("partition", "offset", "timestamp")).select(
-        "partition", "offset", "count"
-    )
+    """Messages numbered 1, 2, 3 in record order. Copies are dropped on (partition,
+    offset, timestamp), which they share, so the payload is never read."""
+    records = topics.distinct_records(_read(spark, base_dir, "message_records"), ("partition", "offset", "timestamp"))
+    return enrich.running_count(records).select("partition", "offset", "count")
 
 
 def changelog_points(spark: SparkSession, base_dir: str) -> DataFrame:
