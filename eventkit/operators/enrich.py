@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventkit.functions import text, times
 from eventkit.operators import scan, topics
+from eventkit.session import shuffle_partitions
 
 # Records in a changelog or message log are ordered by this key.
 RECORD_ORDER = ["timestamp", "partition", "offset"]
@@ -131,7 +132,29 @@ def lookup_misses(messages: DataFrame, table: DataFrame) -> DataFrame:
     return per_key.join(table.select("key"), "key", "left_anti")
 
 
-def asof_enrich(messages: DataFrame, updates: DataFrame, bucket_micros: int = times.MICROS_PER_HOUR) -> DataFrame:
+def hot_key_splits(bucket_counts: DataFrame, hot_share: float) -> DataFrame:
+    """For keys holding at least ``hot_share`` of all rows, into how many
+    sub-buckets each of their time buckets is cut: ``ceil(share / hot_share)``,
+    so a hot key's sub-buckets hold about as many rows as a bucket of a key with
+    share ``hot_share`` does. Columns ``_hkey`` and ``_f``.
+
+    ``bucket_counts`` holds rows per (key, bucket) in ``_n``. At most
+    ``1 / hot_share`` keys qualify, which bounds the table's rows, so it can be
+    broadcast. The total is a scalar subquery over the same counts.
+    """
+    per_key = bucket_counts.groupBy("key").agg(F.sum("_n").alias("_n"))
+    floor_rows = per_key.select(F.sum("_n")).scalar() * F.lit(hot_share)
+    return per_key.where(F.col("_n") >= floor_rows).select(
+        F.col("key").alias("_hkey"), F.ceil(F.col("_n") / floor_rows).cast("long").alias("_f")
+    )
+
+
+def asof_enrich(
+    messages: DataFrame,
+    updates: DataFrame,
+    bucket_micros: int = times.MICROS_PER_HOUR,
+    hot_share: float | None = None,
+) -> DataFrame:
     """Each message with the value of the latest update of its key at or before
     the message's time (updates win ties; among updates the greatest in
     (timestamp, partition, offset)). Null when there is none or the key is null.
@@ -139,40 +162,62 @@ def asof_enrich(messages: DataFrame, updates: DataFrame, bucket_micros: int = ti
     ``messages`` may still hold exported copies of a record (rows equal in
     partition and offset); one row per record comes out.
 
-    Time is cut into buckets so that a hot key is spread over as many tasks as
-    it has buckets:
-
-    1. The value a bucket starts with is the last update of the key's latest
-       earlier bucket. It is found from small per-(key, bucket) rows: the last
-       update of each bucket, and each bucket that holds messages (a distinct
-       combined map-side), carried forward over the key's buckets.
-    2. Messages, updates and those starting values are shuffled once, together,
-       on (key, bucket). In each bucket, copies of a record meet in one task and
+    Time is cut into buckets of ``bucket_micros``; the buckets of a hot key
+    (one with at least ``hot_share`` of the messages, by default a quarter of
+    one shuffle partition's share) are cut further into sub-buckets, so every
+    key is spread over tasks in proportion to its rows:
+
+    1. Messages are counted per (key, bucket), combined map-side. The counts
+       give the hot keys, and mark the (sub-)buckets that hold messages.
+    2. The value a (sub-)bucket starts with is the last update of the key's
+       latest earlier one. It is found from small per-(key, sub-bucket) rows:
+       the last update of each, and the marks, carried forward over the key's
+       sub-buckets.
+    3. Messages, updates and those starting values are shuffled once, together,
+       on (key, sub-bucket). There, copies of a record meet in one task and
        collapse, and one running scan in time order gives every message its value.
     """
-    bucket = F.floor(times.micros("timestamp") / F.lit(bucket_micros))
+    if hot_share is None:
+        hot_share = 1.0 / (4 * shuffle_partitions(messages.sparkSession))
     no_value = F.lit(None).cast("string")
-    cols = ["partition", "offset", "timestamp", "key", "_b", "_side", "value"]
-    # Messages with a null key stay in the merge; no update has a null key, so
-    # they come out null, spread over their time buckets like any other key.
-    m = messages.select(*cols[:4], bucket.alias("_b"), F.lit(2).alias("_side"), no_value.alias("value"))
-    u = updates.select(*cols[:4], bucket.alias("_b"), F.lit(1).alias("_side"), "value")
+    record = ["partition", "offset", "timestamp", "key"]
+    us = times.micros("timestamp")
+    bucket = F.floor(us / F.lit(bucket_micros))
+
+    counts = messages.groupBy("key", bucket.alias("_c")).agg(F.count(F.lit(1)).alias("_n"))
+    # At most 1 / hot_share rows: a proven bound.
+    splits = F.broadcast(hot_key_splits(counts, hot_share))
+
+    def split(df: DataFrame) -> DataFrame:
+        # Null-safe, so a heavy null key is split too.
+        joined = df.join(splits, F.col("key").eqNullSafe(F.col("_hkey")), "left")
+        return joined.withColumn("_f", F.coalesce(F.col("_f"), F.lit(1).cast("long"))).drop("_hkey")
+
+    def sub_bucket(df: DataFrame) -> DataFrame:
+        # Sub-bucket j of bucket c of a key split f ways has index c * f + j.
+        c = F.floor(us / F.lit(bucket_micros))
+        width = F.ceil(F.lit(bucket_micros) / F.col("_f"))
+        return split(df).withColumn("_b", c * F.col("_f") + F.floor((us - c * F.lit(bucket_micros)) / width))
+
+    m = sub_bucket(messages.select(*record)).select(*record, "_b", F.lit(2).alias("_side"), no_value.alias("value"))
+    u = sub_bucket(updates.select(*record, "value")).select(*record, "_b", F.lit(1).alias("_side"), "value")
 
     last_per_bucket = u.groupBy("key", "_b").agg(
         F.max_by("value", F.struct("timestamp", "partition", "offset")).alias("value"), F.lit(1).alias("_side")
     )
-    asked = (
-        m.where(F.col("key").isNotNull()).select("key", "_b").distinct()
+    marks = (
+        split(counts.where(F.col("key").isNotNull()))
+        .select("key", F.explode(F.sequence(F.col("_c") * F.col("_f"), F.col("_c") * F.col("_f") + F.col("_f") - 1)).alias("_b"))
         .select("key", "_b", no_value.alias("value"), F.lit(2).alias("_side"))
     )
-    # A bucket's own last update must not reach its messages: within a bucket the
-    # message marker (side 2) sorts before the update summary (side 1).
+    # A sub-bucket's own last update must not reach its messages: within one the
+    # message mark (side 2) sorts before the update summary (side 1).
     over_buckets = (
         Window.partitionBy("key").orderBy("_b", F.col("_side").desc()).rowsBetween(Window.unboundedPreceding, -1)
     )
-    # Side 0 sorts first in its bucket: the value the bucket starts with.
+    # Side 0 sorts first in its sub-bucket: the value it starts with.
     starts = (
-        last_per_bucket.unionByName(asked)
+        last_per_bucket.unionByName(marks)
         .withColumn("_carry", F.last("value", ignorenulls=True).over(over_buckets))
         .where((F.col("_side") == 2) & F.col("_carry").isNotNull())
         .select(
@@ -182,18 +227,18 @@ def asof_enrich(messages: DataFrame, updates: DataFrame, bucket_micros: int = ti
         )
     )
 
-    # Within a bucket: the starting value, then records in time order, updates
-    # before messages at equal times, updates in record order. Copies share
-    # every column, so the distinct runs inside the (key, bucket) partitions.
+    # Within a sub-bucket: the starting value, then records in time order,
+    # updates before messages at equal times, updates in record order. Copies
+    # share every column, so the distinct runs inside the (key, sub-bucket)
+    # partitions.
     in_bucket = (
         Window.partitionBy("key", "_b")
         .orderBy(F.col("_side") > 0, "timestamp", "_side", "partition", "offset")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     both = m.unionByName(u).unionByName(starts).repartition("key", "_b").distinct()
-    return both.withColumn("_v", F.last("value", ignorenulls=True).over(in_bucket)).where(F.col("_side") == 2).select(
-        "partition", "offset", "timestamp", "key", F.col("_v").alias("value")
-    )
+    enriched = both.withColumn("_v", F.last("value", ignorenulls=True).over(in_bucket)).where(F.col("_side") == 2)
+    return enriched.select(*record, F.col("_v").alias("value"))
 
 
 def running_count(records: DataFrame, out: str = "count") -> DataFrame:
