@@ -19,6 +19,9 @@ DEFAULT_UPSERT_SINCE = dt.datetime(2026, 2, 23, tzinfo=dt.timezone.utc)
 BROADCAST_MAX_ROWS = 2_000_000
 # ... and at most this many bytes of keys and values.
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
+# The smallest share of messages that makes a key hot in the as-of merge; it
+# bounds the broadcast hot-key table to 10,000 rows.
+MIN_HOT_SHARE = 1e-4
 
 
 def _order_struct() -> F.Column:
@@ -164,7 +167,8 @@ def asof_enrich(
 
     Time is cut into buckets of ``bucket_micros``; the buckets of a hot key
     (one with at least ``hot_share`` of the messages, by default a quarter of
-    one shuffle partition's share) are cut further into sub-buckets, so every
+    one shuffle partition's share, and no less than ``MIN_HOT_SHARE``) are cut
+    further into sub-buckets, so every
     key is spread over tasks in proportion to its rows:
 
     1. Messages are counted per (key, bucket), combined map-side. The counts
@@ -178,7 +182,7 @@ def asof_enrich(
        collapse, and one running scan in time order gives every message its value.
     """
     if hot_share is None:
-        hot_share = 1.0 / (4 * shuffle_partitions(messages.sparkSession))
+        hot_share = max(1.0 / (4 * shuffle_partitions(messages.sparkSession)), MIN_HOT_SHARE)
     no_value = F.lit(None).cast("string")
     record = ["partition", "offset", "timestamp", "key"]
     us = times.micros("timestamp")

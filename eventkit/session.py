@@ -54,3 +54,31 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def scale_settings(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """SQL settings for a job reading about ``input_bytes`` on ``cores`` cores.
+
+    Scan splits and the initial shuffle partitions are sized so that one task
+    handles about ``partition_bytes``; adaptive execution then coalesces small
+    shuffle partitions and splits skewed join partitions at run time. The
+    partition count is at least two waves of tasks and at most 50,000, to keep
+    shuffle bookkeeping bounded.
+    """
+    by_size = -(-input_bytes // partition_bytes)
+    partitions = min(max(by_size, 2 * cores), 50_000)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set SQL settings on a running session."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
