@@ -76,7 +76,7 @@ def case(request, data_dir):
 @pytest.mark.parametrize("name", sorted(EXPECTED))
 def test_message_job(spark, case, name):
     sf, folder, con = case
-    expected = rows(con.sql(EXPECTED[name]).fetch_arrow_table())
+    expected = rows(con.sql(EXPECTED[name]).to_arrow_table())
     actual = spark_rows(getattr(enrichment, name)(spark, str(folder)))
     assert_same(actual, expected, f"{name}@{sf}")
 

@@ -31,7 +31,7 @@ def duck(folder: Path):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_oracle(spark, data_dir, sf, name):
     folder = data_dir / sf
-    expected = rows(duck(folder).sql((SQL_DIR / f"{name}.sql").read_text()).fetch_arrow_table())
+    expected = rows(duck(folder).sql((SQL_DIR / f"{name}.sql").read_text()).to_arrow_table())
     actual = spark_rows(JOBS[name](spark, str(folder)))
     assert_same(actual, expected, f"{name}@{sf}")
 
