@@ -35,16 +35,25 @@ def distinct_starts(typed: DataFrame, width_micros: int) -> DataFrame:
     )
 
 
-def end_summary(typed: DataFrame, width_micros: int) -> DataFrame:
-    """Per (ride_id, bucket): the latest END in the bucket and the earliest END
-    in the following bucket. Each END feeds two rows, combined map-side."""
-    ends = typed.where(~F.col("is_start"))
+def bucket_summary(typed: DataFrame, width_micros: int) -> DataFrame:
+    """Per (ride_id, bucket), from the ride's events in order (time, STARTs first
+    at equal times): the latest END of the bucket, the earliest END of the next
+    bucket, the bucket's last event and the next bucket's first event (as
+    (event_time, is_end) structs). Each event feeds two rows, combined map-side."""
     b = time_bucket(width_micros)
-    none = F.lit(None).cast("timestamp")
-    own = ends.select("ride_id", b.alias("_b"), F.col("event_time").alias("_cur"), none.alias("_nxt"))
-    before = ends.select("ride_id", (b - 1).alias("_b"), none.alias("_cur"), F.col("event_time").alias("_nxt"))
+    none_t = F.lit(None).cast("timestamp")
+    event = F.struct(F.col("event_time").alias("t"), (~F.col("is_start")).alias("is_end"))
+    none_e = F.lit(None).cast("struct<t:timestamp,is_end:boolean>")
+    end_time = F.when(~F.col("is_start"), F.col("event_time"))
+    own = typed.select("ride_id", b.alias("_b"), end_time.alias("_cur"), none_t.alias("_nxt"), event.alias("_cur_e"),
+                       none_e.alias("_nxt_e"))
+    before = typed.select("ride_id", (b - 1).alias("_b"), none_t.alias("_cur"), end_time.alias("_nxt"),
+                          none_e.alias("_cur_e"), event.alias("_nxt_e"))
     return own.unionByName(before).groupBy("ride_id", "_b").agg(
-        F.max("_cur").alias("_last_end"), F.min("_nxt").alias("_next_first_end")
+        F.max("_cur").alias("_last_end"),
+        F.min("_nxt").alias("_next_first_end"),
+        F.max("_cur_e").alias("_last_event"),
+        F.min("_nxt_e").alias("_next_first_event"),
     )
 
 
@@ -59,10 +68,30 @@ def _alert_flag(width_micros: int) -> F.Column:
     return ~same_bucket & ~next_bucket
 
 
-def _judged_starts(typed: DataFrame, timeout_micros: int) -> DataFrame:
-    starts = distinct_starts(typed, timeout_micros)
-    return starts.join(end_summary(typed, timeout_micros), ["ride_id", "_b"], "left").withColumn(
-        "_alert", _alert_flag(timeout_micros)
+def _timeout_flag(width_micros: int) -> F.Column:
+    """The START's next event is missing or at or after the deadline: no event
+    follows it in its own bucket (any that did would be before the deadline),
+    and the next bucket's first event, which is then the next event, is not
+    before the deadline."""
+    me = F.struct(F.col("event_time").alias("t"), F.lit(False).alias("is_end"))
+    same_bucket = F.coalesce(F.col("_last_event") > me, F.lit(False))
+    next_bucket = F.coalesce(
+        times.micros(F.col("_next_first_event.t")) < times.micros("event_time") + F.lit(width_micros), F.lit(False)
+    )
+    return ~same_bucket & ~next_bucket
+
+
+def _judged_starts(typed: DataFrame, timeout_micros: int, keep_coordinates: bool = True) -> DataFrame:
+    """Distinct STARTs with both verdicts: ``_alert`` and ``_timeout``."""
+    starts = (
+        distinct_starts(typed, timeout_micros)
+        if keep_coordinates
+        else typed.where(F.col("is_start")).select("ride_id", time_bucket(timeout_micros).alias("_b"), "event_time").distinct()
+    )
+    return (
+        starts.join(bucket_summary(typed, timeout_micros), ["ride_id", "_b"], "left")
+        .withColumn("_alert", _alert_flag(timeout_micros))
+        .withColumn("_timeout", _timeout_flag(timeout_micros))
     )
 
 
@@ -137,8 +166,11 @@ def sequence_status(events: DataFrame, timeout_micros: int = TIMEOUT_MICROS) ->
 
 
 def sequence_timeouts(events: DataFrame, timeout_micros: int = TIMEOUT_MICROS) -> DataFrame:
-    """The first event of every partial match that expired: the timed-out STARTs."""
-    return sequence_status(events, timeout_micros).where(F.col("status") == "timed_out").select("ride_id", "start_time")
+    """The first event of every partial match that expired: the STARTs whose
+    next event is missing or at or after the deadline. Needs only per-bucket
+    summaries, not the next event itself."""
+    judged = _judged_starts(typed_events(events), timeout_micros, keep_coordinates=False)
+    return judged.where(F.col("_timeout")).select("ride_id", F.col("event_time").alias("start_time"))
 
 
 def sequence_matches(events: DataFrame, timeout_micros: int = TIMEOUT_MICROS) -> DataFrame:
@@ -156,21 +188,11 @@ def sequence_matches(events: DataFrame, timeout_micros: int = TIMEOUT_MICROS) ->
 
 
 def alerts_vs_timeouts(events: DataFrame, timeout_micros: int = TIMEOUT_MICROS) -> DataFrame:
-    """STARTs on which the timer alerts and the sequence timeouts disagree.
-
-    Both verdicts are keyed by (ride_id, bucket, start time), so the two are
-    joined without another shuffle of the events.
-    """
-    typed = typed_events(events)
-    keys = ["ride_id", "_b", "event_time"]
-    alerts = _judged_starts(typed, timeout_micros).select(*keys, "_alert")
-    timeouts = _start_status(typed, timeout_micros).select(*keys, (F.col("status") == "timed_out").alias("_timeout"))
-    return (
-        alerts.join(timeouts, keys)
-        .where(F.col("_alert") != F.col("_timeout"))
-        .select(
-            "ride_id",
-            F.col("event_time").alias("start_time"),
-            F.when(F.col("_alert"), "alert_only").otherwise("timeout_only").alias("side"),
-        )
+    """STARTs on which the timer alerts and the sequence timeouts disagree; both
+    verdicts come from one join of the STARTs with the per-bucket summaries."""
+    judged = _judged_starts(typed_events(events), timeout_micros, keep_coordinates=False)
+    return judged.where(F.col("_alert") != F.col("_timeout")).select(
+        "ride_id",
+        F.col("event_time").alias("start_time"),
+        F.when(F.col("_alert"), "alert_only").otherwise("timeout_only").alias("side"),
     )

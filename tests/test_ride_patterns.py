@@ -83,6 +83,11 @@ def test_patterns_match_per_ride_definitions(spark, rows):
         for r in patterns.sequence_status(df, timeout).collect()
     }
     assert status == expected_status(rows)
+    timeouts = {(r.ride_id, minutes(r.start_time)) for r in patterns.sequence_timeouts(df, timeout).collect()}
+    assert timeouts == {k for k, (st, _) in expected_status(rows).items() if st == "timed_out"}
+    sides = {(r.ride_id, minutes(r.start_time)): r.side for r in patterns.alerts_vs_timeouts(df, timeout).collect()}
+    alerted, timed_out = expected_alerts(rows), set(timeouts)
+    assert sides == {**{k: "alert_only" for k in alerted - timed_out}, **{k: "timeout_only" for k in timed_out - alerted}}
     durations = {
         r.ride_id: (minutes(r.start_time), minutes(r.end_time), r.n_starts, r.n_ends)
         for r in rides.ride_durations(df, bucket_micros=timeout).collect()
