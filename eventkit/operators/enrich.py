@@ -178,8 +178,9 @@ def asof_enrich(
        the last update of each, and the marks, carried forward over the key's
        sub-buckets.
     3. Messages, updates and those starting values are shuffled once, together,
-       on (key, sub-bucket). There, copies of a record meet in one task and
-       collapse, and one running scan in time order gives every message its value.
+       on (key, sub-bucket). There, one sort in time order brings copies of a
+       record together to be dropped, and a running scan gives every message its
+       value.
     """
     if hot_share is None:
         hot_share = max(1.0 / (4 * shuffle_partitions(messages.sparkSession)), MIN_HOT_SHARE)
@@ -233,15 +234,22 @@ def asof_enrich(
 
     # Within a sub-bucket: the starting value, then records in time order,
     # updates before messages at equal times, updates in record order. Copies
-    # share every column, so the distinct runs inside the (key, sub-bucket)
-    # partitions.
-    in_bucket = (
-        Window.partitionBy("key", "_b")
-        .orderBy(F.col("_side") > 0, "timestamp", "_side", "partition", "offset")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # of a message share every column, so they sort next to each other and all
+    # but the first are dropped by comparing each row with the one before.
+    order = Window.partitionBy("key", "_b").orderBy(F.col("_side") > 0, "timestamp", "_side", "partition", "offset")
+    in_bucket = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    copy = F.coalesce(
+        (F.lag("partition").over(order) == F.col("partition"))
+        & (F.lag("offset").over(order) == F.col("offset"))
+        & (F.lag("_side").over(order) == F.col("_side")),
+        F.lit(False),
+    )
+    both = m.unionByName(u).unionByName(starts)
+    enriched = (
+        both.withColumn("_v", F.last("value", ignorenulls=True).over(in_bucket))
+        .withColumn("_copy", copy)
+        .where((F.col("_side") == 2) & ~F.col("_copy"))
     )
-    both = m.unionByName(u).unionByName(starts).repartition("key", "_b").distinct()
-    enriched = both.withColumn("_v", F.last("value", ignorenulls=True).over(in_bucket)).where(F.col("_side") == 2)
     return enriched.select(*record, F.col("_v").alias("value"))
 
 
