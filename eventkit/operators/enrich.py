@@ -277,10 +277,24 @@ def to_points(numbered: DataFrame, measurement: str = "record") -> DataFrame:
 
 
 def points_per_minute(points: DataFrame) -> DataFrame:
-    """Points per UTC minute, those with a missing value, and the last count."""
+    """Points per UTC minute of a points table, those with a missing value, and
+    the last count."""
     minute = F.timestamp_millis(F.col("time_ms") - F.pmod(F.col("time_ms"), F.lit(60_000)))
     return points.groupBy(minute.alias("minute")).agg(
         F.count(F.lit(1)).alias("n_points"),
         F.sum(F.col("value").endswith(",null)").cast("long")).alias("n_missing"),
         F.max("count").alias("last_count"),
     )
+
+
+def minute_summary(enriched: DataFrame) -> DataFrame:
+    """The per-minute view of the points the enriched records become, without
+    numbering every point: points are numbered in time order, so a minute's
+    last count is the running total of the per-minute counts up to it."""
+    ms = F.unix_millis("timestamp")
+    minute = F.timestamp_millis(ms - F.pmod(ms, F.lit(60_000)))
+    per_minute = enriched.groupBy(minute.alias("minute")).agg(
+        F.count(F.lit(1)).alias("n_points"),
+        F.sum(point_value().endswith(",null)").cast("long")).alias("n_missing"),
+    )
+    return scan.running_total(per_minute, "minute", "n_points", out="last_count")

@@ -76,3 +76,21 @@ def prior_max(
         .join(F.broadcast(carry), _RANGE)
         .select(order_col, F.greatest("_carry", "_wm").alias(out))
     )
+
+
+def running_total(
+    df: DataFrame, order_col: str, value_col: str, out: str = "running_total", partitions: int | None = None
+) -> DataFrame:
+    """For every row, the sum of ``value_col`` over the rows whose ``order_col`` is
+    at most its own. ``order_col`` must be unique (for example a group key)."""
+    ranged = _ranged(df, [order_col], partitions, with_pos=False)
+    sums = ranged.groupBy(_RANGE).agg(F.sum(value_col).alias("_s"))
+    before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range: a proven bound of `partitions` rows.
+    carry = sums.select(_RANGE, F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_carry"))
+    within = Window.partitionBy(_RANGE).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        ranged.withColumn("_w", F.sum(value_col).over(within))
+        .join(F.broadcast(carry), _RANGE)
+        .select(*df.columns, (F.col("_carry") + F.col("_w")).alias(out))
+    )

@@ -170,4 +170,6 @@ def changelog_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def points_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
-    return enrich.points_per_minute(changelog_points(spark, base_dir))
+    """Per-minute point counts, missing values and the last count of the
+    enrichment time series."""
+    return enrich.minute_summary(asof_enriched(spark, base_dir))

@@ -27,3 +27,11 @@ def test_number_rows_is_dense_and_ordered(spark, keys, parts):
     df = spark.createDataFrame(rows, "k int")
     got = sorted(scan.number_rows(df, ["k"], partitions=parts).collect()) if rows else []
     assert [tuple(r) for r in got] == [(k, i + 1) for i, k in enumerate(sorted(keys))]
+
+
+@settings(max_examples=15, deadline=None)
+@given(rows=st.dictionaries(st.integers(-300, 300), st.integers(0, 50), max_size=60), parts=st.integers(1, 6))
+def test_running_total_sums_everything_up_to_each_row(spark, rows, parts):
+    df = spark.createDataFrame(sorted(rows.items()), "k int, v int")
+    got = dict((r.k, r.total) for r in scan.running_total(df, "k", "v", out="total", partitions=parts).collect()) if rows else {}
+    assert got == {k: sum(v for kk, v in rows.items() if kk <= k) for k in rows}
