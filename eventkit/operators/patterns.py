@@ -81,8 +81,8 @@ def _timeout_flag(width_micros: int) -> F.Column:
     return ~same_bucket & ~next_bucket
 
 
-def _judged_starts(typed: DataFrame, timeout_micros: int, keep_coordinates: bool = True) -> DataFrame:
-    """Distinct STARTs with both verdicts: ``_alert`` and ``_timeout``."""
+def _decided_starts(typed: DataFrame, timeout_micros: int, keep_coordinates: bool = True) -> DataFrame:
+    """Distinct STARTs with both decisions: ``_alert`` and ``_timeout``."""
     starts = (
         distinct_starts(typed, timeout_micros)
         if keep_coordinates
@@ -99,10 +99,10 @@ def long_ride_alerts(events: DataFrame, timeout_micros: int = TIMEOUT_MICROS) ->
     """STARTs with no END of the same ride in [start, start + timeout).
 
     A ride of exactly the timeout alerts, as does one that never ends; each
-    distinct START time is judged on its own; ENDs without a START give nothing.
+    distinct START time is decided on its own; ENDs without a START give nothing.
     """
-    judged = _judged_starts(typed_events(events), timeout_micros)
-    return judged.where(F.col("_alert")).select(
+    decided = _decided_starts(typed_events(events), timeout_micros)
+    return decided.where(F.col("_alert")).select(
         "ride_id", F.col("event_time").alias("start_time"), *[F.col(f"_coords.{c}").alias(c) for c in COORDINATES]
     )
 
@@ -169,8 +169,8 @@ def sequence_timeouts(events: DataFrame, timeout_micros: int = TIMEOUT_MICROS) -
     """The first event of every partial match that expired: the STARTs whose
     next event is missing or at or after the deadline. Needs only per-bucket
     summaries, not the next event itself."""
-    judged = _judged_starts(typed_events(events), timeout_micros, keep_coordinates=False)
-    return judged.where(F.col("_timeout")).select("ride_id", F.col("event_time").alias("start_time"))
+    decided = _decided_starts(typed_events(events), timeout_micros, keep_coordinates=False)
+    return decided.where(F.col("_timeout")).select("ride_id", F.col("event_time").alias("start_time"))
 
 
 def sequence_matches(events: DataFrame, timeout_micros: int = TIMEOUT_MICROS) -> DataFrame:
@@ -189,9 +189,9 @@ def sequence_matches(events: DataFrame, timeout_micros: int = TIMEOUT_MICROS) ->
 
 def alerts_vs_timeouts(events: DataFrame, timeout_micros: int = TIMEOUT_MICROS) -> DataFrame:
     """STARTs on which the timer alerts and the sequence timeouts disagree; both
-    verdicts come from one join of the STARTs with the per-bucket summaries."""
-    judged = _judged_starts(typed_events(events), timeout_micros, keep_coordinates=False)
-    return judged.where(F.col("_alert") != F.col("_timeout")).select(
+    decisions come from one join of the STARTs with the per-bucket summaries."""
+    decided = _decided_starts(typed_events(events), timeout_micros, keep_coordinates=False)
+    return decided.where(F.col("_alert") != F.col("_timeout")).select(
         "ride_id",
         F.col("event_time").alias("start_time"),
         F.when(F.col("_alert"), "alert_only").otherwise("timeout_only").alias("side"),

@@ -171,7 +171,7 @@ class LongRideStream(EventTimeJob):
     """Long-ride alerts (``mode='alerts'``) or sequence-pattern timeouts
     (``mode='timeouts'``) with event-time timeouts.
 
-    Late events are ignored. A START is judged once the watermark passes its
+    Late events are ignored. A START is decided once the watermark passes its
     deadline, over the events kept as state: those of the last timeout span,
     which hold every event that can still decide a pending START.
     """
@@ -183,7 +183,7 @@ class LongRideStream(EventTimeJob):
         self.mode = mode
         self.timeout = timeout_micros
 
-    def _judge(self, events: DataFrame) -> DataFrame:
+    def _decide(self, events: DataFrame) -> DataFrame:
         if self.mode == "alerts":
             return patterns.long_ride_alerts(events, self.timeout)
         return patterns.sequence_timeouts(events, self.timeout)
@@ -205,7 +205,7 @@ class LongRideStream(EventTimeJob):
         due = F.lit(False) if end_wm is None else deadline <= F.lit(end_wm)
         if prev_wm is not None:
             due = due & (deadline > F.lit(prev_wm))
-        self.tables.write(self.mode, batch_id, self._judge(events).where(due))
+        self.tables.write(self.mode, batch_id, self._decide(events).where(due))
         keep = F.lit(True) if end_wm is None else times.micros("event_time") > F.lit(end_wm - self.timeout)
         self.tables.write("events", batch_id, events.where(keep))
         self._commit(batch_id, new_max)
@@ -213,7 +213,7 @@ class LongRideStream(EventTimeJob):
         batch.unpersist()
 
     def close_input(self) -> None:
-        """End of input passes every deadline: judge the STARTs still pending."""
+        """End of input passes every deadline: decide the STARTs still pending."""
         last = self.tables.committed()
         if not last:
             return
@@ -222,7 +222,7 @@ class LongRideStream(EventTimeJob):
         events = self.tables.read_batch("events", last[-1], RIDE_STATE)
         end_wm = self._end_watermark(max_us)
         pending = F.lit(True) if end_wm is None else (times.micros("start_time") + F.lit(self.timeout) > F.lit(end_wm))
-        self.tables.write(self.mode, final, self._judge(events).where(pending))
+        self.tables.write(self.mode, final, self._decide(events).where(pending))
         self.tables.write("events", final, events.limit(0))
         self._commit(final, max_us)
 
