@@ -28,15 +28,18 @@ def _ranged(df: DataFrame, order_cols: Sequence[str], partitions: int | None, wi
     checkpoint_dir(spark)
     n = partitions or shuffle_partitions(spark)
     # Range partitioning first samples its input, then shuffles it: cache the
-    # input so it is computed once for both (a lost block is recomputed).
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    # input so it is computed once for both (a lost block is recomputed). A
+    # cache the caller made is used and left in place.
+    own_cache = not df.storageLevel.useMemory and not df.storageLevel.useDisk
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK) if own_cache else df
     ranged = cached.repartitionByRange(n, *order_cols).withColumn(_RANGE, F.spark_partition_id())
     if with_pos:
         ranged = ranged.sortWithinPartitions(*order_cols).withColumn(
             _POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_RANGE).cast("long"), 33)
         )
     ranged = ranged.checkpoint(eager=True)
-    cached.unpersist()
+    if own_cache:
+        cached.unpersist()
     return ranged
 
 

@@ -38,16 +38,20 @@ def decode_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def replay_from(records: DataFrame, starting_offsets: Mapping[int, int] | None = None) -> DataFrame:
+def from_offsets(records: DataFrame, starting_offsets: Mapping[int, int] | None = None) -> DataFrame:
     """Records at or after the starting offset of their partition (partitions not
-    in the map start at their first record), with the payload decoded."""
-    keep = F.lit(True)
-    if starting_offsets:
-        cond = None
-        for p, o in sorted(starting_offsets.items()):
-            cond = (F.when if cond is None else cond.when)(F.col("partition") == int(p), F.col("offset") >= int(o))
-        keep = cond.otherwise(F.lit(True))
-    return distinct_records(records.where(keep), ("partition", "offset", "timestamp", "value")).select(
+    in the map start at their first record). Row by row, so it runs on streams."""
+    if not starting_offsets:
+        return records
+    cond = None
+    for p, o in sorted(starting_offsets.items()):
+        cond = (F.when if cond is None else cond.when)(F.col("partition") == int(p), F.col("offset") >= int(o))
+    return records.where(cond.otherwise(F.lit(True)))
+
+
+def replay_from(records: DataFrame, starting_offsets: Mapping[int, int] | None = None) -> DataFrame:
+    """One row per record at or after the starting offsets, with the payload decoded."""
+    return distinct_records(from_offsets(records, starting_offsets), ("partition", "offset", "timestamp", "value")).select(
         "partition", "offset", "timestamp", text.decode_utf8("value").alias("payload")
     )
 

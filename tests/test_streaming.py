@@ -78,12 +78,38 @@ def test_changelog_points_survive_a_retried_batch(spark, tmp_path):
     write_batches(spark, src, batches, TOPIC_RECORDS)
     query, enricher = stream_enrich.start_changelog_enrichment(files.stream_records(spark, f"{src}/*"), root, ck)
     query.awaitTermination()
+    # A retried batch hands the same enriched rows to the writer again.
     last = enricher.tables.committed()[-1]
-    enricher(spark.read.parquet(f"{src}/slice_{last:05d}"), last)
+    enricher.batch_rows(last).write.parquet(str(tmp_path / "retry"))
+    enricher(spark.read.parquet(str(tmp_path / "retry")), last)
     points = sorted((r["count"], r["value"]) for r in enricher.points().collect())
     assert points == [(1, "(foo,null)"), (2, "(foo,1)"), (3, "(bar,null)"), (4, "(foo,1)"), (5, "(foo,2)")]
 
 
+def test_changelog_stream_keeps_the_latest_update_per_key_across_batches(spark, tmp_path):
+    src, root, ck = str(tmp_path / "src"), str(tmp_path / "state"), str(tmp_path / "ck")
+
+    def rec(topic, offset, second, value):
+        return (topic, 0, offset, at(seconds=second), None if value is None else bytearray(value.encode()))
+
+    batches = [
+        [rec("updates", 0, 10, "k:new"), rec("test", 0, 11, "k")],
+        # An older update arriving later keeps the newer one; a message before the
+        # stored update's time does not see it; a keyless message passes through.
+        [rec("updates", 1, 5, "k:old"), rec("test", 1, 6, "k"), rec("test", 2, 12, "k"), rec("test", 3, 13, None)],
+    ]
+    write_batches(spark, src, batches[:1], TOPIC_RECORDS)
+    query, enricher = stream_enrich.start_changelog_enrichment(files.stream_records(spark, f"{src}/*"), root, ck)
+    query.awaitTermination()
+    # Resume from the checkpoint with the second batch.
+    write_batches(spark, src, batches[1:], TOPIC_RECORDS, start=1)
+    query, enricher = stream_enrich.start_changelog_enrichment(files.stream_records(spark, f"{src}/*"), root, ck)
+    query.awaitTermination()
+    got = sorted((r.offset, r.value) for r in enricher.enriched().collect())
+    assert got == [(0, "new"), (1, "old"), (2, "new"), (3, None)]
+    assert sorted(r["count"] for r in enricher.points().collect()) == [1, 2, 3, 4]
+
+
 def test_cleansing_stream_appends_each_row_once_across_a_restart(spark, tmp_path):
     src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
     rows = [ride(i, True, at(minutes=i), at(minutes=i)) for i in range(6)] + [
