@@ -157,6 +157,7 @@ def asof_enrich(
     updates: DataFrame,
     bucket_micros: int = times.MICROS_PER_HOUR,
     hot_share: float | None = None,
+    split_hot_keys: bool = True,
 ) -> DataFrame:
     """Each message with the value of the latest update of its key at or before
     the message's time (updates win ties; among updates the greatest in
@@ -168,19 +169,18 @@ def asof_enrich(
     Time is cut into buckets of ``bucket_micros``; the buckets of a hot key
     (one with at least ``hot_share`` of the messages, by default a quarter of
     one shuffle partition's share, and no less than ``MIN_HOT_SHARE``) are cut
-    further into sub-buckets, so every
-    key is spread over tasks in proportion to its rows:
-
-    1. Messages are counted per (key, bucket), combined map-side. The counts
-       give the hot keys, and mark the (sub-)buckets that hold messages.
-    2. The value a (sub-)bucket starts with is the last update of the key's
-       latest earlier one. It is found from small per-(key, sub-bucket) rows:
-       the last update of each, and the marks, carried forward over the key's
-       sub-buckets.
-    3. Messages, updates and those starting values are shuffled once, together,
-       on (key, sub-bucket). There, one sort in time order brings copies of a
-       record together to be dropped, and a running scan gives every message its
-       value.
+    further into sub-buckets, so every key is spread over tasks in proportion
+    to its rows:
+
+    1. Copies are dropped by a distinct combined map-side, and messages are
+       counted per (key, bucket) to find the hot keys. With ``split_hot_keys``
+       false this step is skipped and every key keeps whole buckets: right for
+       inputs so small that no bucket of one key can outgrow a task.
+    2. Messages and updates are merged per (key, sub-bucket) in time order.
+    3. Alongside, the value a sub-bucket starts with (the last update of the
+       key's latest earlier one) comes from small per-(key, sub-bucket) rows
+       carried forward over the key's sub-buckets, and is joined to the
+       messages that have no update before them in their own sub-bucket.
     """
     if hot_share is None:
         hot_share = max(1.0 / (4 * shuffle_partitions(messages.sparkSession)), MIN_HOT_SHARE)
@@ -189,68 +189,63 @@ def asof_enrich(
     us = times.micros("timestamp")
     bucket = F.floor(us / F.lit(bucket_micros))
 
-    counts = messages.groupBy("key", bucket.alias("_c")).agg(F.count(F.lit(1)).alias("_n"))
-    # At most 1 / hot_share rows: a proven bound.
-    splits = F.broadcast(hot_key_splits(counts, hot_share))
-
-    def split(df: DataFrame) -> DataFrame:
-        # Null-safe, so a heavy null key is split too.
-        joined = df.join(splits, F.col("key").eqNullSafe(F.col("_hkey")), "left")
-        return joined.withColumn("_f", F.coalesce(F.col("_f"), F.lit(1).cast("long"))).drop("_hkey")
+    distinct = messages.select(*record).distinct()
+    if split_hot_keys:
+        counts = distinct.groupBy("key", bucket.alias("_c")).agg(F.count(F.lit(1)).alias("_n"))
+        # At most 1 / hot_share rows: a proven bound.
+        splits = F.broadcast(hot_key_splits(counts, hot_share))
+    else:
+        splits = None
 
     def sub_bucket(df: DataFrame) -> DataFrame:
+        if splits is None:
+            return df.withColumn("_b", bucket)
         # Sub-bucket j of bucket c of a key split f ways has index c * f + j.
-        c = F.floor(us / F.lit(bucket_micros))
-        width = F.ceil(F.lit(bucket_micros) / F.col("_f"))
-        return split(df).withColumn("_b", c * F.col("_f") + F.floor((us - c * F.lit(bucket_micros)) / width))
+        # The join is null-safe, so a heavy null key is split too.
+        joined = df.join(splits, F.col("key").eqNullSafe(F.col("_hkey")), "left")
+        f = F.coalesce(F.col("_f"), F.lit(1).cast("long"))
+        width = F.ceil(F.lit(bucket_micros) / f)
+        return joined.withColumn("_b", bucket * f + F.floor((us - bucket * F.lit(bucket_micros)) / width)).drop(
+            "_hkey", "_f"
+        )
+
+    m = sub_bucket(distinct).select(*record, "_b", F.lit(1).alias("_side"), no_value.alias("value"))
+    u = sub_bucket(updates.select(*record, "value")).select(*record, "_b", F.lit(0).alias("_side"), "value")
 
-    m = sub_bucket(messages.select(*record)).select(*record, "_b", F.lit(2).alias("_side"), no_value.alias("value"))
-    u = sub_bucket(updates.select(*record, "value")).select(*record, "_b", F.lit(1).alias("_side"), "value")
+    # Within a sub-bucket: updates before messages at equal times, updates in record order.
+    in_bucket = (
+        Window.partitionBy("key", "_b")
+        .orderBy("timestamp", "_side", "partition", "offset")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    merged = m.unionByName(u).withColumn("_v_in", F.last("value", ignorenulls=True).over(in_bucket)).where(
+        F.col("_side") == 1
+    )
 
+    # Carried into a sub-bucket: last update of the key's latest earlier one.
     last_per_bucket = u.groupBy("key", "_b").agg(
-        F.max_by("value", F.struct("timestamp", "partition", "offset")).alias("value"), F.lit(1).alias("_side")
+        F.max_by("value", F.struct("timestamp", "partition", "offset")).alias("value"), F.lit(0).alias("_side")
     )
-    marks = (
-        split(counts.where(F.col("key").isNotNull()))
-        .select("key", F.explode(F.sequence(F.col("_c") * F.col("_f"), F.col("_c") * F.col("_f") + F.col("_f") - 1)).alias("_b"))
-        .select("key", "_b", no_value.alias("value"), F.lit(2).alias("_side"))
+    asked = (
+        m.where(F.col("key").isNotNull())
+        .select("key", "_b")
+        .distinct()
+        .select("key", "_b", no_value.alias("value"), F.lit(1).alias("_side"))
     )
     # A sub-bucket's own last update must not reach its messages: within one the
-    # message mark (side 2) sorts before the update summary (side 1).
+    # message mark (side 1) sorts before the update summary (side 0).
     over_buckets = (
         Window.partitionBy("key").orderBy("_b", F.col("_side").desc()).rowsBetween(Window.unboundedPreceding, -1)
     )
-    # Side 0 sorts first in its sub-bucket: the value it starts with.
-    starts = (
-        last_per_bucket.unionByName(marks)
+    carried = (
+        last_per_bucket.unionByName(asked)
         .withColumn("_carry", F.last("value", ignorenulls=True).over(over_buckets))
-        .where((F.col("_side") == 2) & F.col("_carry").isNotNull())
-        .select(
-            F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"),
-            F.lit(None).cast("timestamp").alias("timestamp"), "key", "_b", F.lit(0).alias("_side"),
-            F.col("_carry").alias("value"),
-        )
-    )
-
-    # Within a sub-bucket: the starting value, then records in time order,
-    # updates before messages at equal times, updates in record order. Copies
-    # of a message share every column, so they sort next to each other and all
-    # but the first are dropped by comparing each row with the one before.
-    order = Window.partitionBy("key", "_b").orderBy(F.col("_side") > 0, "timestamp", "_side", "partition", "offset")
-    in_bucket = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    copy = F.coalesce(
-        (F.lag("partition").over(order) == F.col("partition"))
-        & (F.lag("offset").over(order) == F.col("offset"))
-        & (F.lag("_side").over(order) == F.col("_side")),
-        F.lit(False),
+        .where((F.col("_side") == 1) & F.col("_carry").isNotNull())
+        .select("key", "_b", "_carry")
     )
-    both = m.unionByName(u).unionByName(starts)
-    enriched = (
-        both.withColumn("_v", F.last("value", ignorenulls=True).over(in_bucket))
-        .withColumn("_copy", copy)
-        .where((F.col("_side") == 2) & ~F.col("_copy"))
+    return merged.join(carried, ["key", "_b"], "left").select(
+        *record, F.coalesce("_v_in", "_carry").alias("value")
     )
-    return enriched.select(*record, F.col("_v").alias("value"))
 
 
 def running_count(records: DataFrame, out: str = "count") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventkit.operators import enrich, topics
-from eventkit.sources.tables import read_table, write_table
+from eventkit.sources.tables import read_table, table_bytes, write_table
 
 
 def _read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -138,10 +138,18 @@ def lookup_misses(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.lookup_misses(messages(spark, base_dir), _read(spark, base_dir, "kv_snapshot"))
 
 
+# Hot message keys are split into finer time buckets only when the message log
+# is larger than this: below it, even a key holding every message keeps a
+# bucket within what one task handles comfortably, and finding the hot keys
+# would cost more than it saves.
+SPLIT_HOT_KEYS_ABOVE_BYTES = 1024**3
+
+
 def asof_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
-    # The as-of merge removes exported copies inside its own shuffle.
+    # The as-of merge removes exported copies itself.
     records = topics.decode_records(_read(spark, base_dir, "message_records"))
-    return enrich.asof_enrich(records, updates(spark, base_dir))
+    split = table_bytes(spark, base_dir, "message_records") > SPLIT_HOT_KEYS_ABOVE_BYTES
+    return enrich.asof_enrich(records, updates(spark, base_dir), split_hot_keys=split)
 
 
 def changelog_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -47,3 +47,15 @@ def test_hot_keys_are_split_in_proportion_to_their_share(spark):
     splits = {r._hkey: r._f for r in enrich.hot_key_splits(counts, hot_share=0.2).collect()}
     # 125 rows: 25 or more make a key hot; 90 rows make 4 sub-buckets, the null key 1.
     assert splits == {"hot": 4, None: 1}
+
+
+def test_splitting_hot_keys_does_not_change_the_result(spark):
+    rows = [(0, i, T0 + dt.timedelta(minutes=i % 90), "hot" if i % 5 else "cold") for i in range(60)]
+    m_df = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp, key string")
+    u_df = spark.createDataFrame(
+        [("hot", f"v{i}", T0 + dt.timedelta(minutes=7 * i), 1, i) for i in range(12)] + [("cold", "c", T0, 1, 99)],
+        "key string, value string, timestamp timestamp, partition int, offset long",
+    )
+    split = enrich.asof_enrich(m_df, u_df, bucket_micros=30 * 60_000_000, hot_share=0.1)
+    whole = enrich.asof_enrich(m_df, u_df, bucket_micros=30 * 60_000_000, split_hot_keys=False)
+    assert sorted(split.collect()) == sorted(whole.collect())
