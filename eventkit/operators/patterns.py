@@ -35,20 +35,25 @@ def distinct_starts(typed: DataFrame, width_micros: int) -> DataFrame:
     )
 
 
+def _event_code() -> F.Column:
+    """An event as one number in ride order: 2 * micros + 1 for an END, so at
+    equal times a START sorts before an END (and aggregates stay hash-based)."""
+    return times.micros("event_time") * F.lit(2) + (~F.col("is_start")).cast("long")
+
+
 def bucket_summary(typed: DataFrame, width_micros: int) -> DataFrame:
     """Per (ride_id, bucket), from the ride's events in order (time, STARTs first
     at equal times): the latest END of the bucket, the earliest END of the next
-    bucket, the bucket's last event and the next bucket's first event (as
-    (event_time, is_end) structs). Each event feeds two rows, combined map-side."""
+    bucket, and the bucket's last and the next bucket's first event (as
+    :func:`_event_code` numbers). Each event feeds two rows, combined map-side."""
     b = time_bucket(width_micros)
     none_t = F.lit(None).cast("timestamp")
-    event = F.struct(F.col("event_time").alias("t"), (~F.col("is_start")).alias("is_end"))
-    none_e = F.lit(None).cast("struct<t:timestamp,is_end:boolean>")
+    none_e = F.lit(None).cast("long")
     end_time = F.when(~F.col("is_start"), F.col("event_time"))
-    own = typed.select("ride_id", b.alias("_b"), end_time.alias("_cur"), none_t.alias("_nxt"), event.alias("_cur_e"),
-                       none_e.alias("_nxt_e"))
+    own = typed.select("ride_id", b.alias("_b"), end_time.alias("_cur"), none_t.alias("_nxt"),
+                       _event_code().alias("_cur_e"), none_e.alias("_nxt_e"))
     before = typed.select("ride_id", (b - 1).alias("_b"), none_t.alias("_cur"), end_time.alias("_nxt"),
-                          none_e.alias("_cur_e"), event.alias("_nxt_e"))
+                          none_e.alias("_cur_e"), _event_code().alias("_nxt_e"))
     return own.unionByName(before).groupBy("ride_id", "_b").agg(
         F.max("_cur").alias("_last_end"),
         F.min("_nxt").alias("_next_first_end"),
@@ -73,11 +78,10 @@ def _timeout_flag(width_micros: int) -> F.Column:
     follows it in its own bucket (any that did would be before the deadline),
     and the next bucket's first event, which is then the next event, is not
     before the deadline."""
-    me = F.struct(F.col("event_time").alias("t"), F.lit(False).alias("is_end"))
+    me = times.micros("event_time") * F.lit(2)
     same_bucket = F.coalesce(F.col("_last_event") > me, F.lit(False))
-    next_bucket = F.coalesce(
-        times.micros(F.col("_next_first_event.t")) < times.micros("event_time") + F.lit(width_micros), F.lit(False)
-    )
+    next_time = F.floor(F.col("_next_first_event") / F.lit(2))
+    next_bucket = F.coalesce(next_time < times.micros("event_time") + F.lit(width_micros), F.lit(False))
     return ~same_bucket & ~next_bucket
 
 
