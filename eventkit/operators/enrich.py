@@ -161,7 +161,8 @@ def asof_enrich(
 ) -> DataFrame:
     """Each message with the value of the latest update of its key at or before
     the message's time (updates win ties; among updates the greatest in
-    (timestamp, partition, offset)). Null when there is none or the key is null.
+    (timestamp, partition, offset)), and that update's time as ``updated_at``.
+    Both null when there is none or the key is null.
 
     ``messages`` may still hold exported copies of a record (rows equal in
     partition and offset); one row per record comes out.
@@ -212,25 +213,31 @@ def asof_enrich(
     m = sub_bucket(distinct).select(*record, "_b", F.lit(1).alias("_side"), no_value.alias("value"))
     u = sub_bucket(updates.select(*record, "value")).select(*record, "_b", F.lit(0).alias("_side"), "value")
 
+    # An update as (value, time); null on message rows and marks.
+    update = F.struct(F.col("value").alias("v"), F.col("timestamp").alias("t"))
+    no_update = F.lit(None).cast("struct<v:string,t:timestamp>")
+
     # Within a sub-bucket: updates before messages at equal times, updates in record order.
     in_bucket = (
         Window.partitionBy("key", "_b")
         .orderBy("timestamp", "_side", "partition", "offset")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    merged = m.unionByName(u).withColumn("_v_in", F.last("value", ignorenulls=True).over(in_bucket)).where(
-        F.col("_side") == 1
+    merged = (
+        m.unionByName(u)
+        .withColumn("_in", F.last(F.when(F.col("_side") == 0, update), ignorenulls=True).over(in_bucket))
+        .where(F.col("_side") == 1)
     )
 
     # Carried into a sub-bucket: last update of the key's latest earlier one.
     last_per_bucket = u.groupBy("key", "_b").agg(
-        F.max_by("value", F.struct("timestamp", "partition", "offset")).alias("value"), F.lit(0).alias("_side")
+        F.max_by(update, F.struct("timestamp", "partition", "offset")).alias("_upd"), F.lit(0).alias("_side")
     )
     asked = (
         m.where(F.col("key").isNotNull())
         .select("key", "_b")
         .distinct()
-        .select("key", "_b", no_value.alias("value"), F.lit(1).alias("_side"))
+        .select("key", "_b", no_update.alias("_upd"), F.lit(1).alias("_side"))
     )
     # A sub-bucket's own last update must not reach its messages: within one the
     # message mark (side 1) sorts before the update summary (side 0).
@@ -239,12 +246,26 @@ def asof_enrich(
     )
     carried = (
         last_per_bucket.unionByName(asked)
-        .withColumn("_carry", F.last("value", ignorenulls=True).over(over_buckets))
+        .withColumn("_carry", F.last("_upd", ignorenulls=True).over(over_buckets))
         .where((F.col("_side") == 1) & F.col("_carry").isNotNull())
         .select("key", "_b", "_carry")
     )
+    got = F.coalesce("_in", "_carry")
     return merged.join(carried, ["key", "_b"], "left").select(
-        *record, F.coalesce("_v_in", "_carry").alias("value")
+        *record, got.getField("v").alias("value"), got.getField("t").alias("updated_at")
+    )
+
+
+def staleness(enriched: DataFrame) -> DataFrame:
+    """Per key and UTC hour of the message: messages, those that found no value,
+    and the average and greatest age in milliseconds of the value they got (the
+    message's time less the time of the update that supplied it)."""
+    age = times.millis_between("timestamp", "updated_at")
+    return enriched.groupBy("key", times.utc_hour("timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.sum(F.col("updated_at").isNull().cast("long")).alias("n_without_value"),
+        F.avg(age).alias("avg_age_ms"),
+        F.max(age).alias("max_age_ms"),
     )
 
 

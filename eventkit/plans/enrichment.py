@@ -181,3 +181,9 @@ def points_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-minute point counts, missing values and the last count of the
     enrichment time series."""
     return enrich.minute_summary(asof_enriched(spark, base_dir))
+
+
+def enrichment_staleness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per key and hour: how old the changelog values that messages were
+    enriched with are, to size changelog retention and compaction."""
+    return enrich.staleness(asof_enriched(spark, base_dir))

@@ -23,7 +23,7 @@ def expected(msgs, upds):
     out = {}
     for offset, (key, m) in enumerate(msgs):
         seen = [(t, p, o, v) for p, o, (k, t, v) in [(1, i, u) for i, u in enumerate(upds)] if k == key and t <= m]
-        out[offset] = max(seen)[3] if seen else None
+        out[offset] = (max(seen)[3], T0 + dt.timedelta(minutes=max(seen)[0])) if seen else (None, None)
     return out
 
 
@@ -39,7 +39,7 @@ def test_asof_matches_definition(spark, msgs, upds, copies):
     )
     got = enrich.asof_enrich(m_df, u_df, bucket_micros=30 * 60_000_000, hot_share=0.2).collect()
     assert len(got) == len(msgs)
-    assert {r.offset: r.value for r in got} == expected(msgs, upds)
+    assert {r.offset: (r.value, r.updated_at) for r in got} == expected(msgs, upds)
 
 
 def test_hot_keys_are_split_in_proportion_to_their_share(spark):

@@ -50,6 +50,16 @@ EXPECTED = {
         count(*) FILTER (WHERE value LIKE '%,null)') AS n_missing, max(count) AS last_count
         FROM points GROUP BY 1""",
     "running_count": 'SELECT partition, "offset", row_number() OVER (ORDER BY "timestamp", partition, "offset") AS count FROM msgs',
+    "enrichment_staleness": """WITH a AS (
+          SELECT m.key, m."timestamp",
+                 (SELECT u."timestamp" FROM upd u WHERE u.key = m.key AND u."timestamp" <= m."timestamp"
+                  ORDER BY u."timestamp" DESC, u.partition DESC, u."offset" DESC LIMIT 1) AS updated_at
+          FROM msgs m)
+        SELECT key, to_timestamp((epoch_us("timestamp") // 3600000000) * 3600) AS hour, count(*) AS n_messages,
+               count(*) FILTER (WHERE updated_at IS NULL) AS n_without_value,
+               avg(trunc((epoch_us("timestamp") - epoch_us(updated_at)) / 1000)) AS avg_age_ms,
+               max(trunc((epoch_us("timestamp") - epoch_us(updated_at)) / 1000))::BIGINT AS max_age_ms
+        FROM a GROUP BY 1, 2""",
 }
 
 
