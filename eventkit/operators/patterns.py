@@ -20,6 +20,7 @@ COORDINATES = ["start_lon", "start_lat", "end_lon", "end_lat"]
 
 
 def time_bucket(width_micros: int, ts: str = "event_time") -> F.Column:
+    """The epoch-aligned bucket of ``width_micros`` an event's time falls in."""
     return times.bucket_index(ts, width_micros)
 
 
