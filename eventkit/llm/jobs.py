@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkit.llm import fingerprints, language, packing
-from eventkit.session import checkpoint_dir
+from eventkit.llm import fingerprints, language, lines, mixing, near, packing, search, secrets, warc
+from eventkit.session import checkpoint_dir, scratch_dir, shuffle_partitions
 from eventkit.sources.tables import table_path
 
 
@@ -34,3 +34,41 @@ def packed_sequences(spark: SparkSession, base_dir: str, tokenizer_path: str | N
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     checkpoint_dir(spark)
     return packing.pack(packing.pieces(docs, path).checkpoint())
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles overlap by 85 % or more."""
+    docs = spark.read.parquet(table_path(base_dir, "documents"))
+    return near.near_duplicates(docs, words=3, percent=85)
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in every document, by patterns and by a model of random strings that
+    learned from what the patterns find."""
+    docs = spark.read.parquet(table_path(base_dir, "documents")).select("doc_id", "text")
+    return secrets.scan(docs, secrets.train(secrets.labelled_tokens(docs)))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes all pages as web archives under the checkpoint folder and returns what
+    the archives say of each."""
+    folder = scratch_dir(spark, "archives")
+    warc.write_archives(spark.read.parquet(table_path(base_dir, "pages")), folder, shards=shuffle_partitions(spark))
+    return warc.read_archives(spark, folder, payloads=False).drop("url", "payload")
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents, without passages of 50 words or more that occurred before."""
+    return lines.remove_repeated_lines(spark.read.parquet(table_path(base_dir, "documents")))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the largest inner product."""
+    vectors = spark.read.parquet(table_path(base_dir, "embeddings")).select("vec_id", search.whole_vectors("embedding", 64).alias("vector"))
+    return search.top_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents, repeated so that sources count by the square root of their size."""
+    docs = spark.read.parquet(table_path(base_dir, "documents"))
+    return mixing.mix_sources(docs, mixing.tempered_weights(mixing.source_sizes(docs), 0.5))

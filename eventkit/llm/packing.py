@@ -10,9 +10,8 @@ among the pieces of its length.
 
 from __future__ import annotations
 
-import os
-import re
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -31,31 +30,40 @@ RANK_GROUPS = 1024
 _ID = np.dtype("<u4")
 
 
-class WordTokenizer:
-    """Token ids of whole texts, for a tokenizer that never joins text across a
-    space. Ids of words met before are kept, up to ``KEPT`` words."""
+class WordTokenizer(dict):
+    """Token ids of whole texts, for a tokenizer that ignores case and never joins
+    text across a space, or a letter and a mark after it. Holds the ids of words
+    met lately: those of the last ``KEPT`` new words at least, twice as many at most."""
 
-    KEPT = 200_000
+    KEPT = 400_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
-        self._words: dict[str, bytes] = {"": b""}
+        self._earlier: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        words = re.split("[ \n]", text)
-        known = self._words
-        new = list({word for word in words if word not in known})
-        if new:
-            if len(known) + len(new) > self.KEPT:
-                known = self._words = {"": b""}
-                new = list(set(words) - {""})
-            for word, encoded in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[word] = np.array(encoded.ids, _ID).tobytes()
-        return b"".join(map(known.__getitem__, words))
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+    def __missing__(self, word: str) -> bytes:
+        found = self._earlier.get(word)
+        if found is None:
+            stem = word.rstrip(".,")
+            # Beyond Latin-1, lower case may depend on how the tokenizer normalises.
+            lower = word.lower() if max(word, default="") < "\u0100" else word
+            if lower != word:
+                found = self[lower]
+            elif len(stem) < len(word) and stem[-1:].isalpha() and stem[-1:] < "\u0100":
+                found = self[stem] + self[word[len(stem) :]]
+            else:
+                found = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if len(self) >= self.KEPT:
+            self._earlier = dict(self)
+            self.clear()
+        self[word] = found
+        return found
 
 
 @lru_cache(maxsize=2)

@@ -40,7 +40,7 @@ def test_word_cache_is_bounded():
     texts = [" ".join(f"w{k}" for k in range(n, n + 8)) for n in range(50)]
     fresh = [packing.WordTokenizer(PATH).ids(text) for text in texts[::10]]
     assert [words.ids(text) for text in texts][::10] == fresh
-    assert len(words._words) <= 11
+    assert len(words) <= 10 and len(words._earlier) <= 10
 
 
 @pytest.mark.parametrize("seed", range(30))
