@@ -27,13 +27,17 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     return fingerprints.edited_likeness(spark.read.parquet(table_path(base_dir, "documents")))
 
 
-def packed_sequences(spark: SparkSession, base_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece of every document lies in sequences of 2048 tokens. The
     tokenizer is ``word_bpe_49k.json`` in ``TOKENIZER_DIR`` unless given."""
-    docs = spark.read.parquet(table_path(base_dir, "documents")).select("doc_id", "text")
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    checkpoint_dir(spark)
-    return packing.pack(packing.pieces(docs, path).checkpoint())
+    checkpoint_dir(docs.sparkSession)
+    return packing.pack(packing.pieces(docs.select("doc_id", "text"), path).checkpoint())
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents, packed."""
+    return pack_documents(spark.read.parquet(table_path(base_dir, "documents")))
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def signatures(shingles: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def profiles(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a digest of the set (``same``), one byte of each
+    """``doc_id``, ``text_hash``, ``n_shingles``, a digest of the set (``same``), one byte of each
     signature coordinate (``signature``) and a hash of each band (``bands``)."""
 
     @F.arrow_udf("struct<n_shingles: long, same: binary, signature: binary, bands: array<long>>")
@@ -74,7 +74,7 @@ def profiles(docs: DataFrame, words: int) -> DataFrame:
             ["n_shingles", "same", "signature", "bands"],
         )
 
-    return docs.select("doc_id", profile("text").alias("_p")).select("doc_id", "_p.*")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), profile("text").alias("_p")).select("doc_id", "text_hash", "_p.*")
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
@@ -169,7 +169,7 @@ def _unconnected(members: DataFrame, nodes: DataFrame, components: DataFrame) ->
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row for each of ``docs`` (``doc_id``, ``text``): ``doc_id``,
-    ``n_shingles``, ``component_id`` and ``kept``.
+    ``n_shingles``, ``component_id``, ``kept`` and ``text_hash``.
 
     A document's set holds its distinct shingles of ``words`` words (A-Z in lower
     case); a shorter text is one shingle; an empty or null text has an empty set and
@@ -213,7 +213,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = nodes.join(components, "node", "left").select("same", F.coalesce("component", "node").alias("component_id")).checkpoint()
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return (
-        found.select("doc_id", "n_shingles", "same")
+        found.select("doc_id", "text_hash", "n_shingles", "same")
         .join(classes, "same", "left")
-        .select("doc_id", "n_shingles", own.alias("component_id"), F.coalesce(own == F.col("doc_id"), F.lit(True)).alias("kept"))
+        .select("doc_id", "n_shingles", own.alias("component_id"), F.coalesce(own == F.col("doc_id"), F.lit(True)).alias("kept"), "text_hash")
     )
+
+
+def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of :func:`near_duplicates`, and one of
+    each set of rows that repeat an id and its text. Other columns are left alone."""
+    found = near_duplicates(docs, words, percent).where("doc_id is not null").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_of"), "kept").checkpoint()
+    gone = found.where("not kept").select("_id", "_of")
+    repeated = found.where("kept").groupBy("_id", "_of").count().where("count > 1").select("_id", "_of")
+    same_row = (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_of"))
+    once = docs.join(repeated, same_row, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(gone.union(repeated), same_row, "left_anti").unionByName(once)
