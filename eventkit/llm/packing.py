@@ -41,6 +41,7 @@ class WordTokenizer(dict):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
         self._earlier: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
@@ -57,6 +58,9 @@ class WordTokenizer(dict):
                 found = self[lower]
             elif len(stem) < len(word) and stem[-1:].isalpha() and stem[-1:] < "\u0100":
                 found = self[stem] + self[word[len(stem) :]]
+            elif word.isascii() and word.isalpha():
+                # Such a word is one piece that nothing before the model changes.
+                found = array("I", [token.id for token in self._model.tokenize(word)]).tobytes()
             else:
                 found = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(self) >= self.KEPT:
