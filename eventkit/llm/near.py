@@ -5,10 +5,10 @@ scatters the shingles, the second is applied after a circular shift that differs
 for each coordinate. Documents that agree on a band of coordinates are candidates;
 only those whose whole sets are similar enough are linked.
 
-No group of candidates is ever expanded into all its pairs. Equal sets count as one
-node. In each bucket, every node is compared with two of them. What these links
-leave unconnected is compared by signature, in blocks of bounded size, and
-confirmed on the sets like any other candidate.
+Equal sets count as one node. In each bucket, every node meets two of the others;
+the nodes that such meetings hold together are a cluster, if their signatures agree
+well enough. Inside a cluster all sets are compared exactly, block by block, and only
+as many links leave a block as it takes to connect its nodes.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from eventkit.llm.components import connected_components
 from eventkit.llm.texts import blocks, mix, shingle_sets, utf8
@@ -28,10 +29,14 @@ from eventkit.session import checkpoint_dir, shuffle_partitions
 # A pair at 0.8 shares a band with probability 1 - (1 - 0.8^5)^24 = 0.9999, one at
 # 0.85 with 0.999999.
 BANDS, ROWS = 24, 5
-# Signatures of a pair at 0.8 agree on less than this share once in 10,000 times.
-LEAST_AGREEMENT = 0.66
-# Nodes of a bucket that one group of the comparison holds, twice over.
-BLOCK = 128
+# Nodes whose signatures agree on a smaller share than this don't form a cluster.
+LEAST_AGREEMENT = 0.5
+# What the sets of a block take, about; a task holds two blocks.
+BLOCK_BYTES = 1 << 19
+# What a node counts for besides its set: a block has some thousand nodes at most.
+NODE_BYTES = 1000
+# Shingles that are compared at a time.
+_COLUMNS = 4096
 
 
 def signatures(shingles: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -50,8 +55,9 @@ def signatures(shingles: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def profiles(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``n_shingles``, a digest of the set (``same``), one byte of each
-    signature coordinate (``signature``) and a hash of each band (``bands``)."""
+    """``doc_id``, ``text_hash``, ``n_shingles``, a digest of the set (``same``), one
+    byte of each signature coordinate (``signature``) and a hash of each band
+    (``bands``)."""
 
     @F.arrow_udf("struct<n_shingles: long, same: binary, signature: binary, bands: array<long>>")
     def profile(column: pa.Array) -> pa.Array:
@@ -91,79 +97,88 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.col("doc_id").alias("node"), shingles_of("text").alias("shingles"))
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets' intersection is at least
-    ``percent`` hundredths of their union."""
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
-    sets = _sets(docs.join(named, "doc_id"), words).checkpoint()
-    shared = F.size(F.array_intersect("_of_a", "_of_b"))
-    return (
-        pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("_of_a")), "a")
-        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("_of_b")), "b")
-        .where(100 * shared >= percent * (F.size("_of_a") + F.size("_of_b") - shared))
-        .select("a", "b")
-        .checkpoint()
-    )
-
-
-def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of unlike components whose signatures agree well enough, from rows
-    sorted by group. In a group of two blocks, only pairs across them count."""
-    held: list[tuple] = []
-
-    def pairs(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
-        nodes, components, sides = (np.array([row[k] for row in rows]) for k in (1, 2, 3))
-        codes = np.frombuffer(b"".join(row[4] for row in rows), np.uint8).reshape(len(rows), -1)
-        left, right = (np.flatnonzero(sides == 0), np.flatnonzero(sides == 1)) if sides.any() else (np.arange(len(rows)),) * 2
-        found = []
-        for i in left:
-            others = right[(components[right] != components[i]) & (sides.any() | (right > i))]
-            close = others[(codes[others] == codes[i]).mean(axis=1) >= LEAST_AGREEMENT]
-            found.append(np.stack([np.full(len(close), nodes[i]), nodes[close]]))
-        a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-        return np.minimum(a, b), np.maximum(a, b)
-
-    def batch(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in pairs(rows)], ["a", "b"])
-
-    for part in batches:
-        for row in zip(*(part.column(name).to_pylist() for name in ("group", "node", "component", "side", "signature"))):
-            if held and held[-1][0] != row[0]:
-                yield batch(held)
-                held = []
-            held.append(row)
-    if held:
-        yield batch(held)
-
-
-def _unconnected(members: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of nodes that share a bucket, lie in different
-    components and have similar signatures."""
-    spark = members.sparkSession
-    labelled = members.join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component")).checkpoint()
-    # A bucket of two nodes has been compared in full.
-    open_buckets = (
-        labelled.groupBy("bucket")
-        .agg(F.count("*").alias("n"), F.min("component").alias("_low"), F.max("component").alias("_high"))
-        .where("n > 2 and _low < _high")
-        .select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("of"))
-        .checkpoint()
-    )
+@F.arrow_udf(DoubleType())
+def _agreement(a: pa.Array, b: pa.Array) -> pa.Array:
+    """The share of coordinates on which two signatures agree."""
+    one, other = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), -1) for x in (a, b))
+    return pa.array((one == other).mean(axis=1) if len(a) else np.zeros(0))
+
+
+def links_within(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> np.ndarray:
+    """For each of the sets, the first one that links connect it with. If the sets
+    come from two sides, only links across them count."""
+    sizes = np.array([len(x) for x in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # A shingle that only one set has is in no intersection.
+    row, column = np.repeat(np.arange(len(sets)), sizes)[times[column] > 1], (np.cumsum(times > 1) - 1)[column[times[column] > 1]]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + _COLUMNS]))
+        has = np.zeros((len(sets), _COLUMNS), np.float32)
+        has[row[part], column[part] - start] = 1
+        shared += has @ has.T
+    linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+    if sides.any():
+        linked &= sides[:, None] != sides
+    np.fill_diagonal(linked, True)
+    first = np.arange(len(sets))
+    while True:
+        least = np.where(linked, first, len(sets)).min(axis=1)
+        least = least[least]
+        if (least == first).all():
+            return first
+        first = least
+
+
+def _compared(percent: int):
+    """Links (``a``, ``b``) from rows of sets sorted by group."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, nodes, sides, sets = None, [], [], []
+
+        def links() -> pa.RecordBatch:
+            first = links_within(sets, np.array(sides), percent)
+            own = np.flatnonzero(first != np.arange(len(first)))
+            of = np.array(nodes)
+            return pa.RecordBatch.from_arrays([pa.array(of[first[own]]), pa.array(of[own])], ["a", "b"])
+
+        for batch in batches:
+            shingles = batch.column("shingles")
+            ends, values = shingles.offsets.to_numpy(), shingles.values.to_numpy()
+            for k, (of, node, side) in enumerate(zip(*(batch.column(name).to_pylist() for name in ("group", "node", "side")))):
+                if of != group and nodes:
+                    yield links()
+                    nodes, sides, sets = [], [], []
+                group = of
+                nodes.append(node)
+                sides.append(side)
+                sets.append(values[ends[k] : ends[k + 1]].copy())
+        if nodes:
+            yield links()
+
+    return compare
+
+
+def _links(clusters: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Enough links (``a``, ``b``) to connect what is linked within each cluster."""
+    placed = clusters.join(nodes.select("node", "n_shingles"), "node").checkpoint()
+    blocks_of = placed.groupBy("component").agg(F.ceil(F.sum(8 * F.col("n_shingles") + NODE_BYTES) / BLOCK_BYTES).cast("int").alias("of")).checkpoint()
     own = F.pmod(F.xxhash64("node"), F.col("of")).cast("int")
     # Each block meets itself and every other block once.
-    meets = F.transform(F.sequence(F.lit(0), F.col("of") - 1), lambda k: F.struct(F.least(own, k).alias("i"), F.greatest(own, k).alias("j"), F.when(k < own, 1).otherwise(0).alias("side")))
-    placed = (
-        labelled.join(open_buckets, "bucket")
-        .select("node", "component", "bucket", F.explode(meets).alias("_m"))
-        .select("node", "component", F.xxhash64("bucket", "_m.i", "_m.j").alias("group"), "_m.side")
+    meets = F.transform(
+        F.sequence(F.lit(0), F.col("of") - 1),
+        lambda k: F.struct(F.xxhash64("component", F.least(own, k), F.greatest(own, k)).alias("group"), (k < own).cast("int").alias("side")),
     )
+    sets = _sets(docs.join(placed.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), words)
     return (
-        placed.join(nodes.select("node", "signature"), "node")
-        .repartition(shuffle_partitions(spark), "group")
+        placed.join(blocks_of, "component")
+        .select("node", F.inline(meets))
+        .join(sets, "node")
+        .repartition(shuffle_partitions(docs.sparkSession), "group")
         .sortWithinPartitions("group")
-        .mapInArrow(_agreeing, "a long, b long")
-        .distinct()
-        .checkpoint()
+        .mapInArrow(_compared(percent), "a long, b long")
     )
 
 
@@ -185,7 +200,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     nodes = (
         found.where("n_shingles > 0 and doc_id is not null")
         .groupBy("same")
-        .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature"), F.first("bands").alias("bands"))
+        .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"), F.first("bands").alias("bands"))
         .checkpoint()
     )
     # Only buckets of several nodes matter from here on.
@@ -197,19 +212,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .select("bucket", "_first", F.col("_second.node").alias("_second"))
         .checkpoint()
     )
-    members = banded.join(centres, "bucket").checkpoint()
-    pairs = (
-        members.select("node", F.explode(F.array("_first", "_second")).alias("_centre"))
+    met = (
+        banded.join(centres, "bucket")
+        .select("node", F.explode(F.array("_first", "_second")).alias("_centre"))
         .where("node != _centre")
         .select(F.least("node", "_centre").alias("a"), F.greatest("node", "_centre").alias("b"))
         .distinct()
         .checkpoint()
     )
-    links = _confirm(pairs, docs, words, percent)
-    components = connected_components(links)
-    more = _unconnected(members.select("bucket", "node"), nodes, components)
-    if not more.isEmpty():
-        components = connected_components(links.union(_confirm(more, docs, words, percent)))
+    similar = (
+        met.join(nodes.select(F.col("node").alias("a"), F.col("signature").alias("_of_a")), "a")
+        .join(nodes.select(F.col("node").alias("b"), F.col("signature").alias("_of_b")), "b")
+        .where(_agreement("_of_a", "_of_b") >= LEAST_AGREEMENT)
+    )
+    clusters = connected_components(similar)
+    components = connected_components(_links(clusters, nodes, docs, words, percent))
     classes = nodes.join(components, "node", "left").select("same", F.coalesce("component", "node").alias("component_id")).checkpoint()
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return (
