@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -30,6 +31,14 @@ RANK_GROUPS = 1024
 _ID = np.dtype("<u4")
 
 
+@lru_cache(maxsize=2)
+def _loaded(path: str):
+    """One tokenizer for each worker process and file."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
 class WordTokenizer(dict):
     """Token ids of whole texts, for a tokenizer that ignores case and never joins
     text across a space, or a letter and a mark after it. Holds the ids of words
@@ -38,9 +47,7 @@ class WordTokenizer(dict):
     KEPT = 400_000
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer = _loaded(path)
         self._model = self._tokenizer.model
         self._earlier: dict[str, bytes] = {}
 
@@ -70,21 +77,14 @@ class WordTokenizer(dict):
         return found
 
 
-@lru_cache(maxsize=2)
-def tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for each worker process and file."""
-    return WordTokenizer(path)
-
-
 def pieces(docs: DataFrame, tokenizer_path: str, text: str = "text", length: int = SEQUENCE) -> DataFrame:
     """One row per piece of each document, with the other columns of ``docs``:
     ``piece`` from 0, ``start`` (ids before it), ``length`` and ``ids_crc32``.
     A document is its text's ids and a final id 0; a null text counts as empty.
     Only documents longer than ``length`` are cut."""
 
-    @F.arrow_udf("array<struct<piece: int, start: long, length: long, ids_crc32: long>>")
-    def cut(column: pa.Array) -> pa.Array:
-        words, per_row, found = tokenizer(tokenizer_path), [0], []
+    def cut(column: pa.Array, words: WordTokenizer) -> pa.Array:
+        per_row, found = [0], []
         end, step = np.array([END_OF_TEXT], _ID).tobytes(), length * _ID.itemsize
         for block in blocks(column):
             for value in block.to_pylist():
@@ -98,8 +98,14 @@ def pieces(docs: DataFrame, tokenizer_path: str, text: str = "text", length: int
         values = pa.StructArray.from_arrays([pa.array(columns[0].astype(np.int32)), *map(pa.array, columns[1:])], names)
         return pa.ListArray.from_arrays(pa.array(per_row, pa.int32()), values)
 
+    @F.arrow_udf("array<struct<piece: int, start: long, length: long, ids_crc32: long>>")
+    def cut_all(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words = WordTokenizer(tokenizer_path)  # its memory is free again after the task
+        for column in columns:
+            yield cut(column, words)
+
     others = [c for c in docs.columns if c not in (text, "piece", "start", "length", "ids_crc32")]
-    return docs.select(*others, F.inline(cut(F.col(text))))
+    return docs.select(*others, F.inline(cut_all(F.col(text))))
 
 
 def plan(counts: np.ndarray) -> list[tuple[int, tuple[int, ...]]]:
