@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,8 +62,10 @@ def java_double_text(x: float) -> str | None:
 
 @pandas_udf(StringType())
 def java_double_string(values: pd.Series) -> pd.Series:
-    """Vectorised :func:`java_double_text` over an Arrow batch."""
-    return values.map(lambda v: None if pd.isna(v) else java_double_text(float(v)))
+    """:func:`java_double_text` of an Arrow batch, once for each distinct value."""
+    codes, distinct = pd.factorize(values)
+    texts = np.array([*map(java_double_text, map(float, distinct)), None], dtype=object)
+    return pd.Series(texts[codes])  # a null has the code -1
 
 
 def shape_label(surface_col: Column) -> Column:

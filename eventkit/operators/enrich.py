@@ -10,18 +10,14 @@ from pyspark.sql import functions as F
 
 from eventkit.functions import text, times
 from eventkit.operators import scan, topics
-from eventkit.session import shuffle_partitions
 
 # Records in a changelog or message log are ordered by this key.
 RECORD_ORDER = ["timestamp", "partition", "offset"]
 DEFAULT_UPSERT_SINCE = dt.datetime(2026, 2, 23, tzinfo=dt.timezone.utc)
-# A lookup table is broadcast only when it has at most this many rows ...
-BROADCAST_MAX_ROWS = 2_000_000
-# ... and at most this many bytes of keys and values.
-BROADCAST_MAX_BYTES = 256 * 1024 * 1024
-# The smallest share of messages that makes a key hot in the as-of merge; it
-# bounds the broadcast hot-key table to 10,000 rows.
-MIN_HOT_SHARE = 1e-4
+# Messages of one key in one time bucket that a task takes whole.
+BUCKET_ROWS = 1_000_000
+# Into so many slices of about equal size a fuller bucket is cut.
+BUCKET_SLICES = 256
 
 
 def _order_struct() -> F.Column:
@@ -85,45 +81,28 @@ def publishable(table: DataFrame) -> DataFrame:
     )
 
 
+def changelog_records(published: DataFrame, partition: int = 0) -> DataFrame:
+    """Payloads (:func:`publishable`) as records of the changelog, stamped with the
+    time of the query. Offsets follow the key's hash: unique, but with gaps."""
+    return published.select(
+        F.lit("updates").alias("topic"),
+        F.lit(partition).alias("partition"),
+        F.shiftrightunsigned(F.xxhash64("key"), 1).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.encode("payload", "UTF-8").alias("value"),
+    )
+
+
 def unpublishable(table: DataFrame) -> DataFrame:
     """Table rows whose payload would not read back unchanged."""
     return table.where(~text.round_trips("key", "value"))
 
 
-def _row_bytes(df: DataFrame) -> F.Column:
-    """Bytes of a row's values: text and binary by length, other values as 8."""
-    sizes = []
-    for field in df.schema.fields:
-        c = F.col(field.name)
-        if field.dataType.typeName() in ("string", "binary"):
-            sizes.append(F.coalesce(F.octet_length(c), F.lit(0)))
-        else:
-            sizes.append(F.lit(8))
-    return sum(sizes[1:], sizes[0]).cast("long") if sizes else F.lit(0).cast("long")
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows holding at most ``max_bytes``
-    bytes of values. Reads no more than ``max_rows + 1`` rows to find out."""
-    probe = df.limit(max_rows + 1)
-    n, size = probe.agg(F.count(F.lit(1)), F.sum(_row_bytes(probe))).first()
-    return n <= max_rows and (size or 0) <= max_bytes
-
-
-def lookup(
-    messages: DataFrame,
-    table: DataFrame,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-    max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
-) -> DataFrame:
+def lookup(messages: DataFrame, table: DataFrame) -> DataFrame:
     """Left equi-lookup of every message's key in the table (unique keys): one
-    row per message, null on a miss. The table is broadcast only when a check of
-    its rows and bytes proves it small; otherwise a shuffle join, whose hot keys
-    adaptive execution splits (a skewed left side of a left join is split)."""
-    right = table.select("key", "value")
-    if fits_broadcast(right, max_broadcast_rows, max_broadcast_bytes):
-        right = F.broadcast(right)
-    return messages.join(right, "key", "left")
+    row per message, null on a miss. Spark broadcasts the table if it is small, and
+    else splits the partitions of hot message keys."""
+    return messages.join(table.select("key", "value"), "key", "left")
 
 
 def lookup_misses(messages: DataFrame, table: DataFrame) -> DataFrame:
@@ -135,20 +114,31 @@ def lookup_misses(messages: DataFrame, table: DataFrame) -> DataFrame:
     return per_key.join(table.select("key"), "key", "left_anti")
 
 
-def hot_key_splits(bucket_counts: DataFrame, hot_share: float) -> DataFrame:
-    """For keys holding at least ``hot_share`` of all rows, into how many
-    sub-buckets each of their time buckets is cut: ``ceil(share / hot_share)``,
-    so a hot key's sub-buckets hold about as many rows as a bucket of a key with
-    share ``hot_share`` does. Columns ``_hkey`` and ``_f``.
+def with_time_slice(
+    rows: DataFrame, messages: DataFrame, bucket_micros: int, bucket_rows: int = BUCKET_ROWS
+) -> DataFrame:
+    """``rows`` with ``_b``, which numbers the slices of time in which each key's
+    rows are handled together. Later times never have smaller numbers.
 
-    ``bucket_counts`` holds rows per (key, bucket) in ``_n``. At most
-    ``1 / hot_share`` keys qualify, which bounds the table's rows, so it can be
-    broadcast. The total is a scalar subquery over the same counts.
+    A slice is a time bucket, unless ``messages`` has more than ``bucket_rows`` rows
+    of the key in it: then the bucket is cut where equal shares of them end. So a
+    burst is spread however short it is, down to a single microsecond.
     """
-    per_key = bucket_counts.groupBy("key").agg(F.sum("_n").alias("_n"))
-    floor_rows = per_key.select(F.sum("_n")).scalar() * F.lit(hot_share)
-    return per_key.where(F.col("_n") >= floor_rows).select(
-        F.col("key").alias("_hkey"), F.ceil(F.col("_n") / floor_rows).cast("long").alias("_f")
+    us = times.micros("timestamp")
+    keyed = messages.select("key", F.floor(us / F.lit(bucket_micros)).alias("_c"), us.alias("_us"))
+    full = keyed.groupBy("key", "_c").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > bucket_rows)
+    shares = [k / BUCKET_SLICES for k in range(1, BUCKET_SLICES)]
+    cuts = (
+        keyed.join(full, ["key", "_c"], "left_semi")
+        .groupBy("key", "_c")
+        .agg(F.percentile_approx("_us", shares, 10 * BUCKET_SLICES).alias("_cuts"))
+    )
+    passed = F.coalesce(F.size(F.filter("_cuts", lambda cut: cut < us)), F.lit(0))
+    return (
+        rows.withColumn("_c", F.floor(us / F.lit(bucket_micros)))
+        .join(cuts, ["key", "_c"], "left")
+        .withColumn("_b", F.col("_c") * BUCKET_SLICES + F.when(F.col("_cuts").isNull(), 0).otherwise(passed))
+        .drop("_c", "_cuts")
     )
 
 
@@ -156,8 +146,7 @@ def asof_enrich(
     messages: DataFrame,
     updates: DataFrame,
     bucket_micros: int = times.MICROS_PER_HOUR,
-    hot_share: float | None = None,
-    split_hot_keys: bool = True,
+    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """Each message with the value of the latest update of its key at or before
     the message's time (updates win ties; among updates the greatest in
@@ -167,57 +156,28 @@ def asof_enrich(
     ``messages`` may still hold exported copies of a record (rows equal in
     partition and offset); one row per record comes out.
 
-    Time is cut into buckets of ``bucket_micros``; the buckets of a hot key
-    (one with at least ``hot_share`` of the messages, by default a quarter of
-    one shuffle partition's share, and no less than ``MIN_HOT_SHARE``) are cut
-    further into sub-buckets, so every key is spread over tasks in proportion
-    to its rows:
-
-    1. Copies are dropped by a distinct combined map-side, and messages are
-       counted per (key, bucket) to find the hot keys. With ``split_hot_keys``
-       false this step is skipped and every key keeps whole buckets: right for
-       inputs so small that no bucket of one key can outgrow a task.
-    2. Messages and updates are merged per (key, sub-bucket) in time order.
-    3. Alongside, the value a sub-bucket starts with (the last update of the
-       key's latest earlier one) comes from small per-(key, sub-bucket) rows
-       carried forward over the key's sub-buckets, and is joined to the
-       messages that have no update before them in their own sub-bucket.
+    1. Copies are dropped by a distinct combined map-side. Messages without a key
+       pass by the rest.
+    2. Messages and updates are merged per key and slice of time
+       (:func:`with_time_slice`) in time order.
+    3. Alongside, the value a slice starts with (the last update of the key's
+       latest earlier one) comes from small per-slice rows carried forward over the
+       key's slices, and is joined to the messages that have no update before them
+       in their own slice.
     """
-    if hot_share is None:
-        hot_share = max(1.0 / (4 * shuffle_partitions(messages.sparkSession)), MIN_HOT_SHARE)
     no_value = F.lit(None).cast("string")
     record = ["partition", "offset", "timestamp", "key"]
-    us = times.micros("timestamp")
-    bucket = F.floor(us / F.lit(bucket_micros))
-
     distinct = messages.select(*record).distinct()
-    if split_hot_keys:
-        counts = distinct.groupBy("key", bucket.alias("_c")).agg(F.count(F.lit(1)).alias("_n"))
-        # At most 1 / hot_share rows: a proven bound.
-        splits = F.broadcast(hot_key_splits(counts, hot_share))
-    else:
-        splits = None
-
-    def sub_bucket(df: DataFrame) -> DataFrame:
-        if splits is None:
-            return df.withColumn("_b", bucket)
-        # Sub-bucket j of bucket c of a key split f ways has index c * f + j.
-        # The join is null-safe, so a heavy null key is split too.
-        joined = df.join(splits, F.col("key").eqNullSafe(F.col("_hkey")), "left")
-        f = F.coalesce(F.col("_f"), F.lit(1).cast("long"))
-        width = F.ceil(F.lit(bucket_micros) / f)
-        return joined.withColumn("_b", bucket * f + F.floor((us - bucket * F.lit(bucket_micros)) / width)).drop(
-            "_hkey", "_f"
-        )
-
-    m = sub_bucket(distinct).select(*record, "_b", F.lit(1).alias("_side"), no_value.alias("value"))
-    u = sub_bucket(updates.select(*record, "value")).select(*record, "_b", F.lit(0).alias("_side"), "value")
+    keyed = distinct.where(F.col("key").isNotNull())
+
+    m = with_time_slice(keyed, keyed, bucket_micros, bucket_rows).select(*record, "_b", F.lit(1).alias("_side"), no_value.alias("value"))
+    u = with_time_slice(updates.select(*record, "value"), keyed, bucket_micros, bucket_rows).select(*record, "_b", F.lit(0).alias("_side"), "value")
 
     # An update as (value, time); null on message rows and marks.
     update = F.struct(F.col("value").alias("v"), F.col("timestamp").alias("t"))
     no_update = F.lit(None).cast("struct<v:string,t:timestamp>")
 
-    # Within a sub-bucket: updates before messages at equal times, updates in record order.
+    # Within a slice: updates before messages at equal times, updates in record order.
     in_bucket = (
         Window.partitionBy("key", "_b")
         .orderBy("timestamp", "_side", "partition", "offset")
@@ -229,17 +189,16 @@ def asof_enrich(
         .where(F.col("_side") == 1)
     )
 
-    # Carried into a sub-bucket: last update of the key's latest earlier one.
+    # Carried into a slice: last update of the key's latest earlier one.
     last_per_bucket = u.groupBy("key", "_b").agg(
         F.max_by(update, F.struct("timestamp", "partition", "offset")).alias("_upd"), F.lit(0).alias("_side")
     )
     asked = (
-        m.where(F.col("key").isNotNull())
-        .select("key", "_b")
+        m.select("key", "_b")
         .distinct()
         .select("key", "_b", no_update.alias("_upd"), F.lit(1).alias("_side"))
     )
-    # A sub-bucket's own last update must not reach its messages: within one the
+    # A slice's own last update must not reach its messages: within one the
     # message mark (side 1) sorts before the update summary (side 0).
     over_buckets = (
         Window.partitionBy("key").orderBy("_b", F.col("_side").desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -251,9 +210,11 @@ def asof_enrich(
         .select("key", "_b", "_carry")
     )
     got = F.coalesce("_in", "_carry")
-    return merged.join(carried, ["key", "_b"], "left").select(
+    found = merged.join(carried, ["key", "_b"], "left").select(
         *record, got.getField("v").alias("value"), got.getField("t").alias("updated_at")
     )
+    keyless = distinct.where(F.col("key").isNull())
+    return found.unionByName(keyless.select(*record, no_value.alias("value"), F.lit(None).cast("timestamp").alias("updated_at")))
 
 
 def staleness(enriched: DataFrame) -> DataFrame:

@@ -201,3 +201,14 @@ def alerts_vs_timeouts(events: DataFrame, timeout_micros: int = TIMEOUT_MICROS)
         F.col("event_time").alias("start_time"),
         F.when(F.col("_alert"), "alert_only").otherwise("timeout_only").alias("side"),
     )
+
+
+def idle_gaps(events: DataFrame) -> DataFrame:
+    """Per taxi and UTC day, the gaps that begin there: from a drop-off to the taxi's
+    next event, if that is a pickup. Number, average and greatest length in seconds."""
+    by_taxi = typed_events(events.where(F.col("taxi_id").isNotNull()).withColumn("ride_id", F.col("taxi_id")))
+    gaps = with_next_event(by_taxi, 24 * times.MICROS_PER_HOUR).where(~F.col("is_start") & F.col("next_is_start"))
+    idle = (times.micros("next_time") - times.micros("event_time")) / F.lit(1e6)
+    return gaps.groupBy(F.col("ride_id").alias("taxi_id"), F.to_date("event_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_gaps"), F.avg(idle).alias("avg_idle_s"), F.max(idle).alias("max_idle_s")
+    )

@@ -8,22 +8,24 @@ from pyspark.sql import functions as F
 from eventkit.functions import geo, times
 from eventkit.operators import rides, scan
 
-WINDOW = "15 minutes"
-SLIDE = "5 minutes"
 THRESHOLD = 20
 WINDOW_MICROS = 15 * times.MICROS_PER_MINUTE
 SLIDE_MICROS = 5 * times.MICROS_PER_MINUTE
 DISORDER_MICROS = 60 * times.MICROS_PER_SECOND
 
 
-def sliding_counts(cells: DataFrame, window: str = WINDOW, slide: str = SLIDE) -> DataFrame:
-    """Count events per (cell, is_start) in every epoch-aligned, half-open window
-    of length ``window`` sliding by ``slide``. Counting is partial-aggregated
-    before the shuffle, so a busy cell costs one row per task."""
-    return (
-        cells.groupBy("cell_id", "is_start", F.window("event_time", window, slide).alias("window"))
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
+def sliding_counts(cells: DataFrame, window_micros: int = WINDOW_MICROS, slide_micros: int = SLIDE_MICROS) -> DataFrame:
+    """Count events per (cell, is_start) in every epoch-aligned, half-open window of
+    ``window_micros`` sliding by ``slide_micros``, which divides it.
+
+    Events are counted per slide first, combined map-side; only these counts are
+    added to the windows that hold them."""
+    slot = F.floor(times.micros("event_time") / F.lit(slide_micros))
+    slots = cells.groupBy("cell_id", "is_start", slot.alias("_slot")).agg(F.count(F.lit(1)).alias("_n")).where("_slot is not null")
+    first = F.explode(F.sequence(F.col("_slot") - (window_micros // slide_micros - 1), F.col("_slot"))).alias("_first")
+    start = F.col("_first") * slide_micros
+    window = F.struct(F.timestamp_micros(start).alias("start"), F.timestamp_micros(start + window_micros).alias("end"))
+    return slots.select("cell_id", "is_start", first, "_n").groupBy("cell_id", "is_start", "_first").agg(F.sum("_n").alias("cnt")).select("cell_id", "is_start", window.alias("window"), "cnt")
 
 
 def flatten_windows(counts: DataFrame) -> DataFrame:
@@ -51,13 +53,13 @@ def locate_cells(counts: DataFrame, grid: geo.Grid = geo.NYC) -> DataFrame:
 def popular_places(
     events: DataFrame,
     threshold: int = THRESHOLD,
-    window: str = WINDOW,
-    slide: str = SLIDE,
+    window_micros: int = WINDOW_MICROS,
+    slide_micros: int = SLIDE_MICROS,
     grid: geo.Grid = geo.NYC,
 ) -> DataFrame:
     """Cells with more than ``threshold`` pickups, or drop-offs, in a window."""
     cells = rides.with_cell(rides.usable_events(events, grid), grid)
-    return locate_cells(above_threshold(sliding_counts(cells, window, slide), threshold), grid)
+    return locate_cells(above_threshold(sliding_counts(cells, window_micros, slide_micros), threshold), grid)
 
 
 def with_watermark_before(events: DataFrame, disorder_micros: int = DISORDER_MICROS) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventkit.operators import enrich, topics
-from eventkit.sources.tables import read_table, table_bytes, write_table
+from eventkit.sources.tables import read_table, write_table
 
 
 def _read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -95,13 +95,14 @@ def publish_updates(
     spark: SparkSession, base_dir: str, changelog_output: str | None = None, quarantine_output: str | None = None
 ) -> DataFrame:
     """Table rows as changelog payloads; rows that would not read back are set
-    aside (to ``quarantine_output`` when given)."""
+    aside (to ``quarantine_output`` when given). ``changelog_output`` is a folder of
+    this publication's own in the changelog; publishing again replaces it."""
     table = _read(spark, base_dir, "kv_snapshot")
     if quarantine_output is not None:
         write_table(enrich.unpublishable(table), quarantine_output)
     published = enrich.publishable(table)
     if changelog_output is not None:
-        write_table(published.select("payload"), changelog_output, mode="append")
+        write_table(enrich.changelog_records(published), changelog_output)
     return published
 
 
@@ -138,18 +139,10 @@ def lookup_misses(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.lookup_misses(messages(spark, base_dir), _read(spark, base_dir, "kv_snapshot"))
 
 
-# Hot message keys are split into finer time buckets only when the message log
-# is larger than this: below it, even a key holding every message keeps a
-# bucket within what one task handles comfortably, and finding the hot keys
-# would cost more than it saves.
-SPLIT_HOT_KEYS_ABOVE_BYTES = 1024**3
-
-
 def asof_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
     # The as-of merge removes exported copies itself.
     records = topics.decode_records(_read(spark, base_dir, "message_records"))
-    split = table_bytes(spark, base_dir, "message_records") > SPLIT_HOT_KEYS_ABOVE_BYTES
-    return enrich.asof_enrich(records, updates(spark, base_dir), split_hot_keys=split)
+    return enrich.asof_enrich(records, updates(spark, base_dir))
 
 
 def changelog_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:

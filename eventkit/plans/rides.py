@@ -145,3 +145,9 @@ def driver_shift_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def cell_dwell_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per pickup cell and hour: completed rides and their average duration."""
     return rides.cell_dwell_times(_events(spark, base_dir))
+
+
+def taxi_idle_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per taxi and UTC day: how long it stood idle between a drop-off and the next
+    pickup, to spot under-used cabs."""
+    return patterns.idle_gaps(_events(spark, base_dir))

@@ -61,12 +61,11 @@ def scale_settings(input_bytes: int, cores: int, partition_bytes: int = 256 * 10
 
     Scan splits and the initial shuffle partitions are sized so that one task
     handles about ``partition_bytes``; adaptive execution then coalesces small
-    shuffle partitions and splits skewed join partitions at run time. The
-    partition count is at least two waves of tasks and at most 50,000, to keep
-    shuffle bookkeeping bounded.
+    shuffle partitions and splits skewed join partitions at run time. There are at
+    least two waves of tasks.
     """
     by_size = -(-input_bytes // partition_bytes)
-    partitions = min(max(by_size, 2 * cores), 50_000)
+    partitions = max(by_size, 2 * cores)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -1,9 +1,5 @@
-"""Printing results: every row as one line of text.
-
-A batch result is written as text files by the executors, so the whole result
-never passes through the driver. A stream goes to Spark's console sink, which
-prints each micro-batch (for watching a job, not for large outputs).
-"""
+"""Printing results: every row as one line of text, written as text files by the
+executors, so that no result passes through the driver."""
 
 from __future__ import annotations
 
@@ -28,18 +24,9 @@ def write_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     to_lines(df).write.mode(mode).text(path)
 
 
-def print_stream(
-    df: DataFrame, checkpoint: str, num_rows: int = 20, truncate: bool = False, available_now: bool = False
-) -> StreamingQuery:
-    """Print each micro-batch of a stream on the console (up to ``num_rows``
-    lines per batch), checkpointing the position so a restart resumes."""
-    writer = (
-        to_lines(df)
-        .writeStream.format("console")
-        .option("numRows", num_rows)
-        .option("truncate", str(truncate).lower())
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+def stream_lines(df: DataFrame, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Write every row of a stream as a line of text under ``path``, checkpointing
+    the position so a restart resumes."""
+    writer = to_lines(df).writeStream.format("text").option("path", path).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()

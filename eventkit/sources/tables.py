@@ -32,12 +32,3 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def table_bytes(spark: SparkSession, base_dir: str, name: str) -> int:
-    """Bytes that table ``name`` takes on storage: file-system metadata only,
-    no Spark job."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(base_dir, name))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(path).getLength())

@@ -29,9 +29,12 @@ def stream_topic_log(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def kafka_starting_offsets(topic: str, offsets: Mapping[int, int]) -> str:
-    """The ``startingOffsets`` option for reading ``topic`` from given offsets."""
-    return json.dumps({topic: {str(p): int(o) for p, o in offsets.items()}})
+def kafka_starting_offsets(topic: str, offsets: Mapping[int, int], partitions: int) -> str:
+    """The ``startingOffsets`` option for reading ``topic`` from given offsets. All of
+    its partitions must be named there: those not in ``offsets`` start at their
+    earliest record."""
+    earliest = -2
+    return json.dumps({topic: {str(p): int(offsets.get(p, earliest)) for p in range(partitions)}})
 
 
 def read_kafka(
@@ -39,12 +42,17 @@ def read_kafka(
     bootstrap_servers: str,
     topic: str,
     starting_offsets: Mapping[int, int] | None = None,
+    partitions: int | None = None,
     streaming: bool = True,
 ) -> DataFrame:
     """A Kafka topic through Spark's Kafka source (the connector must be on the
-    classpath), projected to the record columns."""
+    classpath), projected to the record columns. It is read from the earliest record
+    unless ``starting_offsets`` are given, which need the topic's number of
+    ``partitions``."""
     reader = (spark.readStream if streaming else spark.read).format("kafka")
     reader = reader.option("kafka.bootstrap.servers", bootstrap_servers).option("subscribe", topic)
-    if starting_offsets:
-        reader = reader.option("startingOffsets", kafka_starting_offsets(topic, starting_offsets))
+    if starting_offsets and partitions is None:
+        raise ValueError("starting offsets need the topic's number of partitions")
+    start = kafka_starting_offsets(topic, starting_offsets, partitions) if starting_offsets else "earliest"
+    reader = reader.option("startingOffsets", start)
     return reader.load().select(*_COLUMNS)

@@ -125,7 +125,9 @@ def start_latest_values(
     """Maintain the last-write-wins table from the changelog stream. The latest
     update per key is a streaming aggregation, so an older update never replaces
     a newer one, whatever the batch boundaries."""
-    parsed = topics.parse_changelog(topics.replay_from(records.dropDuplicates(["partition", "offset"]), starting_offsets))
+    # Exported copies can't change a maximum, so they needn't be remembered.
+    replayed = topics.from_offsets(records, starting_offsets).withColumn("payload", text.decode_utf8("value"))
+    parsed = topics.parse_changelog(replayed)
     updates = enrich.valid_updates(parsed)
     latest = updates.groupBy("key").agg(
         F.max_by(F.struct("value", "timestamp"), F.struct(*enrich.RECORD_ORDER)).alias("_l")

@@ -1,6 +1,6 @@
 """As-of enrichment over per-key time buckets equals its definition.
 
-One key holds most messages, so it is split into narrower buckets; times are
+One key holds most messages, so its buckets are cut by rows; times are
 drawn from a small range so ties between updates and messages are common.
 """
 
@@ -37,16 +37,19 @@ def test_asof_matches_definition(spark, msgs, upds, copies):
         [(k, v, T0 + dt.timedelta(minutes=t), 1, i) for i, (k, t, v) in enumerate(upds)],
         "key string, value string, timestamp timestamp, partition int, offset long",
     )
-    got = enrich.asof_enrich(m_df, u_df, bucket_micros=30 * 60_000_000, hot_share=0.2).collect()
+    got = enrich.asof_enrich(m_df, u_df, bucket_micros=30 * 60_000_000, bucket_rows=4).collect()
     assert len(got) == len(msgs)
     assert {r.offset: (r.value, r.updated_at) for r in got} == expected(msgs, upds)
 
 
-def test_hot_keys_are_split_in_proportion_to_their_share(spark):
-    counts = spark.createDataFrame([("hot", 0, 90), ("cold", 0, 10), (None, 1, 25)], "key string, _c long, _n long")
-    splits = {r._hkey: r._f for r in enrich.hot_key_splits(counts, hot_share=0.2).collect()}
-    # 125 rows: 25 or more make a key hot; 90 rows make 4 sub-buckets, the null key 1.
-    assert splits == {"hot": 4, None: 1}
+def test_a_burst_of_one_key_is_cut_by_rows(spark):
+    # 5,000 messages within five seconds, and a few spread over the hour.
+    rows = [("hot", T0 + dt.timedelta(milliseconds=k)) for k in range(5000)] + [("cold", T0 + dt.timedelta(minutes=k)) for k in range(50)]
+    messages = spark.createDataFrame(rows, "key string, timestamp timestamp")
+    sliced = enrich.with_time_slice(messages, messages, 3_600_000_000, bucket_rows=100)
+    sizes = {(r.key, r._b): r["count"] for r in sliced.groupBy("key", "_b").count().collect()}
+    assert sum(sizes.values()) == 5050 and max(sizes.values()) <= 100
+    assert sum(key == "cold" for key, _ in sizes) == 1
 
 
 def test_splitting_hot_keys_does_not_change_the_result(spark):
@@ -56,6 +59,6 @@ def test_splitting_hot_keys_does_not_change_the_result(spark):
         [("hot", f"v{i}", T0 + dt.timedelta(minutes=7 * i), 1, i) for i in range(12)] + [("cold", "c", T0, 1, 99)],
         "key string, value string, timestamp timestamp, partition int, offset long",
     )
-    split = enrich.asof_enrich(m_df, u_df, bucket_micros=30 * 60_000_000, hot_share=0.1)
-    whole = enrich.asof_enrich(m_df, u_df, bucket_micros=30 * 60_000_000, split_hot_keys=False)
+    split = enrich.asof_enrich(m_df, u_df, bucket_micros=30 * 60_000_000, bucket_rows=5)
+    whole = enrich.asof_enrich(m_df, u_df, bucket_micros=30 * 60_000_000)
     assert sorted(split.collect()) == sorted(whole.collect())

@@ -239,15 +239,30 @@ def test_asof_keeps_later_updates_of_the_same_bucket_out_and_drops_copies(spark)
     assert got == [(20, "v1"), (21, "v2"), (22, "v2"), (23, None)]
 
 
-def test_broadcast_check_bounds_rows_and_bytes(spark):
-    table = spark.createDataFrame([(f"k{i}", "x" * 100) for i in range(3)], "key string, value string")
-    assert enrich.fits_broadcast(table, max_rows=3, max_bytes=10_000)
-    assert not enrich.fits_broadcast(table, max_rows=2, max_bytes=10_000)
-    assert not enrich.fits_broadcast(table, max_rows=10, max_bytes=300)
+def test_lookup_keeps_every_message(spark):
+    table = spark.createDataFrame([(f"k{i}", "x") for i in range(3)], "key string, value string")
     msgs = spark.createDataFrame([(0, i, f"k{i % 5}") for i in range(20)], "partition int, offset long, key string")
-    broadcast = sorted(enrich.lookup(msgs, table).collect())
-    shuffled = sorted(enrich.lookup(msgs, table, max_broadcast_rows=0).collect())
-    assert broadcast == shuffled and sum(r.value is None for r in shuffled) == 8
+    found = enrich.lookup(msgs, table).collect()
+    assert len(found) == 20 and sum(r.value is None for r in found) == 8
+
+
+def test_published_rows_read_back_and_replace_themselves(spark, tmp_path):
+    from eventkit.plans import enrichment
+
+    table = spark.createDataFrame([("a", "b"), ("é", "ü"), ("c", "d:e")], "key string, value string")
+    table.write.parquet(str(tmp_path / "kv_snapshot.parquet"))
+    log, aside = str(tmp_path / "changelog"), str(tmp_path / "aside")
+    for _ in range(2):
+        enrichment.publish_updates(spark, str(tmp_path), log, aside)
+    parsed = topics.parse_changelog(topics.replay_from(spark.read.parquet(log))).collect()
+    assert sorted((r.key, r.value, r.is_valid) for r in parsed) == [("a", "b", True), ("é", "ü", True)]
+    assert [r.key for r in spark.read.parquet(aside).collect()] == ["c"]
+
+
+def test_kafka_offsets_name_every_partition():
+    from eventkit.sources.topics import kafka_starting_offsets
+
+    assert kafka_starting_offsets("updates", {1: 7}, 3) == '{"updates": {"0": -2, "1": 7, "2": -2}}'
 
 
 def test_publish_round_trip_rule(spark):

@@ -72,6 +72,6 @@ def test_scale_settings_size_partitions_to_the_input():
     small = scale_settings(10 * 1024**3, cores=64)
     assert small["spark.sql.shuffle.partitions"] == "128"
     big = scale_settings(100 * 1024**4, cores=8000)
-    assert big["spark.sql.shuffle.partitions"] == "50000"
+    assert big["spark.sql.shuffle.partitions"] == "409600"
     mid = scale_settings(1024**4, cores=800)
     assert mid["spark.sql.shuffle.partitions"] == "4096"

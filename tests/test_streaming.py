@@ -145,9 +145,8 @@ def test_lines_keep_every_row_and_print_a_stream(spark, tmp_path):
     assert sorted(r.value for r in spark.read.text(out).collect()) == ["(1,a,null)", "(2,null,2.5)"]
 
     src = str(tmp_path / "src")
-    write_batches(spark, src, [[ride(1, True, at(), at())]], RIDE_EVENTS)
-    q = sinks.print_stream(files.stream_rides(spark, f"{src}/*").select("ride_id", "is_start"), str(tmp_path / "ck"),
-                           available_now=True)
+    write_batches(spark, src, [[ride(1, True, at(), at())] * 30], RIDE_EVENTS)
+    lines = str(tmp_path / "stream")
+    q = sinks.stream_lines(files.stream_rides(spark, f"{src}/*").select("ride_id", "is_start"), lines, str(tmp_path / "ck"), available_now=True)
     q.awaitTermination()
-    # The console sink prints from the JVM; its progress shows the row went through.
-    assert sum(p["numInputRows"] for p in q.recentProgress) == 1
+    assert [r.value for r in spark.read.text(lines).collect()] == ["(1,true)"] * 30
