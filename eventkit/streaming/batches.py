@@ -50,9 +50,10 @@ class BatchTables:
     def read_batch(self, name: str, batch_id: int, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name, batch_id))
 
-    def read_all(self, name: str, schema: StructType) -> DataFrame:
-        """Rows of every committed batch of table ``name``."""
-        done = [b for b in self.committed() if b in set(completed_batches(self.spark, self.path(name)))]
+    def read_all(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
+        """Rows of every committed batch of table ``name``, or of those ``before`` one."""
+        written = set(completed_batches(self.spark, self.path(name)))
+        done = [b for b in self.committed() if b in written and (before is None or b < before)]
         if not done:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[self.path(name, b) for b in done])

@@ -4,26 +4,22 @@
 * The last-write-wins table is a streaming aggregation (its state lives in the
   checkpoint); each batch writes only the keys it changed.
 * Changelog enrichment reads both topics from one stream (as a subscription to
-  both would deliver them), keeps the latest update per key in the state store
-  (a stateful processor keyed by message key, so a batch touches only its own
-  keys), and writes the enriched messages and the numbered points with a count
-  that continues across batches and restarts.
+  both would deliver them) and corrects earlier messages when an update that
+  concerns them arrives late.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from eventkit.functions import text
 from eventkit.operators import enrich, topics
-from eventkit.schemas import KV_TABLE, POINTS
+from eventkit.schemas import KV_TABLE, TOPIC_RECORDS
 from eventkit.streaming.batches import BatchTables
 from eventkit.streaming.files import distinct_records
 
@@ -40,26 +36,6 @@ ENRICHED_AT = StructType(ENRICHED.fields[:2] + [StructField("timestamp", Timesta
 LATEST = StructType(
     [StructField("key", StringType()), StructField("value", StringType()), StructField("updated_at", TimestampType())]
 )
-# The latest update of a key, as the changelog stream keeps it in state.
-LATEST_UPDATE = StructType(
-    [
-        StructField("value", StringType()),
-        StructField("ts_us", LongType()),
-        StructField("partition", IntegerType()),
-        StructField("offset", LongType()),
-    ]
-)
-JOINED = StructType(
-    [
-        StructField("partition", LongType()),
-        StructField("offset", LongType()),
-        StructField("ts_us", LongType()),
-        StructField("key", StringType()),
-        StructField("value", StringType()),
-    ]
-)
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, mode: str = "append") -> StreamingQuery:
@@ -136,120 +112,59 @@ def start_latest_values(
     return _start(latest, writer, checkpoint, available_now, mode="update"), writer
 
 
-class LatestUpdateJoin(StatefulProcessor):
-    """The as-of join on a stream, per key. State: the key's latest update so far
-    (greatest in time, partition, offset). In each micro-batch the key's rows,
-    with the stored update placed at its own time, are taken in time order
-    (updates before messages at equal times, updates in record order); every
-    message gets the value of the last update before it, and the state becomes
-    the latest update. Vectorised over the key's rows with pandas."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.latest = handle.getValueState("latest", LATEST_UPDATE)
-
-    def handleInputRows(self, key, rows, timerValues):
-        batch = pd.concat(list(rows), ignore_index=True)
-        if self.latest.exists():
-            value, ts, partition, offset = self.latest.get()
-            stored = pd.DataFrame(
-                {"key": [key[0]], "side": [1], "ts_us": [ts], "partition": [partition], "offset": [offset], "value": [value]}
-            )
-            batch = pd.concat([stored, batch.astype(stored.dtypes.to_dict())], ignore_index=True)
-        batch = batch.sort_values(["ts_us", "side", "partition", "offset"], kind="mergesort")
-        is_update = batch["side"] == 1
-        if is_update.any():
-            last = batch[is_update].iloc[-1]
-            self.latest.update((last["value"], int(last["ts_us"]), int(last["partition"]), int(last["offset"])))
-        # Each row's latest update so far: the running maximum of update positions.
-        flags = is_update.to_numpy()
-        last_update = np.maximum.accumulate(np.where(flags, np.arange(len(batch)), -1))
-        values = batch["value"].to_numpy(dtype=object)
-        carried = np.where(last_update >= 0, values[np.maximum(last_update, 0)], None)
-        messages = batch[~flags]
-        if len(messages):
-            yield pd.DataFrame(
-                {
-                    "partition": messages["partition"].astype("int64"),
-                    "offset": messages["offset"].astype("int64"),
-                    "ts_us": messages["ts_us"].astype("int64"),
-                    "key": messages["key"],
-                    "value": carried[~flags],
-                }
-            )
-
-    def close(self) -> None:
-        pass
-
-
-def enrich_changelog_stream(
-    records: DataFrame,
-    messages_topic: str = "test",
-    updates_topic: str = "updates",
-    starting_offsets: Mapping[int, int] | None = None,
-) -> DataFrame:
-    """Messages of a two-topic record stream (copies already removed) enriched as
-    of their time with the changelog, through :class:`LatestUpdateJoin` keyed by
-    message key. Messages without a key pass around it with a null value."""
-    us = F.unix_micros("timestamp").alias("ts_us")
-    msgs = records.where(F.col("topic") == messages_topic).select(
-        text.decode_utf8("value").alias("key"), F.lit(2).alias("side"), us, "partition", "offset",
-        F.lit(None).cast("string").alias("value"),
-    )
-    payload = text.decode_utf8("value")
-    upd = (
-        topics.from_offsets(records.where(F.col("topic") == updates_topic), starting_offsets)
-        .where(text.changelog_is_valid(payload))
-        .select(text.changelog_key(payload).alias("key"), F.lit(1).alias("side"), us, "partition", "offset",
-                text.changelog_value(payload).alias("value"))
-    )
-    joined = (
-        msgs.where(F.col("key").isNotNull())
-        .unionByName(upd)
-        .groupBy("key")
-        .transformWithStateInPandas(LatestUpdateJoin(), outputStructType=JOINED, outputMode="Append", timeMode="None")
-    )
-    keyless = msgs.where(F.col("key").isNull()).select(
-        F.col("partition").cast("long"), "offset", "ts_us", "key", "value"
-    )
-    return joined.unionByName(keyless).select(
-        F.col("partition").cast("int").alias("partition"), "offset", F.timestamp_micros("ts_us").alias("timestamp"),
-        "key", "value",
-    )
-
-
 class ChangelogEnricher:
-    """Writes each micro-batch of enriched messages: the enriched rows and the
-    numbered points. Every output is keyed by ``batch_id``, so a retried batch
-    replaces its rows, and the count carries on from the last committed batch.
+    """Messages of a two-topic record stream, enriched with the changelog as of
+    their time, whatever the order and the batches that records arrive in.
 
-    Batches must arrive in record-time order (each batch's records no earlier
-    than the previous batch's), as a time-ordered replay or a single-partition
-    log delivers them; within a batch any order is fine.
+    Every micro-batch keeps its records. It enriches its own messages from all
+    updates so far, and once more those earlier messages that one of its updates
+    reaches: they have its key and are not older. Of a message's rows, that of the
+    latest batch counts, so exported copies and retried batches change nothing.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        messages_topic: str = "test",
+        updates_topic: str = "updates",
+        starting_offsets: Mapping[int, int] | None = None,
+    ):
         self.tables = BatchTables(spark, root)
+        self.messages_topic, self.updates_topic = messages_topic, updates_topic
+        self.starting_offsets = starting_offsets
+
+    def _messages(self, records: DataFrame) -> DataFrame:
+        return topics.decode_records(records.where(F.col("topic") == self.messages_topic))
+
+    def _updates(self, records: DataFrame) -> DataFrame:
+        log = records.where(F.col("topic") == self.updates_topic)
+        return enrich.valid_updates(topics.parse_changelog(topics.replay_from(log, self.starting_offsets)))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        enriched = batch.select(*ENRICHED_AT.fieldNames()).persist()
-        prev = self.tables.last_committed_before(batch_id)
-        counted = int(self.tables.progress(prev).get("messages", 0))
-        numbered = enrich.running_count(enriched).withColumn("count", F.col("count") + F.lit(counted))
-        self.tables.write("enriched", batch_id, enriched)
-        self.tables.write("points", batch_id, enrich.to_points(numbered))
-        n = enriched.count()
-        self.tables.commit(batch_id, messages=counted + n)
-        enriched.unpersist()
+        self.tables.write("records", batch_id, batch.select(*TOPIC_RECORDS.fieldNames()))
+        new, old = self.batch_rows(batch_id), self.tables.read_all("records", TOPIC_RECORDS, before=batch_id)
+        since = self._updates(new).groupBy("key").agg(F.min("timestamp").alias("_since"))
+        reached = self._messages(old).join(since, "key").where(F.col("timestamp") >= F.col("_since")).drop("_since")
+        found = enrich.asof_enrich(self._messages(new).unionByName(reached), self._updates(old.unionByName(new)))
+        self.tables.write("enriched", batch_id, found.select(*ENRICHED_AT.fieldNames(), F.lit(batch_id).cast("long").alias("batch")))
+        self.tables.commit(batch_id)
 
     def batch_rows(self, batch_id: int) -> DataFrame:
-        """The enriched rows a committed batch wrote (what a retry receives again)."""
-        return self.tables.read_batch("enriched", batch_id, ENRICHED_AT)
+        """The records of a batch (what a retry receives again)."""
+        return self.tables.read_batch("records", batch_id, TOPIC_RECORDS)
+
+    def _latest(self) -> DataFrame:
+        rows = self.tables.read_all("enriched", StructType([*ENRICHED_AT.fields, StructField("batch", LongType())]))
+        latest = F.max_by(F.struct("timestamp", "key", "value"), "batch").alias("_m")
+        return rows.groupBy("partition", "offset").agg(latest).select("partition", "offset", "_m.*")
 
     def enriched(self) -> DataFrame:
-        return self.tables.read_all("enriched", ENRICHED_AT).select(*ENRICHED.fieldNames())
+        return self._latest().select(*ENRICHED.fieldNames())
 
     def points(self) -> DataFrame:
-        return self.tables.read_all("points", POINTS)
+        """The enriched messages as points, numbered in record order."""
+        return enrich.to_points(enrich.running_count(self._latest()))
 
 
 def start_changelog_enrichment(
@@ -259,12 +174,6 @@ def start_changelog_enrichment(
     starting_offsets: Mapping[int, int] | None = None,
     available_now: bool = True,
 ) -> tuple[StreamingQuery, ChangelogEnricher]:
-    """Run the changelog enrichment over a two-topic record stream. The per-key
-    state lives in the RocksDB state store, which the stateful processor needs;
-    the session is switched to it when another store is set."""
-    spark = records.sparkSession
-    if spark.conf.get(STATE_STORE, None) != ROCKSDB:
-        spark.conf.set(STATE_STORE, ROCKSDB)
-    enriched = enrich_changelog_stream(distinct_records(records), starting_offsets=starting_offsets)
-    enricher = ChangelogEnricher(spark, root)
-    return _start(enriched, enricher, checkpoint, available_now), enricher
+    """Run the changelog enrichment over a two-topic record stream."""
+    enricher = ChangelogEnricher(records.sparkSession, root, starting_offsets=starting_offsets)
+    return _start(records, enricher, checkpoint, available_now), enricher

@@ -110,6 +110,23 @@ def test_changelog_stream_keeps_the_latest_update_per_key_across_batches(spark,
     assert sorted(r["count"] for r in enricher.points().collect()) == [1, 2, 3, 4]
 
 
+def test_a_message_gets_its_value_whatever_batch_the_update_comes_in(spark, tmp_path):
+    def rec(topic, offset, second, value):
+        return (topic, 0, offset, at(seconds=second), bytearray(value.encode()))
+
+    a, b = rec("updates", 0, 1, "k:a"), rec("updates", 1, 10, "k:b")
+    early, late = rec("test", 0, 5, "k"), rec("test", 1, 12, "k")
+    for n, batches in enumerate([[[a, b], [early, late]], [[late, early], [b], [a, early]], [[early, b], [late], [a, b]]]):
+        src = str(tmp_path / f"src{n}")
+        write_batches(spark, src, batches, TOPIC_RECORDS)
+        query, enricher = stream_enrich.start_changelog_enrichment(
+            files.stream_records(spark, f"{src}/*"), str(tmp_path / f"state{n}"), str(tmp_path / f"ck{n}")
+        )
+        query.awaitTermination()
+        assert sorted(r.value for r in enricher.points().collect()) == ["(k,a)", "(k,b)"]
+        assert sorted((r.offset, r.value) for r in enricher.enriched().collect()) == [(0, "a"), (1, "b")]
+
+
 def test_cleansing_stream_appends_each_row_once_across_a_restart(spark, tmp_path):
     src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
     rows = [ride(i, True, at(minutes=i), at(minutes=i)) for i in range(6)] + [
