@@ -241,7 +241,9 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80)
     each set of rows that repeat an id and its text. Other columns are left alone."""
     found = near_duplicates(docs, words, percent).where("doc_id is not null").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_of"), "kept").checkpoint()
     gone = found.where("not kept").select("_id", "_of")
-    repeated = found.where("kept").groupBy("_id", "_of").count().where("count > 1").select("_id", "_of")
+    repeated = found.where("kept").groupBy("_id", "_of").count().where("count > 1").select("_id", "_of").checkpoint()
     same_row = (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_of"))
-    once = docs.join(repeated, same_row, "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(gone.union(repeated), same_row, "left_anti").unionByName(once)
+    kept = docs.join(gone.union(repeated), same_row, "left_anti")
+    if repeated.isEmpty():
+        return kept  # as it should be; else the texts are read and moved once more
+    return kept.unionByName(docs.join(repeated, same_row, "left_semi").dropDuplicates(["doc_id", "text"]))
