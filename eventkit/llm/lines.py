@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventkit.llm.texts import blocks
 from eventkit.session import checkpoint_dir
 
 # Shorter repeats are left alone: ordinary texts share headings and phrases.
@@ -71,10 +72,11 @@ def remove_repeated_lines(docs: DataFrame, words: int = WORDS) -> DataFrame:
     @F.arrow_udf(_PRINTS)
     def prints_of(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("print", pa.int64()), ("passages", pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32()), ("passage", pa.int64())])))]))
-        return pa.array(
-            [[{"print": p, "passages": [{"first": a, "last": b, "passage": h} for a, b, h in found]} for p, found in fingerprints(text.as_py() or "", words)] for text in texts],
-            kind,
-        )
+        parts = [pa.array([], kind)]
+        for block in blocks(texts):  # few rows exist as Python objects at a time
+            found = [fingerprints(text or "", words) for text in block.to_pylist()]
+            parts.append(pa.array([[{"print": p, "passages": [{"first": a, "last": b, "passage": h} for a, b, h in of]} for p, of in row] for row in found], kind))
+        return pa.concat_arrays(parts)
 
     @F.arrow_udf("struct<text: string, removed: int>")
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
