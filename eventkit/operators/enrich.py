@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventkit.functions import text, times
 from eventkit.operators import scan, topics
+from eventkit.operators.neighbours import with_neighbour
 
 # Records in a changelog or message log are ordered by this key.
 RECORD_ORDER = ["timestamp", "partition", "offset"]
@@ -37,6 +38,18 @@ def latest_values(updates: DataFrame) -> DataFrame:
     )
 
 
+def value_history(updates: DataFrame) -> DataFrame:
+    """Which value each key held from when to when (``valid_to`` is exclusive, and null
+    for the value held last). Repeating the held value starts no new period, and of
+    several updates at the same time only the last in record order counts."""
+    last = F.max_by("value", F.struct("partition", "offset")).alias("value")
+    moments = updates.groupBy("key", "timestamp").agg(last)
+    before = with_neighbour(moments, "key", ["timestamp"], ["value"], times.MICROS_PER_DAY, "_before", previous=True)
+    changes = before.where(~F.col("value").eqNullSafe(F.col("_before.value"))).select("key", "timestamp", "value")
+    periods = with_neighbour(changes, "key", ["timestamp"], [], times.MICROS_PER_DAY, "_next")
+    return periods.select("key", "value", F.col("timestamp").alias("valid_from"), F.col("_next.timestamp").alias("valid_to"))
+
+
 def compact_changelog(records: DataFrame) -> DataFrame:
     """Each key's last valid record of the changelog, original columns unchanged."""
     deduped = topics.distinct_records(records)

@@ -9,10 +9,13 @@ small per-(ride, bucket) summaries, which are aggregated map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventkit.functions import times
+from eventkit.operators.neighbours import with_neighbour
 from eventkit.operators.rides import typed_events
 
 TIMEOUT_MICROS = 2 * times.MICROS_PER_HOUR
@@ -112,62 +115,47 @@ def long_ride_alerts(events: DataFrame, timeout_micros: int = TIMEOUT_MICROS) ->
     )
 
 
-def with_next_event(typed: DataFrame, width_micros: int) -> DataFrame:
-    """Distinct events of each ride (one per ride_id, is_start, event_time) with
-    the ride's next event in time order, STARTs first at equal times:
-    ``next_time`` and ``next_is_start`` (null for the ride's last event).
-
-    Events are shuffled on (ride_id, bucket). The first event of a ride's next
-    non-empty bucket is added to each bucket as a trailing marker row, so the
-    last event of a bucket finds its successor without leaving the bucket.
+def _kinds(events: DataFrame) -> DataFrame:
+    """Typed events with ``_is_end``, by which a START sorts before an END."""
+    return events.withColumn("_is_end", ~F.col("is_start"))
+
+
+def follow_ups(
+    events: DataFrame,
+    first: Column,
+    second: Column,
+    key: str,
+    time: str,
+    kinds: Sequence[str],
+    timeout_micros: int = TIMEOUT_MICROS,
+) -> DataFrame:
+    """Two-step sequences: what follows each event that meets ``first``.
+
+    The events of one ``key`` are ordered by ``time`` and, at equal times, by the
+    columns ``kinds``; rows equal in all of these are one event. ``first`` and
+    ``second`` are conditions on those columns (null counts as false), and one event
+    may meet both. Returns the key, the time and the kinds of every event that meets
+    ``first``, with ``next_time``, the time of the key's next event of any kind, and
+    ``status``: 'matched' if that event meets ``second`` before the timeout, 'broken'
+    if it doesn't, and 'timed_out' if there is none before the timeout.
     """
-    b = time_bucket(width_micros)
-    distinct = typed.select("ride_id", b.alias("_b"), "is_start", "event_time").distinct()
-    order_key = F.struct(F.col("event_time"), ~F.col("is_start"))
-    firsts = distinct.groupBy("ride_id", "_b").agg(F.min_by(F.struct("event_time", "is_start"), order_key).alias("_f"))
-    earlier = Window.partitionBy("ride_id").orderBy("_b")
-    markers = firsts.select(
-        "ride_id",
-        F.lag("_b").over(earlier).alias("_b"),
-        F.col("_f.is_start").alias("is_start"),
-        F.col("_f.event_time").alias("event_time"),
-        F.lit(False).alias("_own"),
-    ).where(F.col("_b").isNotNull())
-    forward = Window.partitionBy("ride_id", "_b").orderBy(F.col("event_time").asc(), F.col("is_start").desc())
-    return (
-        distinct.withColumn("_own", F.lit(True))
-        .unionByName(markers)
-        .withColumn("next_time", F.lead("event_time").over(forward))
-        .withColumn("next_is_start", F.lead("is_start").over(forward))
-        .where(F.col("_own"))
-        .drop("_own")
-    )
-
-
-def _status(timeout_micros: int) -> F.Column:
-    nt, ns = F.col("next_time"), F.col("next_is_start")
-    return (
-        F.when(nt.isNull() | (times.micros(nt) >= times.micros("event_time") + F.lit(timeout_micros)), "timed_out")
-        .when(~ns, "matched")
-        .otherwise("broken")
-    )
-
-
-def _start_status(typed: DataFrame, timeout_micros: int) -> DataFrame:
-    return (
-        with_next_event(typed, timeout_micros)
-        .where(F.col("is_start"))
-        .withColumn("status", _status(timeout_micros))
-    )
+    order = [time, *kinds]
+    no = F.lit(False)
+    distinct = events.select(key, *order, F.coalesce(first, no).alias("_first"), F.coalesce(second, no).alias("_second")).distinct()
+    followed = with_neighbour(distinct, key, order, ["_second"], timeout_micros, "_next").where("_first")
+    next_time = F.col("_next").getField(time)
+    in_time = F.coalesce(times.micros(next_time) < times.micros(time) + F.lit(timeout_micros), no)
+    status = F.when(~in_time, "timed_out").when(F.col("_next._second"), "matched").otherwise("broken")
+    return followed.select(key, *order, status.alias("status"), next_time.alias("next_time"))
 
 
 def sequence_status(events: DataFrame, timeout_micros: int = TIMEOUT_MICROS) -> DataFrame:
     """Every START with its status under START-then-END-within-timeout: 'matched'
     (next event is an END before the deadline), 'timed_out' (no next event, or it
     is at or after the deadline) or 'broken' (a START before the deadline)."""
-    return _start_status(typed_events(events), timeout_micros).select(
-        "ride_id", F.col("event_time").alias("start_time"), "status", "next_time"
-    )
+    is_end = F.col("_is_end")
+    found = follow_ups(_kinds(typed_events(events)), ~is_end, is_end, "ride_id", "event_time", ["_is_end"], timeout_micros)
+    return found.select("ride_id", F.col("event_time").alias("start_time"), "status", "next_time")
 
 
 def sequence_timeouts(events: DataFrame, timeout_micros: int = TIMEOUT_MICROS) -> DataFrame:
@@ -206,9 +194,11 @@ def alerts_vs_timeouts(events: DataFrame, timeout_micros: int = TIMEOUT_MICROS)
 def idle_gaps(events: DataFrame) -> DataFrame:
     """Per taxi and UTC day, the gaps that begin there: from a drop-off to the taxi's
     next event, if that is a pickup. Number, average and greatest length in seconds."""
-    by_taxi = typed_events(events.where(F.col("taxi_id").isNotNull()).withColumn("ride_id", F.col("taxi_id")))
-    gaps = with_next_event(by_taxi, 24 * times.MICROS_PER_HOUR).where(~F.col("is_start") & F.col("next_is_start"))
-    idle = (times.micros("next_time") - times.micros("event_time")) / F.lit(1e6)
-    return gaps.groupBy(F.col("ride_id").alias("taxi_id"), F.to_date("event_time").alias("day")).agg(
+    order = ["event_time", "_is_end"]
+    by_taxi = _kinds(typed_events(events)).where(F.col("taxi_id").isNotNull()).select("taxi_id", *order).distinct()
+    followed = with_neighbour(by_taxi, "taxi_id", order, [], times.MICROS_PER_DAY, "_next")
+    gaps = followed.where(F.col("_is_end") & ~F.col("_next._is_end"))
+    idle = (times.micros("_next.event_time") - times.micros("event_time")) / F.lit(1e6)
+    return gaps.groupBy("taxi_id", times.utc_day("event_time").alias("day")).agg(
         F.count(F.lit(1)).alias("n_gaps"), F.avg(idle).alias("avg_idle_s"), F.max(idle).alias("max_idle_s")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventkit.functions import geo, times
@@ -265,3 +265,85 @@ def cell_dwell_times(events: DataFrame, grid: geo.Grid = geo.NYC) -> DataFrame:
             F.max("duration_ms").alias("max_duration_ms"),
         )
     )
+
+
+def busiest_routes(events: DataFrame, most: int = 10, grid: geo.Grid = geo.NYC) -> DataFrame:
+    """The ``most`` travelled routes (pickup cell to drop-off cell) of each week, which
+    begins on Monday, by distinct rides. Ties go to the lower cells. Each task passes on
+    only its own first routes of a week."""
+    week = F.trunc(times.utc_day("event_time"), "week").cast("date").alias("week")
+    routes = (
+        usable_events(events, grid)
+        .where("is_start")
+        .groupBy(week, geo.cell_id("start_lon", "start_lat", grid).alias("start_cell"), geo.cell_id("end_lon", "end_lat", grid).alias("end_cell"))
+        .agg(F.count_distinct("ride_id").alias("n_rides"))
+    )
+    order = Window.partitionBy("week").orderBy(F.col("n_rides").desc(), "start_cell", "end_cell")
+    ranked = routes.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    return ranked.select("week", "rank", "start_cell", "end_cell", "n_rides")
+
+
+def under_way_hourly(durations: DataFrame) -> DataFrame:
+    """Per UTC hour, the greatest and the average number of rides under way at once,
+    from one row per ride with ``start_time`` and ``end_time`` (exclusive).
+
+    A pickup adds one ride and a drop-off takes one away. These changes are summed per
+    moment, minute and hour. What an hour starts with is carried over the hours, what a
+    minute starts with over its hour, and each minute's moments are counted on their own.
+    """
+    one = F.lit(1).cast("long")
+    ended = durations.where("end_time > start_time")
+    changes = ended.select(F.unix_micros("start_time").alias("us"), one.alias("n")).unionByName(
+        ended.select(F.unix_micros("end_time").alias("us"), (-one).alias("n"))
+    )
+
+    def unit(micros):
+        return F.floor(F.col("us") / F.lit(micros))
+
+    moments = changes.groupBy("us").agg(F.sum("n").alias("n"))
+    minutes = moments.groupBy(unit(times.MICROS_PER_MINUTE).alias("minute")).agg(F.sum("n").alias("n"))
+    hour_of_minute = F.floor(F.col("minute") / 60)
+    earlier = (Window.unboundedPreceding, -1)
+
+    # One row per hour with changes, so the calendar bounds this window.
+    by_hour = Window.orderBy("hour")
+    hours = (
+        minutes.groupBy(hour_of_minute.alias("hour")).agg(F.sum("n").alias("n"))
+        .withColumn("before", F.coalesce(F.sum("n").over(by_hour.rowsBetween(*earlier)), F.lit(0)))
+        .withColumn("next", F.lead("hour").over(by_hour))
+    )
+    # Hours without changes, in which the same rides go on.
+    quiet = (
+        hours.where((F.col("before") + F.col("n") > 0) & (F.col("next") > F.col("hour") + 1))
+        .select(F.explode(F.sequence(F.col("hour") + 1, F.col("next") - 1)).alias("hour"), (F.col("before") + F.col("n")).alias("peak"))
+        .withColumn("ride_us", F.col("peak") * F.lit(times.MICROS_PER_HOUR))
+    )
+
+    in_hour = Window.partitionBy("hour").orderBy("minute")
+    starts = (
+        # Minute 0 is there also without changes: the hour begins with it.
+        minutes.unionByName(hours.select((F.col("hour") * 60).alias("minute"), F.lit(0).cast("long").alias("n")))
+        .groupBy("minute").agg(F.sum("n").alias("n"))
+        .withColumn("hour", hour_of_minute)
+        .withColumn("before", F.coalesce(F.sum("n").over(in_hour.rowsBetween(*earlier)), F.lit(0)))
+        .withColumn("until", F.coalesce(F.lead("minute").over(in_hour), (F.col("hour") + 1) * 60) * F.lit(times.MICROS_PER_MINUTE))
+        .join(hours.select("hour", F.col("before").alias("_hour_before")), "hour")
+        .select("hour", "minute", "until", (F.col("before") + F.col("_hour_before")).alias("before"))
+    )
+    # Every minute begins with what it starts with, then come its moments.
+    first = starts.select("minute", (F.col("minute") * F.lit(times.MICROS_PER_MINUTE)).alias("us"), F.col("before").alias("n"))
+    in_minute = Window.partitionBy("minute").orderBy("us")
+    counts = (
+        moments.select(unit(times.MICROS_PER_MINUTE).alias("minute"), "us", "n").unionByName(first)
+        .groupBy("minute", "us").agg(F.sum("n").alias("n"))
+        .withColumn("rides", F.sum("n").over(in_minute.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("_next", F.lead("us").over(in_minute))
+        .join(starts.select("minute", "hour", "until"), "minute")
+    )
+    lasted = F.coalesce("_next", "until") - F.col("us")
+    busy = counts.groupBy("hour").agg(F.max("rides").alias("peak"), F.sum(F.col("rides") * lasted).alias("ride_us"))
+    return busy.unionByName(quiet).where("peak > 0").select(
+        F.timestamp_seconds(F.col("hour") * 3600).alias("hour"),
+        F.col("peak").alias("peak_rides"),
+        (F.col("ride_us") / F.lit(times.MICROS_PER_HOUR)).alias("avg_rides"),
+    )

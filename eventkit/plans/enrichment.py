@@ -71,6 +71,11 @@ def latest_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.latest_values(updates(spark, base_dir))
 
 
+def changelog_history(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Which value each key held from when to when."""
+    return _written(spark, enrich.value_history(updates(spark, base_dir)), output)
+
+
 def changelog_compaction(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     return _written(spark, enrich.compact_changelog(_read(spark, base_dir, "update_records")), output)
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkit.operators import patterns, rides, windows
+from eventkit.operators import patterns, rides, travel, windows
 from eventkit.sources.tables import read_table, write_table
 
 
@@ -151,3 +153,24 @@ def taxi_idle_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per taxi and UTC day: how long it stood idle between a drop-off and the next
     pickup, to spot under-used cabs."""
     return patterns.idle_gaps(_events(spark, base_dir))
+
+
+def busiest_routes_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most travelled routes of each week."""
+    return rides.busiest_routes(_events(spark, base_dir))
+
+
+def rides_under_way_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Peak and average number of rides under way in each hour, to plan how many cabs
+    are needed."""
+    return rides.under_way_hourly(rides.ride_durations(_events(spark, base_dir)))
+
+
+def travel_time_prediction(spark: SparkSession, base_dir: str, split: dt.datetime = travel.SPLIT) -> DataFrame:
+    """For every ride picked up at or after ``split``, how long it will take, learned
+    from the rides that had ended by then, and how long it took."""
+    trips = travel.trips(_events(spark, base_dir))
+    model = travel.fit(trips.where(F.col("end_time") < F.lit(split)))
+    return trips.where(F.col("start_time") >= F.lit(split)).select(
+        "ride_id", "start_time", travel.seconds().alias("actual_s"), model.predicted().alias("predicted_s")
+    )

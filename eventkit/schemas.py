@@ -62,6 +62,18 @@ SHAPES = StructType(
     ]
 )
 
+# What users of a site or an app did.
+EVENTS = StructType(
+    [
+        StructField("event_id", LongType()),
+        StructField("ts", TimestampType()),
+        StructField("user_id", LongType()),
+        StructField("event_type", StringType()),
+        StructField("value", DoubleType()),
+        StructField("props", StringType()),
+    ]
+)
+
 # A time-series point as the enrichment sink writes it.
 POINTS = StructType(
     [
@@ -78,4 +90,5 @@ TABLE_SCHEMAS = {
     "update_records": TOPIC_RECORDS,
     "kv_snapshot": KV_TABLE,
     "shapes": SHAPES,
+    "events": EVENTS,
 }

@@ -5,15 +5,15 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from eventkit.plans import enrichment, rides, shapes
+from eventkit.plans import activity, enrichment, rides, shapes
 from eventkit.sources.tables import table_path
 from tests.compare import assert_same, rows, spark_rows
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "eventkit" / "plans" / "sql"
-TABLES = ["ride_events", "message_records", "update_records", "kv_snapshot", "shapes"]
+TABLES = ["ride_events", "message_records", "update_records", "kv_snapshot", "shapes", "events"]
 JOBS = {
     name: getattr(module, name)
-    for module in (rides, shapes, enrichment)
+    for module in (activity, rides, shapes, enrichment)
     for name in dir(module)
     if (SQL_DIR / f"{name}.sql").exists()
 }
