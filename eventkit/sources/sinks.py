@@ -24,6 +24,21 @@ def write_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     to_lines(df).write.mode(mode).text(path)
 
 
+def stream_ride_lines(rides: DataFrame, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Print every row of a ride stream as a line of compressed CSV, the form rides are
+    supplied in: :func:`eventkit.sources.tables.read_rides` gives the rows back."""
+    writer = (
+        rides.writeStream.format("csv")
+        .option("compression", "gzip")
+        .option("timeZone", "UTC")
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
+    return writer.start()
+
+
 def stream_lines(df: DataFrame, path: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Write every row of a stream as a line of text under ``path``, checkpointing
     the position so a restart resumes."""

@@ -19,10 +19,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_rides(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Ride events from Parquet, or from CSV files (gzip is read transparently;
-    a gzip file is one task, so a large feed should come as many files)."""
+    a gzip file is one task, so a large feed should come as many files). Times that
+    name no zone are UTC."""
     reader = spark.read.schema(RIDE_EVENTS)
     if fmt == "csv":
-        return reader.option("header", "false").option("mode", "PERMISSIVE").csv(path)
+        return reader.option("header", "false").option("mode", "PERMISSIVE").option("timeZone", "UTC").csv(path)
     return reader.format(fmt).load(path)
 
 

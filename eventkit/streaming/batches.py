@@ -20,6 +20,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def completed_batches(spark: SparkSession, folder: str) -> list[int]:
     """Batch ids whose folder under ``folder`` holds a completed write."""
     fs, p = _fs(spark, folder)
