@@ -5,10 +5,10 @@ scatters the shingles, the second is applied after a circular shift that differs
 for each coordinate. Documents that agree on a band of coordinates are candidates;
 only those whose whole sets are similar enough are linked.
 
-Equal sets count as one node. In each bucket, every node meets two of the others;
-the nodes that such meetings hold together are a cluster, if their signatures agree
-well enough. Inside a cluster all sets are compared exactly, block by block, and only
-as many links leave a block as it takes to connect its nodes.
+Equal sets count as one node. In each bucket, every node meets all others; the nodes
+that such meetings hold together are a cluster, if their signatures agree well enough.
+Inside a cluster all sets are compared exactly. Both go block by block, and only as
+many links leave a block as it takes to connect its nodes.
 """
 
 from __future__ import annotations
@@ -18,9 +18,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from eventkit.llm.components import connected_components
 from eventkit.llm.texts import blocks, mix, shingle_sets, utf8
@@ -31,6 +30,8 @@ from eventkit.session import checkpoint_dir, shuffle_partitions
 BANDS, ROWS = 24, 5
 # Nodes whose signatures agree on a smaller share than this don't form a cluster.
 LEAST_AGREEMENT = 0.5
+# Nodes of a bucket in a block, about.
+BUCKET_NODES = 500
 # What the sets of a block take, about; a task holds two blocks.
 BLOCK_BYTES = 1 << 19
 # What a node counts for besides its set: a block has some thousand nodes at most.
@@ -97,11 +98,61 @@ def _sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.col("doc_id").alias("node"), shingles_of("text").alias("shingles"))
 
 
-@F.arrow_udf(DoubleType())
-def _agreement(a: pa.Array, b: pa.Array) -> pa.Array:
-    """The share of coordinates on which two signatures agree."""
-    one, other = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), -1) for x in (a, b))
-    return pa.array((one == other).mean(axis=1) if len(a) else np.zeros(0))
+def alike(signatures: np.ndarray) -> np.ndarray:
+    """For each signature (one byte for each coordinate), the first one that it is
+    connected with by signatures that agree well enough."""
+    first = np.arange(len(signatures))
+    left, rest = first, np.ascontiguousarray(signatures.T)
+    least = LEAST_AGREEMENT * signatures.shape[1]
+    while len(left) > 1:
+        start, reached = left[0], [signatures[left[0]]]
+        left, rest = left[1:], rest[:, 1:]
+        while reached and len(left):
+            near = (rest == reached.pop()[:, None]).sum(axis=0, dtype=np.uint8) >= least
+            if near.any():
+                first[left[near]] = start
+                reached += list(signatures[left[near]])
+                left, rest = left[~near], rest[:, ~near]
+    return first
+
+
+def _held_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (``a``, ``b``) from rows of signatures sorted by group, side and node. As
+    the smallest node is the one linked with, most buckets of a cluster agree on it."""
+
+    def links(ends: np.ndarray) -> pa.RecordBatch:
+        found = [np.zeros(0, np.int64)]
+        for start, end in zip(ends, ends[1:]):
+            first = alike(signatures[start:end])
+            other = int(np.searchsorted(sides[start:end], 1))
+            if other < end - start:
+                # Each side's own meeting has linked its nodes: one of them is enough.
+                within = np.concatenate([alike(signatures[start : start + other]), other + alike(signatures[start + other : end])])
+                first = np.where(within == np.arange(end - start), first, np.arange(end - start))
+            found.append(start + first)
+        first = np.concatenate(found)
+        own = np.flatnonzero(first != np.arange(len(first)))
+        return pa.RecordBatch.from_arrays([pa.array(nodes[first[own]]), pa.array(nodes[own])], ["a", "b"])
+
+    groups, sides, nodes, signatures = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros((0, BANDS * ROWS), np.uint8)
+    for batch in batches:
+        groups, sides, nodes = (np.concatenate([old, batch.column(name).to_numpy()]) for old, name in ((groups, "group"), (sides, "side"), (nodes, "node")))
+        signatures = np.concatenate([signatures, np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)])
+        ends = np.append(0, np.flatnonzero(np.diff(groups)) + 1)
+        yield links(ends)
+        # The last group may go on in the next batch.
+        groups, sides, nodes, signatures = (column[ends[-1] :] for column in (groups, sides, nodes, signatures))
+    yield links(np.array([0, len(nodes)]))
+
+
+def _meetings(key: str) -> Column:
+    """Where a ``node`` meets the others of its ``key``, whose nodes are dealt to ``of``
+    blocks: each block meets itself and every other block once."""
+    own = F.pmod(F.xxhash64("node"), F.col("of")).cast("int")
+    return F.transform(
+        F.sequence(F.lit(0), F.col("of") - 1),
+        lambda k: F.struct(F.xxhash64(key, F.least(own, k), F.greatest(own, k)).alias("group"), (k < own).cast("int").alias("side")),
+    )
 
 
 def links_within(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> np.ndarray:
@@ -165,16 +216,10 @@ def _links(clusters: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, p
     """Enough links (``a``, ``b``) to connect what is linked within each cluster."""
     placed = clusters.join(nodes.select("node", "n_shingles"), "node").checkpoint()
     blocks_of = placed.groupBy("component").agg(F.ceil(F.sum(8 * F.col("n_shingles") + NODE_BYTES) / BLOCK_BYTES).cast("int").alias("of")).checkpoint()
-    own = F.pmod(F.xxhash64("node"), F.col("of")).cast("int")
-    # Each block meets itself and every other block once.
-    meets = F.transform(
-        F.sequence(F.lit(0), F.col("of") - 1),
-        lambda k: F.struct(F.xxhash64("component", F.least(own, k), F.greatest(own, k)).alias("group"), (k < own).cast("int").alias("side")),
-    )
     sets = _sets(docs.join(placed.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), words)
     return (
         placed.join(blocks_of, "component")
-        .select("node", F.inline(meets))
+        .select("node", F.inline(_meetings("component")))
         .join(sets, "node")
         .repartition(shuffle_partitions(docs.sparkSession), "group")
         .sortWithinPartitions("group")
@@ -182,6 +227,14 @@ def _links(clusters: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, p
     )
 
 
+def _fewer(links: DataFrame) -> DataFrame:
+    """Links that connect the same nodes: what a node is linked with is linked with the
+    smallest of these instead, so nodes of one cluster share most links. A node has a
+    few links for each block that it meets."""
+    to = links.groupBy("b").agg(F.collect_set("a").alias("to")).select("b", "to", F.array_min("to").alias("a"))
+    return to.select("a", F.explode(F.concat(F.array("b"), "to")).alias("b")).where("a != b").distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row for each of ``docs`` (``doc_id``, ``text``): ``doc_id``,
     ``n_shingles``, ``component_id``, ``kept`` and ``text_hash``.
@@ -205,28 +258,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     # Only buckets of several nodes matter from here on.
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
-    centres = (
-        banded.groupBy("bucket")
-        .agg(F.min("node").alias("_first"), F.min(F.struct(F.xxhash64("node"), "node")).alias("_second"), F.max("node").alias("_last"))
-        .where("_first < _last")
-        .select("bucket", "_first", F.col("_second.node").alias("_second"))
-        .checkpoint()
-    )
-    met = (
-        banded.join(centres, "bucket")
-        .select("node", F.explode(F.array("_first", "_second")).alias("_centre"))
-        .where("node != _centre")
-        .select(F.least("node", "_centre").alias("a"), F.greatest("node", "_centre").alias("b"))
-        .distinct()
-        .checkpoint()
-    )
+    crowded = banded.groupBy("bucket").agg(F.count("*").alias("_n")).where("_n > 1").select("bucket", F.ceil(F.col("_n") / BUCKET_NODES).cast("int").alias("of")).checkpoint()
     similar = (
-        met.join(nodes.select(F.col("node").alias("a"), F.col("signature").alias("_of_a")), "a")
-        .join(nodes.select(F.col("node").alias("b"), F.col("signature").alias("_of_b")), "b")
-        .where(_agreement("_of_a", "_of_b") >= LEAST_AGREEMENT)
+        banded.join(crowded, "bucket")
+        .select("node", F.inline(_meetings("bucket")))
+        .join(nodes.select("node", "signature"), "node")
+        .select("group", "side", "node", "signature")
+        .repartition(shuffle_partitions(docs.sparkSession), "group")
+        .sortWithinPartitions("group", "side", "node")
+        .mapInArrow(_held_together, "a long, b long")
     )
-    clusters = connected_components(similar)
-    components = connected_components(_links(clusters, nodes, docs, words, percent))
+    clusters = connected_components(_fewer(similar))
+    components = connected_components(_fewer(_links(clusters, nodes, docs, words, percent)))
     classes = nodes.join(components, "node", "left").select("same", F.coalesce("component", "node").alias("component_id")).checkpoint()
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return (

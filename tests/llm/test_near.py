@@ -3,9 +3,12 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from eventkit.llm import near
+from eventkit.llm.texts import shingle_sets, utf8
 
 
 def brute_force(rows, words, percent):
@@ -59,6 +62,34 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, words, percent,
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_linked_texts_in_buckets_of_unlike_ones(spark):
+    """Each bucket that the two linked texts share holds a text of the same passages
+    that is unlike both, and comes first by id and by hash."""
+    rng = np.random.default_rng(3)
+    words = np.array([f"p{k}" for k in range(220)])
+    shingles = np.array([shingle_sets(*utf8(pa.array([word])), 1)[0][0] for word in words])
+    coordinates = near.signatures(shingles, np.arange(221))
+    one, other = np.arange(210), np.arange(10, 220)
+    least = [coordinates[of].argmin(axis=0) + of[0] for of in (one, other)]
+    bands = [slice(at, at + near.ROWS) for at in range(0, near.BANDS * near.ROWS, near.ROWS)]
+    shared = [least[0][band] for band in bands if (least[0] == least[1])[band].all()]
+    assert shared
+    unlike = [np.union1d(rng.choice(np.arange(10, 210), 50, replace=False), band) for band in shared]
+    last = [r.id for r in spark.range(1000, 2000).orderBy(F.xxhash64("id").desc()).limit(2).collect()]
+    rows = [*enumerate(unlike), *zip(last, (one, other))]
+    docs = spark.createDataFrame([(k, " ".join(words[of])) for k, of in rows], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near.near_duplicates(docs, words=1, percent=80).collect()}
+    assert found == {k: k for k in range(len(unlike))} | dict.fromkeys(last, min(last))
+
+
+def test_signatures_in_blocks_connect_the_same_nodes(spark, monkeypatch):
+    monkeypatch.setattr(near, "BUCKET_NODES", 3)
+    words = [f"w{k}" for k in range(200)]
+    rows = [(k, " ".join(words[:k] + ["new"] + words[k:])) for k in range(40)]
+    found = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0}
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{k}" for k in range(50))
     rows = [(5, text), (3, text), (3, text), (9, text + " end"), (None, text), (None, None), (4, None), (4, "other"), (7, "")]
