@@ -1,15 +1,19 @@
 """Removing runs of lines that a corpus has had before.
 
-A passage is the shortest run of lines, from a given line on, that has at least
-``WORDS`` words. Each passage is fingerprinted by the smallest hash of its lines
-(winnowing), so any longer run that two documents share gives them a fingerprint in
-common. Where a fingerprint occurs more than once, the passages around it are
-compared; all that occurred earlier are deleted, and as they overlap, a shared run
-goes from its first line to its last.
+A passage is the shortest run of lines, from a given line on or up to a given line,
+that has at least ``WORDS`` words. Each passage is fingerprinted by the smallest hash
+of its lines (winnowing), so any longer run that two documents share gives them a
+fingerprint in common. Where a fingerprint occurs more than once, the passages around
+it are compared, and all that occurred earlier are deleted. Every line of a longer run
+lies in a passage that begins with it or, near the run's end, in the one that ends
+with the run; so a shared run goes from its first line to its last.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
+
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -35,18 +39,18 @@ def fingerprints(text: str, words: int = WORDS) -> list[tuple[int, list[tuple[in
     lines = [(k, line) for k, line in enumerate(map(str.strip, text.split("\n"))) if line]
     hashes = [xxhash.xxh3_64_intdigest(line) for _, line in lines]
     sizes = [len(line.split()) for _, line in lines]
+    before = [0, *accumulate(sizes)]  # words before each line
+    runs = set()
+    for k in range(len(lines)):
+        if before[-1] - before[k] >= words:
+            runs.add((k, bisect_left(before, before[k] + words)))
+        if before[k + 1] >= words:
+            runs.add((bisect_right(before, before[k + 1] - words) - 1, k + 1))
     found: dict[int, list[tuple[int, int, int]]] = {}
-    end = total = 0
-    for start in range(len(lines)):
-        while total < words and end < len(lines):
-            total += sizes[end]
-            end += 1
-        if total < words:
-            break
+    for start, end in sorted(runs):
         passage = hashes[start:end]
         content = xxhash.xxh3_64_intdigest(b"".join(h.to_bytes(8, "little") for h in passage))
         found.setdefault(_signed(min(passage)), []).append((lines[start][0], lines[end - 1][0], _signed(content)))
-        total -= sizes[start]
     return list(found.items())
 
 
@@ -61,7 +65,7 @@ def without_lines(text: str, runs: list[dict]) -> str:
 def remove_repeated_lines(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and ``lines_removed``.
 
-    A line goes if it lies in a passage of ``words`` words or more that occurred
+    A line goes if it lies in any run of lines with ``words`` words or more that occurred
     earlier: in a document with a smaller ``doc_id``, or further up in the same one
     without overlap. So every line's first occurrence stays. Null and empty texts
     and all other columns stay as they are; documents that lose every line stay with
