@@ -17,14 +17,15 @@ from eventkit.sources.tables import table_path
 
 # Below this probability a text's language is a guess.
 LEAST_LANGUAGE_SCORE = 0.5
+# Stranger texts are in none of the languages, even if one of them is the likeliest.
+MOST_STRANGE = 1.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without any letter and those whose language isn't clear. The
-    model learns from the languages that the documents state."""
-    judged = docs.withColumn("_language", language.language_of(docs, language.train(docs)))
-    known = (F.col("_language.lang_pred") != language.UNKNOWN) & (F.col("_language.score") >= LEAST_LANGUAGE_SCORE)
-    return judged.where(known).select(docs.columns)
+    """Drops documents without any letter, those whose language isn't clear, and those
+    in a language that no document states. The model learns from the languages that the
+    documents state."""
+    return docs.where(language.in_known_language(docs, language.train(docs), LEAST_LANGUAGE_SCORE, MOST_STRANGE))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

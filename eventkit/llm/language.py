@@ -7,6 +7,7 @@ driver, which broadcasts it. Scoring gathers each text's n-grams from it.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ GRAMS = (1, 2, 3)
 # Labelled texts that a model is fitted on, about. More don't make it better.
 TRAINING_ROWS = 20_000
 UNKNOWN = "und"
+# Words that tell a language: letters alone, but for punctuation around them.
+_PLAIN = re.compile(r"(?<!\S)[^\w\s]*[^\W\d_]+[^\w\s]*(?!\S)")
 
 
 @dataclass
@@ -111,6 +114,44 @@ def score_texts(model: LanguageModel, texts: list[str | None]) -> tuple[list[str
     return languages, scores
 
 
+def strangeness(model: LanguageModel, texts: list[str | None], languages: list[str]) -> np.ndarray:
+    """How far the mean log-probability of each text's n-grams lies below that of the
+    texts its language was learned from, in standard deviations of their n-grams. Only
+    plain words count, if there are any: numbers and keys are in no language. As few
+    n-grams say little, ``6 / sqrt(n-grams)`` is taken off. Infinite for ``und``."""
+    found = np.full(len(texts), np.inf)
+    for k, name in enumerate(model.languages):
+        own = [at for at, of in enumerate(languages) if of == name]
+        if not own:
+            continue
+        weights = model.weights[k].astype(np.float64)
+        share = np.exp(weights[:BUCKETS])
+        mean = share @ weights[:BUCKETS]
+        spread = np.sqrt(share @ (weights[:BUCKETS] - mean) ** 2)
+        grams, starts = gram_buckets([" ".join(_PLAIN.findall(texts[at])) or texts[at] for at in own])
+        total = sum(np.add.reduceat(weights[buckets], starts) for buckets in grams)
+        n = sum(np.add.reduceat((buckets < BUCKETS).astype(np.int64), starts) for buckets in grams)
+        found[own] = (mean - total / n) / max(spread, 1e-9) - 6 / np.sqrt(n)
+    return found
+
+
+def in_known_language(docs: DataFrame, model: LanguageModel, least_score: float, most_strange: float, text: str = "text") -> Column:
+    """Whether a text is clearly in one of the model's languages: more likely than in
+    the others, and not much stranger than the texts that the language was learned from."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("boolean")
+    def known(column: pa.Array) -> pa.Array:
+        found = [np.zeros(0, bool)]
+        for block in blocks(column):
+            texts = block.to_pylist()
+            names, scores = score_texts(shared.value, texts)
+            found.append((scores >= least_score) & (strangeness(shared.value, texts, names) <= most_strange))
+        return pa.array(np.concatenate(found))
+
+    return known(F.col(text))
+
+
 def language_of(docs: DataFrame, model: LanguageModel, text: str = "text") -> Column:
     """A struct of ``lang_pred`` and ``score`` for the whole of each text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
