@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Each kind's pattern and, of a match, the group and the length it must have.
@@ -22,8 +22,8 @@ KINDS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     "hex": (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 }
-# What the models judge: unbroken strings that hold a digit, as keys do.
-TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+# What the models judge: unbroken strings, but for rulers of signs alone.
+TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[+/_=-]*[A-Za-z0-9])[A-Za-z0-9+/_=-]{16,}")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 ORDER = 2
 # Texts that samples are taken from, about. More don't make the models better.
@@ -99,7 +99,8 @@ def train(samples: DataFrame) -> RandomnessModel:
 
 def labelled_tokens(docs: DataFrame, text: str = "text", texts: int = TRAINING_TEXTS) -> DataFrame:
     """Samples for :func:`train` from the texts themselves. Words and identifiers of
-    eight characters or more that no pattern touches are ordinary. Secrets are the
+    eight characters or more that no pattern touches are ordinary, and so are names and
+    paths put together from neighbouring ones, as code has them. Secrets are the
     values that the patterns find and, as keys come in forms that no pattern knows,
     a random string (a digest in Base64) for each ordinary token. Of more than
     ``texts`` texts, an even share is taken by hash, so that about as many remain."""
@@ -110,8 +111,16 @@ def labelled_tokens(docs: DataFrame, text: str = "text", texts: int = TRAINING_T
     keys = F.regexp_extract_all(text, F.lit(r"\b(AKIA[A-Z0-9]{14,}|[0-9a-f]{24,})\b"), 1)
     plain = F.regexp_extract_all(value, F.lit(r"(?<![a-z0-9+/=:.-])([a-z][a-z_-]{7,})(?![a-z0-9+/=:.-])"), 1)
     random = F.transform(plain, lambda token: F.substring(F.base64(F.unhex(F.sha2(token, 256))), 1, 32))
+
+    def name(pair: Column, k: Column) -> Column:
+        one, other = pair["one"], pair["other"]
+        camel = F.concat(one, F.initcap(other), F.initcap(one))
+        return F.when(k % 4 == 0, camel).when(k % 4 == 1, F.concat(F.initcap(one), F.initcap(other))).when(k % 4 == 2, F.upper(F.concat_ws("_", one, other))).otherwise(F.concat_ws("/", one, other))
+
+    following = F.concat(F.slice(plain, 2, 1 << 30), F.slice(plain, 1, 1))
+    names = F.transform(F.arrays_zip(plain.alias("one"), following.alias("other")), name)
     secret = F.struct(F.lit(True).alias("secret"), F.concat(assigned, keys, random).alias("tokens"))
-    ordinary = F.struct(F.lit(False).alias("secret"), plain.alias("tokens"))
+    ordinary = F.struct(F.lit(False).alias("secret"), F.concat(plain, names).alias("tokens"))
     return docs.where(F.col(text).isNotNull()).select(F.inline(F.array(secret, ordinary))).select("secret", F.explode("tokens").alias("token"))
 
 
