@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkit.llm import fingerprints, language, lines, mixing, near, packing, search, secrets, warc
+from eventkit.llm import fingerprints, language, lines, mixing, near, packing, passages, search, secrets, warc
 from eventkit.session import checkpoint_dir, scratch_dir, shuffle_partitions
 from eventkit.sources.tables import table_path
 
@@ -76,3 +76,10 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents, repeated so that sources count by the square root of their size."""
     docs = spark.read.parquet(table_path(base_dir, "documents"))
     return mixing.mix_sources(docs, mixing.tempered_weights(mixing.source_sizes(docs), 0.5))
+
+
+def documents_without_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's words that are in no 13 words that an earlier document holds:
+    how many go, and a digest of those that stay."""
+    cut = passages.remove_repeated_passages(spark.read.parquet(table_path(base_dir, "documents")))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
