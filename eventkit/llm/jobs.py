@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventkit.llm import fingerprints, language, lines, mixing, near, packing, passages, search, secrets, warc
+from eventkit.llm import clusters, fingerprints, language, lines, manifest, mixing, near, packing, passages, search, secrets, warc
 from eventkit.session import checkpoint_dir, scratch_dir, shuffle_partitions
 from eventkit.sources.tables import table_path
 
@@ -83,3 +85,38 @@ def documents_without_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     how many go, and a digest of those that stay."""
     cut = passages.remove_repeated_passages(spark.read.parquet(table_path(base_dir, "documents")))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_proofs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents by language, and whether it notices that the
+    capitals A-Z of every third text or so became small."""
+    docs = spark.read.parquet(table_path(base_dir, "documents"))
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, manifest.row_digest(*fields, small))
+    leaves = docs.select(F.col("lang").alias("tree"), F.col("doc_id").alias("place"), manifest.row_digest(*fields, "text").alias("leaf"), F.struct("doc_id", tampered.alias("tampered")).alias("row"))
+    found = manifest.proofs(leaves).withColumn("folded_root", manifest.folded(F.coalesce("row.tampered", "leaf"), "siblings"))
+    return found.select("row.doc_id", "leaf", "subroot", "root", manifest.proof_digest("siblings").alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def clustered_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All vectors of 64 components in 8 clusters, after 10 rounds from vectors that a
+    hash of their ids picks. Components count in steps of 1/1024; vectors with one of
+    131,072 or more in size take no part, as their squared distances wouldn't fit."""
+    vectors = spark.read.parquet(table_path(base_dir, "embeddings")).select("vec_id", search.whole_vectors("embedding", 1024).alias("vector"))
+    fits = F.forall("vector", lambda x: F.abs(x) < clusters.LARGEST)
+    vectors = vectors.where((F.size("vector") == clusters.COMPONENTS) & fits)
+    picked = vectors.where("vec_id is not null").orderBy(F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256), "vector").limit(8)
+    assigned, centroids = clusters.cluster(vectors, [r.vector for r in picked.collect()], rounds=10)
+    assigned = assigned.checkpoint()
+    inertia = dict(assigned.groupBy("cluster").agg(F.sum("distance")).collect())  # eight rows
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids]
+    of = lambda values, kind: F.element_at(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.col("cluster") + 1)
+    return assigned.select(
+        "vec_id",
+        "cluster",
+        "distance",
+        of([inertia.get(k, 0) for k in range(len(centroids))], "long").alias("cluster_inertia"),
+        F.lit(sum(inertia.values())).cast("long").alias("inertia"),
+        of(digests, "string").alias("centroid_sha256"),
+    )
