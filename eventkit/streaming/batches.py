@@ -52,10 +52,10 @@ class BatchTables:
     def write(self, name: str, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(name, batch_id))
 
-    def read_batch(self, name: str, batch_id: int, schema: StructType) -> DataFrame:
+    def read_batch(self, name: str, batch_id: int, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name, batch_id))
 
-    def read_all(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
+    def read_all(self, name: str, schema: StructType | str, before: int | None = None) -> DataFrame:
         """Rows of every committed batch of table ``name``, or of those ``before`` one."""
         written = set(completed_batches(self.spark, self.path(name)))
         done = [b for b in self.committed() if b in written and (before is None or b < before)]
@@ -67,6 +67,9 @@ class BatchTables:
         return completed_batches(self.spark, self.path(PROGRESS))
 
     def last_committed_before(self, batch_id: int) -> int | None:
+        # Batches are numbered without gaps, so the list is only read after a lost one.
+        if path_exists(self.spark, f"{self.path(PROGRESS, batch_id - 1)}/_SUCCESS"):
+            return batch_id - 1
         earlier = [b for b in self.committed() if b < batch_id]
         return earlier[-1] if earlier else None
 

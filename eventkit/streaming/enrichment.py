@@ -3,9 +3,6 @@
 * Lookup enrichment reads the store afresh for every micro-batch.
 * The last-write-wins table is a streaming aggregation (its state lives in the
   checkpoint); each batch writes only the keys it changed.
-* Changelog enrichment reads both topics from one stream (as a subscription to
-  both would deliver them) and corrects earlier messages when an update that
-  concerns them arrives late.
 """
 
 from __future__ import annotations
@@ -19,7 +16,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from eventkit.functions import text
 from eventkit.operators import enrich, topics
-from eventkit.schemas import KV_TABLE, TOPIC_RECORDS
+from eventkit.schemas import KV_TABLE
 from eventkit.streaming.batches import BatchTables
 from eventkit.streaming.files import distinct_records
 
@@ -31,8 +28,6 @@ ENRICHED = StructType(
         StructField("value", StringType()),
     ]
 )
-# Enriched messages with their record time, as the changelog stream writes them.
-ENRICHED_AT = StructType(ENRICHED.fields[:2] + [StructField("timestamp", TimestampType())] + ENRICHED.fields[2:])
 LATEST = StructType(
     [StructField("key", StringType()), StructField("value", StringType()), StructField("updated_at", TimestampType())]
 )
@@ -110,70 +105,3 @@ def start_latest_values(
     ).select("key", F.col("_l.value").alias("value"), F.col("_l.timestamp").alias("updated_at"))
     writer = LatestValuesWriter(records.sparkSession, root)
     return _start(latest, writer, checkpoint, available_now, mode="update"), writer
-
-
-class ChangelogEnricher:
-    """Messages of a two-topic record stream, enriched with the changelog as of
-    their time, whatever the order and the batches that records arrive in.
-
-    Every micro-batch keeps its records. It enriches its own messages from all
-    updates so far, and once more those earlier messages that one of its updates
-    reaches: they have its key and are not older. Of a message's rows, that of the
-    latest batch counts, so exported copies and retried batches change nothing.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        messages_topic: str = "test",
-        updates_topic: str = "updates",
-        starting_offsets: Mapping[int, int] | None = None,
-    ):
-        self.tables = BatchTables(spark, root)
-        self.messages_topic, self.updates_topic = messages_topic, updates_topic
-        self.starting_offsets = starting_offsets
-
-    def _messages(self, records: DataFrame) -> DataFrame:
-        return topics.decode_records(records.where(F.col("topic") == self.messages_topic))
-
-    def _updates(self, records: DataFrame) -> DataFrame:
-        log = records.where(F.col("topic") == self.updates_topic)
-        return enrich.valid_updates(topics.parse_changelog(topics.replay_from(log, self.starting_offsets)))
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.tables.write("records", batch_id, batch.select(*TOPIC_RECORDS.fieldNames()))
-        new, old = self.batch_rows(batch_id), self.tables.read_all("records", TOPIC_RECORDS, before=batch_id)
-        since = self._updates(new).groupBy("key").agg(F.min("timestamp").alias("_since"))
-        reached = self._messages(old).join(since, "key").where(F.col("timestamp") >= F.col("_since")).drop("_since")
-        found = enrich.asof_enrich(self._messages(new).unionByName(reached), self._updates(old.unionByName(new)))
-        self.tables.write("enriched", batch_id, found.select(*ENRICHED_AT.fieldNames(), F.lit(batch_id).cast("long").alias("batch")))
-        self.tables.commit(batch_id)
-
-    def batch_rows(self, batch_id: int) -> DataFrame:
-        """The records of a batch (what a retry receives again)."""
-        return self.tables.read_batch("records", batch_id, TOPIC_RECORDS)
-
-    def _latest(self) -> DataFrame:
-        rows = self.tables.read_all("enriched", StructType([*ENRICHED_AT.fields, StructField("batch", LongType())]))
-        latest = F.max_by(F.struct("timestamp", "key", "value"), "batch").alias("_m")
-        return rows.groupBy("partition", "offset").agg(latest).select("partition", "offset", "_m.*")
-
-    def enriched(self) -> DataFrame:
-        return self._latest().select(*ENRICHED.fieldNames())
-
-    def points(self) -> DataFrame:
-        """The enriched messages as points, numbered in record order."""
-        return enrich.to_points(enrich.running_count(self._latest()))
-
-
-def start_changelog_enrichment(
-    records: DataFrame,
-    root: str,
-    checkpoint: str,
-    starting_offsets: Mapping[int, int] | None = None,
-    available_now: bool = True,
-) -> tuple[StreamingQuery, ChangelogEnricher]:
-    """Run the changelog enrichment over a two-topic record stream."""
-    enricher = ChangelogEnricher(records.sparkSession, root, starting_offsets=starting_offsets)
-    return _start(records, enricher, checkpoint, available_now), enricher

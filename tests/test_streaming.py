@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from eventkit.schemas import RIDE_EVENTS, TOPIC_RECORDS
 from eventkit.streaming import enrichment as stream_enrich
-from eventkit.streaming import eventtime, files
+from eventkit.streaming import changelog, eventtime, files
 
 T0 = dt.datetime(2024, 1, 1)  # naive UTC: the test process runs with TZ=UTC
 
@@ -76,7 +76,7 @@ def test_changelog_points_survive_a_retried_batch(spark, tmp_path):
         [rec("test", 2, 4, "bar"), rec("test", 3, 5, "foo"), rec("updates", 1, 6, "foo:2"), rec("test", 4, 7, "foo")],
     ]
     write_batches(spark, src, batches, TOPIC_RECORDS)
-    query, enricher = stream_enrich.start_changelog_enrichment(files.stream_records(spark, f"{src}/*"), root, ck)
+    query, enricher = changelog.start_table(files.stream_records(spark, f"{src}/*"), root, ck)
     query.awaitTermination()
     # A retried batch hands the same enriched rows to the writer again.
     last = enricher.tables.committed()[-1]
@@ -99,11 +99,11 @@ def test_changelog_stream_keeps_the_latest_update_per_key_across_batches(spark,
         [rec("updates", 1, 5, "k:old"), rec("test", 1, 6, "k"), rec("test", 2, 12, "k"), rec("test", 3, 13, None)],
     ]
     write_batches(spark, src, batches[:1], TOPIC_RECORDS)
-    query, enricher = stream_enrich.start_changelog_enrichment(files.stream_records(spark, f"{src}/*"), root, ck)
+    query, enricher = changelog.start_table(files.stream_records(spark, f"{src}/*"), root, ck)
     query.awaitTermination()
     # Resume from the checkpoint with the second batch.
     write_batches(spark, src, batches[1:], TOPIC_RECORDS, start=1)
-    query, enricher = stream_enrich.start_changelog_enrichment(files.stream_records(spark, f"{src}/*"), root, ck)
+    query, enricher = changelog.start_table(files.stream_records(spark, f"{src}/*"), root, ck)
     query.awaitTermination()
     got = sorted((r.offset, r.value) for r in enricher.enriched().collect())
     assert got == [(0, "new"), (1, "old"), (2, "new"), (3, None)]
@@ -119,7 +119,7 @@ def test_a_message_gets_its_value_whatever_batch_the_update_comes_in(spark, tmp_
     for n, batches in enumerate([[[a, b], [early, late]], [[late, early], [b], [a, early]], [[early, b], [late], [a, b]]]):
         src = str(tmp_path / f"src{n}")
         write_batches(spark, src, batches, TOPIC_RECORDS)
-        query, enricher = stream_enrich.start_changelog_enrichment(
+        query, enricher = changelog.start_table(
             files.stream_records(spark, f"{src}/*"), str(tmp_path / f"state{n}"), str(tmp_path / f"ck{n}")
         )
         query.awaitTermination()
