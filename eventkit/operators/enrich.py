@@ -15,10 +15,8 @@ from eventkit.operators.neighbours import with_neighbour
 # Records in a changelog or message log are ordered by this key.
 RECORD_ORDER = ["timestamp", "partition", "offset"]
 DEFAULT_UPSERT_SINCE = dt.datetime(2026, 2, 23, tzinfo=dt.timezone.utc)
-# Messages of one key in one time bucket that a task takes whole.
-BUCKET_ROWS = 1_000_000
-# Into so many slices of about equal size a fuller bucket is cut.
-BUCKET_SLICES = 256
+# So many tasks share the messages that one key has in a time bucket.
+KEY_GROUPS = 8
 
 
 def _order_struct() -> F.Column:
@@ -127,107 +125,55 @@ def lookup_misses(messages: DataFrame, table: DataFrame) -> DataFrame:
     return per_key.join(table.select("key"), "key", "left_anti")
 
 
-def with_time_slice(
-    rows: DataFrame, messages: DataFrame, bucket_micros: int, bucket_rows: int = BUCKET_ROWS
-) -> DataFrame:
-    """``rows`` with ``_b``, which numbers the slices of time in which each key's
-    rows are handled together. Later times never have smaller numbers.
-
-    A slice is a time bucket, unless ``messages`` has more than ``bucket_rows`` rows
-    of the key in it: then the bucket is cut where equal shares of them end. So a
-    burst is spread however short it is, down to a single microsecond.
-    """
-    us = times.micros("timestamp")
-    keyed = messages.select("key", F.floor(us / F.lit(bucket_micros)).alias("_c"), us.alias("_us"))
-    full = keyed.groupBy("key", "_c").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > bucket_rows)
-    shares = [k / BUCKET_SLICES for k in range(1, BUCKET_SLICES)]
-    cuts = (
-        keyed.join(full, ["key", "_c"], "left_semi")
-        .groupBy("key", "_c")
-        .agg(F.percentile_approx("_us", shares, 10 * BUCKET_SLICES).alias("_cuts"))
-    )
-    passed = F.coalesce(F.size(F.filter("_cuts", lambda cut: cut < us)), F.lit(0))
-    return (
-        rows.withColumn("_c", F.floor(us / F.lit(bucket_micros)))
-        .join(cuts, ["key", "_c"], "left")
-        .withColumn("_b", F.col("_c") * BUCKET_SLICES + F.when(F.col("_cuts").isNull(), 0).otherwise(passed))
-        .drop("_c", "_cuts")
-    )
-
-
-def asof_enrich(
-    messages: DataFrame,
-    updates: DataFrame,
-    bucket_micros: int = times.MICROS_PER_HOUR,
-    bucket_rows: int = BUCKET_ROWS,
-) -> DataFrame:
+def asof_enrich(messages: DataFrame, updates: DataFrame, bucket_micros: int = times.MICROS_PER_HOUR, groups: int = KEY_GROUPS) -> DataFrame:
     """Each message with the value of the latest update of its key at or before
     the message's time (updates win ties; among updates the greatest in
     (timestamp, partition, offset)), and that update's time as ``updated_at``.
     Both null when there is none or the key is null.
 
     ``messages`` may still hold exported copies of a record (rows equal in
-    partition and offset); one row per record comes out.
-
-    1. Copies are dropped by a distinct combined map-side. Messages without a key
-       pass by the rest.
-    2. Messages and updates are merged per key and slice of time
-       (:func:`with_time_slice`) in time order.
-    3. Alongside, the value a slice starts with (the last update of the key's
-       latest earlier one) comes from small per-slice rows carried forward over the
-       key's slices, and is joined to the messages that have no update before them
-       in their own slice.
-    """
-    no_value = F.lit(None).cast("string")
-    record = ["partition", "offset", "timestamp", "key"]
-    distinct = messages.select(*record).distinct()
-    keyed = distinct.where(F.col("key").isNotNull())
+    partition and offset); one row per record comes out, with all its columns.
 
-    m = with_time_slice(keyed, keyed, bucket_micros, bucket_rows).select(*record, "_b", F.lit(1).alias("_side"), no_value.alias("value"))
-    u = with_time_slice(updates.select(*record, "value"), keyed, bucket_micros, bucket_rows).select(*record, "_b", F.lit(0).alias("_side"), "value")
-
-    # An update as (value, time); null on message rows and marks.
+    Messages and updates are merged in time order per key and time bucket. What a
+    bucket starts with, the last update of the key's latest earlier one, is worked out
+    from a small row per bucket and added to it as one more update. The messages of a
+    key's bucket are dealt to ``groups`` tasks by their offsets, and its few updates
+    are sent to all of these; so a burst is spread, however short it is.
+    """
     update = F.struct(F.col("value").alias("v"), F.col("timestamp").alias("t"))
     no_update = F.lit(None).cast("struct<v:string,t:timestamp>")
-
-    # Within a slice: updates before messages at equal times, updates in record order.
-    in_bucket = (
-        Window.partitionBy("key", "_b")
-        .orderBy("timestamp", "_side", "partition", "offset")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    merged = (
-        m.unionByName(u)
-        .withColumn("_in", F.last(F.when(F.col("_side") == 0, update), ignorenulls=True).over(in_bucket))
-        .where(F.col("_side") == 1)
-    )
-
-    # Carried into a slice: last update of the key's latest earlier one.
-    last_per_bucket = u.groupBy("key", "_b").agg(
-        F.max_by(update, F.struct("timestamp", "partition", "offset")).alias("_upd"), F.lit(0).alias("_side")
-    )
-    asked = (
-        m.select("key", "_b")
-        .distinct()
-        .select("key", "_b", no_update.alias("_upd"), F.lit(1).alias("_side"))
-    )
-    # A slice's own last update must not reach its messages: within one the
-    # message mark (side 1) sorts before the update summary (side 0).
-    over_buckets = (
-        Window.partitionBy("key").orderBy("_b", F.col("_side").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = (
-        last_per_bucket.unionByName(asked)
-        .withColumn("_carry", F.last("_upd", ignorenulls=True).over(over_buckets))
-        .where((F.col("_side") == 1) & F.col("_carry").isNotNull())
-        .select("key", "_b", "_carry")
-    )
-    got = F.coalesce("_in", "_carry")
-    found = merged.join(carried, ["key", "_b"], "left").select(
-        *record, got.getField("v").alias("value"), got.getField("t").alias("updated_at")
-    )
-    keyless = distinct.where(F.col("key").isNull())
-    return found.unionByName(keyless.select(*record, no_value.alias("value"), F.lit(None).cast("timestamp").alias("updated_at")))
+    at = times.micros("timestamp")
+    bucket = F.floor(at / F.lit(bucket_micros))
+    group = F.pmod(F.xxhash64("partition", "offset"), F.lit(groups)).cast("int")
+    keyed = messages.where(F.col("key").isNotNull()).withColumns({"_b": bucket, "_g": group, "_at": at, "_side": F.lit(1)})
+    changes = updates.select("key", "partition", "offset", bucket.alias("_b"), at.alias("_at"), F.lit(0).alias("_side"), update.alias("_update"))
+
+    # A bucket's own last update must not reach its start: the mark of its messages
+    # (side 0) sorts before it.
+    last = changes.groupBy("key", "_b").agg(F.max_by("_update", F.struct("_at", "partition", "offset")).alias("_update"), F.lit(1).alias("_side"))
+    asked = keyed.select("key", "_b", "_g").distinct().withColumns({"_update": no_update, "_side": F.lit(0)})
+    earlier = Window.partitionBy("key").orderBy("_b", "_side").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        last.unionByName(asked, allowMissingColumns=True)
+        .withColumn("_start", F.last("_update", ignorenulls=True).over(earlier))
+        .where((F.col("_side") == 0) & F.col("_start").isNotNull())
+        .select("key", "_b", "_g", (F.col("_b") * bucket_micros - 1).alias("_at"), "_side", F.col("_start").alias("_update"))
+    )
+
+    # Updates sort before messages at equal times, and copies of a record follow it.
+    known = changes.withColumn("_g", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).unionByName(starts, allowMissingColumns=True)
+    rows = keyed.unionByName(known, allowMissingColumns=True)
+    in_order = Window.partitionBy("key", "_b", "_g").orderBy("_at", "_side", "partition", "offset")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    record = F.struct("_side", "partition", "offset")
+    found = (
+        rows.withColumn("_found", F.last("_update", ignorenulls=True).over(so_far))
+        .withColumn("_copy", F.lag(record).over(in_order).eqNullSafe(record))
+        .where((F.col("_side") == 1) & ~F.col("_copy"))
+        .select(*messages.columns, F.col("_found.v").alias("value"), F.col("_found.t").alias("updated_at"))
+    )
+    keyless = messages.where(F.col("key").isNull()).distinct()
+    return found.unionByName(keyless.withColumns({"value": F.lit(None).cast("string"), "updated_at": F.lit(None).cast("timestamp")}))
 
 
 def staleness(enriched: DataFrame) -> DataFrame:
@@ -244,8 +190,9 @@ def staleness(enriched: DataFrame) -> DataFrame:
 
 
 def running_count(records: DataFrame, out: str = "count") -> DataFrame:
-    """Number records 1, 2, 3, ... in (timestamp, partition, offset) order."""
-    return scan.number_rows(records, RECORD_ORDER, out=out)
+    """Number records 1, 2, 3, ... in (timestamp, partition, offset) order; exported
+    copies of a record count once."""
+    return scan.number_in_slots(records, RECORD_ORDER, out=out)
 
 
 def point_value() -> F.Column:

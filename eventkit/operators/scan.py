@@ -1,21 +1,27 @@
 """Order-dependent scans that stay distributed.
 
 A running count or running maximum over a total order is inherently sequential.
-These helpers split the order into ranges (one task each), compute one small
-summary row per range, carry the summaries forward over the few range rows, and
-finish each range locally, so no task ever holds more than one range.
+These helpers split the order into slots of time, compute one small summary row per
+slot, carry the summaries forward, and finish each slot locally, so no task ever holds
+more than a few slots. Orders that don't begin with a time or number are cut into
+ranges of about equal size instead, which takes a sample and a checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
+from eventkit.functions import times
 from eventkit.session import checkpoint_dir, shuffle_partitions
 
+# Slots that one task carries forward.
+SLOTS_PER_BLOCK = 1024
+
 _RANGE = "_range"
 _POS = "_pos"
 
@@ -59,41 +65,54 @@ def number_rows(df: DataFrame, order_cols: Sequence[str], out: str = "count", pa
     )
 
 
-def prior_max(
-    df: DataFrame, order_col: str, value_col: str, out: str = "prior_max", partitions: int | None = None
-) -> DataFrame:
-    """For every distinct ``order_col`` value, the greatest ``value_col`` among rows
-    whose ``order_col`` is strictly smaller (null when there is none).
+def _slot(df: DataFrame, order_col: str, width: int) -> Column:
+    """The slot of ``width`` that an order value lies in; a time counts in microseconds."""
+    at = times.micros(order_col) if isinstance(df.schema[order_col].dataType, TimestampType) else F.col(order_col)
+    return F.floor(at / F.lit(width))
 
-    Rows are first reduced to one per order value (map-side partial aggregation),
-    so a value shared by many rows costs one row here.
-    """
-    keys = df.where(F.col(order_col).isNotNull()).groupBy(order_col).agg(F.max(value_col).alias("_m"))
-    ranged = _ranged(keys, [order_col], partitions, with_pos=False)
-    summary = ranged.groupBy(_RANGE).agg(F.max("_m").alias("_rm"))
-    before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(_RANGE, F.max("_rm").over(before).alias("_carry"))
-    within = Window.partitionBy(_RANGE).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        ranged.withColumn("_wm", F.max("_m").over(within))
-        .join(F.broadcast(carry), _RANGE)
-        .select(order_col, F.greatest("_carry", "_wm").alias(out))
-    )
+
+def _carried(slots: DataFrame, total: Callable[[str], Column], both: Callable[[Column, Column], Column]) -> DataFrame:
+    """For each ``_slot``, the total of ``_v`` over all earlier ones as ``_before``. Blocks
+    of slots are carried forward first, then the slots of each block."""
+    earlier = (Window.unboundedPreceding, -1)
+    blocked = slots.withColumn("_block", F.floor(F.col("_slot") / SLOTS_PER_BLOCK))
+    blocks = blocked.groupBy("_block").agg(total("_v").alias("_v"))
+    far = blocks.select("_block", total("_v").over(Window.orderBy("_block").rowsBetween(*earlier)).alias("_far"))
+    near = total("_v").over(Window.partitionBy("_block").orderBy("_slot").rowsBetween(*earlier))
+    return blocked.withColumn("_near", near).join(far, "_block").select("_slot", both(F.col("_far"), F.col("_near")).alias("_before"))
+
+
+def _plus(a: Column, b: Column) -> Column:
+    return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
 
 
-def running_total(
-    df: DataFrame, order_col: str, value_col: str, out: str = "running_total", partitions: int | None = None
-) -> DataFrame:
+def number_in_slots(df: DataFrame, order_cols: Sequence[str], width: int = times.MICROS_PER_MINUTE, out: str = "count") -> DataFrame:
+    """The distinct rows of ``df``, numbered 1, 2, 3, ... in the given order. The first
+    order column is a time or a number and never null; rows equal in all order columns
+    are copies of one row. A task numbers the rows of one slot of ``width``."""
+    inside = Window.partitionBy("_slot").orderBy(*order_cols)
+    row = F.struct(*order_cols)
+    ranked = df.withColumn("_slot", _slot(df, order_cols[0], width)).withColumn("_rank", F.dense_rank().over(inside)).withColumn("_last", F.lag(row).over(inside))
+    before = _carried(ranked.groupBy("_slot").agg(F.max("_rank").cast("long").alias("_v")), F.sum, _plus)
+    once = ranked.where(~F.col("_last").eqNullSafe(row))
+    return once.join(before, "_slot").select(*df.columns, (F.col("_before") + F.col("_rank")).alias(out))
+
+
+def with_prior_max(df: DataFrame, order_col: str, value_col: str, width: int = times.MICROS_PER_MINUTE, out: str = "prior_max") -> DataFrame:
+    """``df`` with the greatest ``value_col`` among the rows whose ``order_col`` is strictly
+    smaller (null when there is none, or no order value)."""
+    slotted = df.withColumn("_slot", _slot(df, order_col, width))
+    at = times.micros(order_col) if isinstance(df.schema[order_col].dataType, TimestampType) else F.col(order_col).cast("long")
+    inside = Window.partitionBy("_slot").orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
+    before = _carried(slotted.where("_slot is not null").groupBy("_slot").agg(F.max(value_col).alias("_v")), F.max, F.greatest)
+    own = F.when(F.col("_slot").isNotNull(), F.max(value_col).over(inside))
+    return slotted.withColumn("_own", own).join(before, "_slot", "left").select(*df.columns, F.greatest("_before", "_own").alias(out))
+
+
+def running_total(df: DataFrame, order_col: str, value_col: str, width: int = times.MICROS_PER_DAY, out: str = "running_total") -> DataFrame:
     """For every row, the sum of ``value_col`` over the rows whose ``order_col`` is
     at most its own. ``order_col`` must be unique (for example a group key)."""
-    ranged = _ranged(df, [order_col], partitions, with_pos=False)
-    sums = ranged.groupBy(_RANGE).agg(F.sum(value_col).alias("_s"))
-    before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per range: a proven bound of `partitions` rows.
-    carry = sums.select(_RANGE, F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_carry"))
-    within = Window.partitionBy(_RANGE).orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        ranged.withColumn("_w", F.sum(value_col).over(within))
-        .join(F.broadcast(carry), _RANGE)
-        .select(*df.columns, (F.col("_carry") + F.col("_w")).alias(out))
-    )
+    slotted = df.withColumn("_slot", _slot(df, order_col, width))
+    before = _carried(slotted.groupBy("_slot").agg(F.sum(value_col).alias("_v")), F.sum, _plus)
+    inside = Window.partitionBy("_slot").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return slotted.withColumn("_own", F.sum(value_col).over(inside)).join(before, "_slot").select(*df.columns, (F.col("_before") + F.col("_own")).alias(out))

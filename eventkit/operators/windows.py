@@ -66,13 +66,9 @@ def with_watermark_before(events: DataFrame, disorder_micros: int = DISORDER_MIC
     """Add ``_wm_us``: the watermark each row sees when rows arrive in
     ``arrival_time`` order, that is the greatest event time among rows with a
     strictly smaller arrival time, less the allowed disorder (null if none)."""
-    prior = scan.prior_max(
-        events.select("arrival_time", times.micros("event_time").alias("_event_us")),
-        "arrival_time",
-        "_event_us",
-        out="_prior_us",
-    )
-    return events.join(prior, "arrival_time", "left").withColumn("_wm_us", F.col("_prior_us") - F.lit(disorder_micros))
+    timed = events.withColumn("_event_us", times.micros("event_time"))
+    prior = scan.with_prior_max(timed, "arrival_time", "_event_us", out="_prior_us").drop("_event_us")
+    return prior.withColumn("_wm_us", F.col("_prior_us") - F.lit(disorder_micros))
 
 
 def closed_windows(event_us: F.Column, watermark_us: F.Column) -> F.Column:

@@ -164,15 +164,16 @@ def lookup_vs_asof_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def running_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Messages numbered 1, 2, 3 in record order. Copies are dropped on (partition,
-    offset, timestamp), which they share, so the payload is never read."""
-    records = topics.distinct_records(_read(spark, base_dir, "message_records"), ("partition", "offset", "timestamp"))
+    """Messages numbered 1, 2, 3 in record order; the payload is never read."""
+    records = _read(spark, base_dir, "message_records").select("partition", "offset", "timestamp")
     return enrich.running_count(records).select("partition", "offset", "count")
 
 
 def changelog_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Enriched messages as numbered time-series points."""
-    return enrich.to_points(enrich.running_count(asof_enriched(spark, base_dir)))
+    """Enriched messages as numbered time-series points. They are numbered first, as that
+    needs each record's time alone."""
+    numbered = enrich.running_count(topics.decode_records(_read(spark, base_dir, "message_records")))
+    return enrich.to_points(enrich.asof_enrich(numbered, updates(spark, base_dir)))
 
 
 def points_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:

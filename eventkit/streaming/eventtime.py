@@ -32,7 +32,7 @@ from pyspark.sql.types import (
 )
 
 from eventkit.functions import geo, times
-from eventkit.operators import patterns, rides, scan, windows
+from eventkit.operators import patterns, rides, windows
 from eventkit.streaming.batches import BatchTables
 
 DISORDER_MICROS = 60 * times.MICROS_PER_SECOND
@@ -82,16 +82,13 @@ class EventTimeJob:
         max_us = self.tables.progress(prev).get("max_event_us")
         return prev, max_us
 
-    def _watermarked(self, rows: DataFrame, advances: F.Column, prev_max_us) -> tuple[DataFrame, int | None]:
-        """Rows with ``_wm_us``, the watermark each row sees, and the batch's
-        new greatest advancing event time."""
-        adv = rows.where(advances).select("arrival_time", times.micros("event_time").alias("_event_us"))
-        prior = scan.prior_max(adv, "arrival_time", "_event_us", out="_prior_us")
+    def _watermarked(self, rows: DataFrame, prev_max_us) -> tuple[DataFrame, int | None]:
+        """Rows with ``_wm_us``, the watermark each row sees, and the greatest event
+        time so far."""
+        prior = windows.with_watermark_before(rows)
         carried = F.lit(prev_max_us).cast("long") if prev_max_us is not None else F.lit(None).cast("long")
-        marked = rows.join(prior, "arrival_time", "left").withColumn(
-            "_wm_us", F.greatest(F.col("_prior_us"), carried) - F.lit(self.disorder)
-        )
-        batch_max = adv.agg(F.max("_event_us")).first()[0]
+        marked = prior.withColumn("_wm_us", F.greatest(F.col("_prior_us"), carried) - F.lit(self.disorder))
+        batch_max = rows.agg(F.max(times.micros("event_time"))).first()[0]
         new_max = max([v for v in (prev_max_us, batch_max) if v is not None], default=None)
         return marked, new_max
 
@@ -121,7 +118,7 @@ class PopularPlacesStream(EventTimeJob):
             self.tables.read_batch("open", prev, OPEN_WINDOWS) if prev is not None else spark.createDataFrame([], OPEN_WINDOWS)
         )
         usable = rides.usable_events(batch, self.grid)
-        marked, new_max = self._watermarked(usable, F.lit(True), prev_max)
+        marked, new_max = self._watermarked(usable, prev_max)
         us = times.micros("event_time")
         first_end = us - F.pmod(us, F.lit(windows.SLIDE_MICROS)) + F.lit(windows.SLIDE_MICROS)
         ends = F.array(*[first_end + F.lit(i * windows.SLIDE_MICROS) for i in range(3)])
@@ -196,7 +193,7 @@ class LongRideStream(EventTimeJob):
             self.tables.read_batch("events", prev, RIDE_STATE) if prev is not None else spark.createDataFrame([], RIDE_STATE)
         )
         typed = rides.typed_events(batch)
-        marked, new_max = self._watermarked(typed, F.lit(True), prev_max)
+        marked, new_max = self._watermarked(typed, prev_max)
         on_time = marked.where(F.col("_wm_us").isNull() | (times.micros("event_time") >= F.col("_wm_us")))
         events = state.unionByName(on_time.select(*RIDE_STATE.fieldNames())).persist()
         prev_wm = self._end_watermark(prev_max)

@@ -1,6 +1,6 @@
 """As-of enrichment over per-key time buckets equals its definition.
 
-One key holds most messages, so its buckets are cut by rows; times are
+One key holds most messages, which are dealt to several groups; times are
 drawn from a small range so ties between updates and messages are common.
 """
 
@@ -8,6 +8,7 @@ import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from eventkit.operators import enrich
 
@@ -37,19 +38,23 @@ def test_asof_matches_definition(spark, msgs, upds, copies):
         [(k, v, T0 + dt.timedelta(minutes=t), 1, i) for i, (k, t, v) in enumerate(upds)],
         "key string, value string, timestamp timestamp, partition int, offset long",
     )
-    got = enrich.asof_enrich(m_df, u_df, bucket_micros=30 * 60_000_000, bucket_rows=4).collect()
+    got = enrich.asof_enrich(m_df, u_df, bucket_micros=30 * 60_000_000, groups=3).collect()
     assert len(got) == len(msgs)
     assert {r.offset: (r.value, r.updated_at) for r in got} == expected(msgs, upds)
 
 
-def test_a_burst_of_one_key_is_cut_by_rows(spark):
-    # 5,000 messages within five seconds, and a few spread over the hour.
-    rows = [("hot", T0 + dt.timedelta(milliseconds=k)) for k in range(5000)] + [("cold", T0 + dt.timedelta(minutes=k)) for k in range(50)]
-    messages = spark.createDataFrame(rows, "key string, timestamp timestamp")
-    sliced = enrich.with_time_slice(messages, messages, 3_600_000_000, bucket_rows=100)
-    sizes = {(r.key, r._b): r["count"] for r in sliced.groupBy("key", "_b").count().collect()}
-    assert sum(sizes.values()) == 5050 and max(sizes.values()) <= 100
-    assert sum(key == "cold" for key, _ in sizes) == 1
+def test_a_burst_of_one_key_is_spread(spark):
+    # 5,000 messages within one second, dealt to the tasks that their window runs in.
+    messages = spark.range(5000).selectExpr("0 as partition", "id as offset", "timestamp'2024-01-01' + make_interval(0, 0, 0, 0, 0, 0, id / 5000) as timestamp", "'hot' as key", "'' as task")
+    updates = spark.createDataFrame([("hot", "v", T0, 1, 0)], "key string, value string, timestamp timestamp, partition int, offset long")
+    settings_before = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        found = enrich.asof_enrich(messages, updates, groups=64).withColumn("task", F.spark_partition_id())
+        sizes = [r["count"] for r in found.groupBy("task", "value").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", settings_before)
+    assert sum(sizes) == 5000 and max(sizes) < 2500
 
 
 def test_splitting_hot_keys_does_not_change_the_result(spark):
@@ -59,6 +64,6 @@ def test_splitting_hot_keys_does_not_change_the_result(spark):
         [("hot", f"v{i}", T0 + dt.timedelta(minutes=7 * i), 1, i) for i in range(12)] + [("cold", "c", T0, 1, 99)],
         "key string, value string, timestamp timestamp, partition int, offset long",
     )
-    split = enrich.asof_enrich(m_df, u_df, bucket_micros=30 * 60_000_000, bucket_rows=5)
-    whole = enrich.asof_enrich(m_df, u_df, bucket_micros=30 * 60_000_000)
+    split = enrich.asof_enrich(m_df, u_df, bucket_micros=30 * 60_000_000, groups=5)
+    whole = enrich.asof_enrich(m_df, u_df, bucket_micros=30 * 60_000_000, groups=1)
     assert sorted(split.collect()) == sorted(whole.collect())

@@ -1,5 +1,7 @@
 """Distributed ordered scans equal their sequential definitions."""
 
+from unittest import mock
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -9,15 +11,22 @@ pairs = st.lists(st.tuples(st.integers(0, 40), st.integers(-1000, 1000)), min_si
 
 
 @settings(max_examples=15, deadline=None)
-@given(rows=pairs, parts=st.integers(1, 5))
-def test_prior_max_is_strictly_earlier_maximum(spark, rows, parts):
-    df = spark.createDataFrame(rows, "k int, v int")
-    got = dict(scan.prior_max(df, "k", "v", partitions=parts).collect()) if rows else {}
-    expected = {}
-    for k in {k for k, _ in rows}:
-        earlier = [v for kk, v in rows if kk < k]
-        expected[k] = max(earlier) if earlier else None
-    assert got == expected
+@given(rows=pairs, width=st.integers(1, 50), block=st.integers(1, 5))
+def test_prior_max_is_strictly_earlier_maximum(spark, rows, width, block):
+    df = spark.createDataFrame([*rows, (None, 5000)], "k int, v int")
+    with mock.patch.object(scan, "SLOTS_PER_BLOCK", block):
+        got = scan.with_prior_max(df, "k", "v", width).collect()
+    expected = [(k, v, max((vv for kk, vv in rows if kk < k), default=None)) for k, v in rows]
+    assert sorted(map(tuple, got), key=repr) == sorted([*expected, (None, 5000, None)], key=repr)
+
+
+@settings(max_examples=15, deadline=None)
+@given(rows=pairs, width=st.integers(1, 50), block=st.integers(1, 5))
+def test_numbers_in_slots_are_dense_and_ordered(spark, rows, width, block):
+    df = spark.createDataFrame([(*r, "x") for r in rows], "k int, v int, payload string")
+    with mock.patch.object(scan, "SLOTS_PER_BLOCK", block):
+        got = sorted(scan.number_in_slots(df, ["k", "v"], width).collect())
+    assert [tuple(r) for r in got] == [(*r, "x", i) for i, r in enumerate(sorted(set(rows)), 1)]
 
 
 @settings(max_examples=15, deadline=None)
@@ -30,8 +39,8 @@ def test_number_rows_is_dense_and_ordered(spark, keys, parts):
 
 
 @settings(max_examples=15, deadline=None)
-@given(rows=st.dictionaries(st.integers(-300, 300), st.integers(0, 50), max_size=60), parts=st.integers(1, 6))
-def test_running_total_sums_everything_up_to_each_row(spark, rows, parts):
+@given(rows=st.dictionaries(st.integers(-300, 300), st.integers(0, 50), max_size=60), width=st.integers(1, 200))
+def test_running_total_sums_everything_up_to_each_row(spark, rows, width):
     df = spark.createDataFrame(sorted(rows.items()), "k int, v int")
-    got = dict((r.k, r.total) for r in scan.running_total(df, "k", "v", out="total", partitions=parts).collect()) if rows else {}
+    got = dict((r.k, r.total) for r in scan.running_total(df, "k", "v", width, out="total").collect()) if rows else {}
     assert got == {k: sum(v for kk, v in rows.items() if kk <= k) for k in rows}
