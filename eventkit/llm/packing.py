@@ -10,6 +10,7 @@ among the pieces of its length.
 
 from __future__ import annotations
 
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -29,6 +30,12 @@ END_OF_TEXT = 0
 RANK_GROUPS = 1024
 
 _ID = np.dtype("<u4")
+# Marks that stay by themselves after a letter; an apostrophe may begin an ending.
+_MARKS = "".join(c for c in string.punctuation if c != "'")
+# Byte-level models write each byte as a character: printing ones of Latin-1 as
+# themselves, the others as the characters from 256 on, in order.
+_PRINTING = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_BYTES = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in _PRINTING)}
 
 
 @lru_cache(maxsize=2)
@@ -40,8 +47,8 @@ def _loaded(path: str):
 
 
 class WordTokenizer(dict):
-    """Token ids of whole texts, for a tokenizer that ignores case and never joins
-    text across a space, or a letter and a mark after it. Holds the ids of words
+    """Token ids of whole texts, for a byte-level tokenizer that ignores case and never
+    joins text across a space, or a letter and a mark after it. Holds the ids of words
     met lately: those of the last ``KEPT`` new words at least, twice as many at most."""
 
     KEPT = 400_000
@@ -58,16 +65,17 @@ class WordTokenizer(dict):
     def __missing__(self, word: str) -> bytes:
         found = self._earlier.get(word)
         if found is None:
-            stem = word.rstrip(".,")
+            stem = word.rstrip(_MARKS)
             # Beyond Latin-1, lower case may depend on how the tokenizer normalises.
             lower = word.lower() if max(word, default="") < "\u0100" else word
             if lower != word:
                 found = self[lower]
             elif len(stem) < len(word) and stem[-1:].isalpha() and stem[-1:] < "\u0100":
                 found = self[stem] + self[word[len(stem) :]]
-            elif word.isascii() and word.isalpha():
+            elif word.isalpha() and max(word) < "\u0100":
                 # Such a word is one piece that nothing before the model changes.
-                found = array("I", [token.id for token in self._model.tokenize(word)]).tobytes()
+                piece = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTES)
+                found = array("I", [token.id for token in self._model.tokenize(piece)]).tobytes()
             else:
                 found = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(self) >= self.KEPT:
