@@ -170,6 +170,7 @@ def links_within(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> np.
         has = np.zeros((len(sets), _COLUMNS), np.float32)
         has[row[part], column[part] - start] = 1
         shared += has @ has.T
+    shared = shared.astype(np.int64)  # whole numbers, exact up to 2^24
     linked = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
     if sides.any():
         linked &= sides[:, None] != sides

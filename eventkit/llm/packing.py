@@ -30,8 +30,9 @@ END_OF_TEXT = 0
 RANK_GROUPS = 1024
 
 _ID = np.dtype("<u4")
-# Marks that stay by themselves after a letter; an apostrophe may begin an ending.
-_MARKS = "".join(c for c in string.punctuation if c != "'")
+# Marks that stay by themselves after a letter. An apostrophe may begin an ending, and
+# special tokens such as <|endoftext|> close with the other one left out.
+_MARKS = "".join(c for c in string.punctuation if c not in "'>")
 # Byte-level models write each byte as a character: printing ones of Latin-1 as
 # themselves, the others as the characters from 256 on, in order.
 _PRINTING = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}

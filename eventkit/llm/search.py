@@ -22,8 +22,8 @@ LEAF_ROWS = 128
 # Queries that meet a shard at a time.
 QUERY_ROWS = 4096
 
-# Scores are below 2^41 and shards below 2^22 rows, so both fit into one number.
-_TIE_BITS = 22
+# Whole numbers up to this size are exact as floating-point numbers, which multiply faster.
+_EXACT = 1 << 53
 _NONE = np.iinfo(np.int64).min
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
@@ -53,9 +53,13 @@ def best_in_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, q
     low = np.stack([vectors[rows].min(axis=0) for rows in tree])
     high = np.stack([vectors[rows].max(axis=0) for rows in tree])
     bounds = np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
+    bounds += np.abs(queries) @ np.maximum(np.abs(low), np.abs(high)).T * 1e-12  # more than rounding takes away
     visits = np.argsort(-bounds, axis=1)
-    best = np.full((len(queries), k), _NONE)  # score and place in one number
-    kth = to_beat.astype(np.float64)
+    largest = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * vectors.shape[1]
+    if largest >= _EXACT:
+        queries, vectors = queries.astype(np.int64), vectors.astype(np.int64)
+    best, places = np.full((len(queries), k), _NONE), np.full((len(queries), k), len(ids))
+    kth = to_beat.copy()
     for turn in range(len(tree)):
         next_leaf = visits[:, turn]
         active = bounds[np.arange(len(queries)), next_leaf] >= kth
@@ -64,15 +68,15 @@ def best_in_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, q
         for leaf in np.unique(next_leaf[active]):
             of, rows = np.flatnonzero(active & (next_leaf == leaf)), tree[leaf]
             scores = (queries[of] @ vectors[rows].T).astype(np.int64)
-            keys = (scores << _TIE_BITS) + (len(ids) - 1 - rows)
-            keys[(ids[rows] == query_ids[of, None]) | (scores < kth[of, None])] = _NONE
-            merged = np.concatenate([best[of], keys], axis=1)
-            best[of] = np.partition(merged, merged.shape[1] - k, axis=1)[:, -k:]
-            least = best[of].min(axis=1)
-            kth[of] = np.maximum(kth[of], np.where(least == _NONE, -np.inf, least >> _TIE_BITS))
+            scores[(ids[rows] == query_ids[of, None]) | (scores < kth[of, None])] = _NONE
+            useful = (scores != _NONE).any(axis=1)
+            of, scores = of[useful], np.concatenate([best[of[useful]], scores[useful]], axis=1)
+            at = np.concatenate([places[of], np.broadcast_to(rows, (len(of), len(rows)))], axis=1)
+            first = np.lexsort((at, ~scores), axis=1)[:, :k]  # rows are in the order of their ids
+            best[of], places[of] = np.take_along_axis(scores, first, axis=1), np.take_along_axis(at, first, axis=1)
+            kth[of] = np.maximum(kth[of], best[of, -1])
     query, place = np.nonzero(best != _NONE)
-    found = best[query, place]
-    return query, order[len(ids) - 1 - (found & ((1 << _TIE_BITS) - 1))], found >> _TIE_BITS
+    return query, order[places[query, place]], best[query, place]
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from itertools import islice
 from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ FILE_BYTES = 256 << 20
 # Pages don't say when they were fetched.
 UNDATED = "1970-01-01T00:00:00Z"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-# Ranges of page_id that are weighed to cut one shard.
+# Ranges of page_id with equally many pages, about, that are weighed to cut one shard.
 _BINS = 64
 
 
@@ -139,15 +140,20 @@ def write_archives(pages: DataFrame, folder: str, shards: int, least_revisit_byt
     checkpoint_dir(spark)
     system, path = _open(folder)
     system.create_dir(path, recursive=True)
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
+    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
     size, digest = F.octet_length("html"), F.sha1(F.col("html").cast("binary"))
     facts = pages.select("page_id", size.alias("size"), digest.alias("digest")).checkpoint()
 
-    low, high = facts.agg(F.min("page_id"), F.max("page_id")).first()
-    width = max(1, -(-((high or 0) - (low or 0) + 1) // (shards * _BINS)))
-    bin_of = F.coalesce(F.floor((F.col("page_id") - (low or 0)) / width), F.lit(0))
+    bins = shards * _BINS
+    cuts = np.unique(facts.agg(F.percentile_approx("page_id", [k / bins for k in range(1, bins)], 10 * bins)).first()[0] or []).astype(np.int64)
+
+    @F.arrow_udf("long")
+    def bin_of(ids: pa.Array) -> pa.Array:
+        found = np.searchsorted(cuts, ids.fill_null(0).to_numpy(), "left")
+        return pa.array(np.where(ids.is_valid().to_numpy(zero_copy_only=False), found, 0))
+
     # At most shards x _BINS rows, however many pages there are.
-    weights = facts.groupBy(bin_of.alias("bin")).agg(F.sum(F.col("size") + 500).alias("bytes")).orderBy("bin").collect()
+    weights = facts.groupBy(bin_of("page_id").alias("bin")).agg(F.sum(F.col("size") + 500).alias("bytes")).orderBy("bin").collect()
     total, before, places = sum(row.bytes for row in weights), 0, []
     for row in weights:
         places.append((row.bin, before * shards // total))
@@ -160,7 +166,7 @@ def write_archives(pages: DataFrame, folder: str, shards: int, least_revisit_byt
     # Pages are moved once: what they revisit comes to them as rows of their own.
     (
         rows.union(revisits)
-        .withColumn("bin", bin_of)
+        .withColumn("bin", bin_of("page_id"))
         .join(shard_of, "bin")
         .select("shard", "page_id", "refers_to", "digest", "url", "html")
         .repartition(shards, "shard")

@@ -109,3 +109,10 @@ def test_signatures_estimate_similarity():
     one, other = (np.sort(np.concatenate([both, rng.integers(0, 2**63, 100).astype(np.uint64)])) for _ in range(2))
     a, b = near.signatures(np.concatenate([one, other]), np.array([0, 900, 1800]))
     assert abs((a == b).mean() - 0.8) < 0.12
+
+
+def test_a_tie_of_large_sets_is_a_link():
+    # 680,017 of 800,020 shingles are exactly 85 %.
+    both, one = np.arange(680_017), np.arange(1_000_000, 1_120_003)
+    assert list(near.links_within([both, np.concatenate([both, one])], np.zeros(2), 85)) == [0, 0]
+    assert list(near.links_within([both[1:], np.concatenate([both, one])], np.zeros(2), 85)) == [0, 1]

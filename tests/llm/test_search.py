@@ -32,6 +32,18 @@ def test_results_equal_those_of_all_pairs(spark, monkeypatch, shard, leaf, block
     assert {tuple(r) for r in found} == brute_force(rows, queries, 5)
 
 
+@pytest.mark.parametrize("size", [700_000, 1 << 29])
+def test_scores_of_large_components(spark, monkeypatch, size):
+    for name, value in (("SHARD_ROWS", 40), ("LEAF_ROWS", 8)):
+        monkeypatch.setattr(search, name, value)
+    rng = random.Random(size)
+    rows = [(k, [rng.randrange(-size, size) for _ in range(8)]) for k in range(150)]
+    rows += [(1000 + k, rows[k][1]) for k in range(20)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = search.top_products(vectors, vectors.where("vec_id % 5 = 0"), 6).collect()
+    assert {tuple(r) for r in found} == brute_force(rows, [r for r in rows if r[0] % 5 == 0], 6)
+
+
 def test_few_rows(spark):
     one = spark.createDataFrame([(1, [3]), (2, [4])], "vec_id long, vector array<long>")
     assert [tuple(r) for r in search.top_products(one, one.where("vec_id = 1"), 5).collect()] == [(1, 1, 2, 12)]

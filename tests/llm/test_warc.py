@@ -61,3 +61,11 @@ def test_damage_is_noticed(spark, tmp_path):
 
 def test_no_pages(spark, tmp_path):
     assert written(spark, tmp_path / "a", []) == []
+
+
+def test_ids_far_apart_and_one_far_outlier(spark, tmp_path):
+    ids = [-(2**63), *range(2000), 2**63 - 1]
+    found = written(spark, tmp_path / "a", [(k, None, f"page {k}") for k in ids])
+    assert sorted(r.page_id for r in found) == ids
+    sizes = [r.records for r in spark.read.json(f"file://{tmp_path}/a/manifest").collect()]
+    assert len(sizes) == 4 and max(sizes) < 700
