@@ -45,7 +45,7 @@ class BatchTables:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, name: str, batch_id: int | None = None) -> str:
+    def path(self, name: str, batch_id: int | str | None = None) -> str:
         base = f"{self.root}/{name}"
         return base if batch_id is None else f"{base}/batch_id={batch_id}"
 

@@ -199,14 +199,14 @@ class LivePoints:
         batch.unpersist()
 
 
-def start(enriched: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Runs an :func:`enriched_stream` from its checkpoint on, and passes each batch to
-    ``write(batch, batch_id)``."""
-    conf = enriched.sparkSession.conf
+def start(rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True, mode: str = "update") -> StreamingQuery:
+    """Runs a stream with keyed state, such as :func:`enriched_stream`, from its
+    checkpoint on, and passes each batch to ``write(batch, batch_id)``."""
+    conf = rows.sparkSession.conf
     before = conf.get(STATE_STORE)
     conf.set(STATE_STORE, ROCKSDB)
     try:  # a query keeps the settings that it started with
-        writer = enriched.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+        writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
         return writer.start()
     finally:

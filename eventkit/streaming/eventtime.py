@@ -33,6 +33,7 @@ from pyspark.sql.types import (
 
 from eventkit.functions import geo, times
 from eventkit.operators import patterns, rides, windows
+from eventkit.schemas import RIDE_EVENTS
 from eventkit.streaming.batches import BatchTables
 
 DISORDER_MICROS = 60 * times.MICROS_PER_SECOND
@@ -99,6 +100,40 @@ class EventTimeJob:
         self.tables.commit(batch_id, max_event_us=new_max if new_max is not None else None)
 
 
+class OnTimeEvents(EventTimeJob):
+    """Keeps the ride events that aren't late as a table, which other streams read.
+
+    An event is late if its time is before the watermark that it sees. The streams that
+    read the table need no more tolerance than ``DISORDER``.
+    """
+
+    DISORDER = "61 seconds"
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        _, prev_max = self._previous(batch_id)
+        marked, new_max = self._watermarked(batch.where("is_start is not null and event_time is not null"), prev_max)
+        on_time = marked.where(F.col("_wm_us").isNull() | (times.micros("event_time") >= F.col("_wm_us")))
+        self.tables.write("events", batch_id, on_time.select(*RIDE_EVENTS.fieldNames()))
+        self._commit(batch_id, new_max)
+        batch.unpersist()
+
+    def stream(self) -> DataFrame:
+        return self.tables.spark.readStream.schema(RIDE_EVENTS).parquet(self.tables.path("events", "*"))
+
+    def close_input(self, timeout_micros: int) -> None:
+        """End of input passes every deadline: adds an event of no kind that is later
+        than all of them."""
+        last = self.tables.committed()
+        max_us = self.tables.progress(last[-1]).get("max_event_us") if last else None
+        if max_us is None:
+            return
+        end = F.timestamp_micros(F.lit(max_us + timeout_micros + 10 * self.disorder))
+        given = {"ride_id": F.lit(0), "taxi_id": F.lit(0), "event_time": end}
+        row = [given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in RIDE_EVENTS]
+        self.tables.write("events", last[-1] + 1, self.tables.spark.range(1).select(*row))
+
+
 class PopularPlacesStream(EventTimeJob):
     """Counts each event in its windows still open at the event's watermark,
     keeps the open windows' counts as state, and appends each window once when
