@@ -92,15 +92,34 @@ def publishable(table: DataFrame) -> DataFrame:
     )
 
 
-def changelog_records(published: DataFrame, partition: int = 0) -> DataFrame:
-    """Payloads (:func:`publishable`) as records of the changelog, stamped with the
-    time of the query. Offsets follow the key's hash: unique, but with gaps."""
-    return published.select(
-        F.lit("updates").alias("topic"),
-        F.lit(partition).alias("partition"),
-        F.shiftrightunsigned(F.xxhash64("key"), 1).alias("offset"),
-        F.current_timestamp().alias("timestamp"),
+def missing_updates(table: DataFrame, records: DataFrame, topic: str = "updates") -> DataFrame:
+    """The records that a changelog lacks so that replaying it rebuilds ``table``: one for
+    each row whose key it doesn't have, or has with another latest value. Only rows
+    that read back unchanged are among them (:func:`unpublishable` has the others).
+
+    Returns the columns of a record with ``key`` and ``payload``. A key stays in its
+    partition, and a new one goes to any. Offsets go on after each partition's last one
+    without gaps, and the time is later than that of every record.
+    """
+    order = F.struct(*RECORD_ORDER)
+    held = valid_updates(topics.parse_changelog(topics.replay_from(records))).groupBy("key").agg(F.max_by(F.struct("value", "partition"), order).alias("_held"))
+    # One row for each partition of the topic.
+    ends = records.groupBy("partition").agg(F.max("offset").alias("last"), F.max("timestamp").alias("time")).orderBy("partition").collect()
+    partitions = F.array(*[F.lit(e.partition) for e in ends] or [F.lit(0)])
+    own = F.coalesce("_held.partition", F.get(partitions, F.pmod(F.xxhash64("key"), F.size(partitions)).cast("int")))
+    lacking = table.where(text.round_trips("key", "value")).join(held, "key", "left").where(~F.col("value").eqNullSafe(F.col("_held.value")))
+    numbered = scan.number_rows(lacking.select("key", text.changelog_payload("key", "value").alias("payload"), own.alias("partition")), ["partition", "key"], out="_n")
+    first = numbered.groupBy("partition").agg(F.min("_n").alias("_first"))
+    last = F.coalesce(*[F.when(F.col("partition") == e.partition, F.lit(e.last)) for e in ends], F.lit(-1))
+    later = F.lit(max(e.time for e in ends)) + F.expr("interval 1 millisecond") if ends else F.current_timestamp()
+    return numbered.join(F.broadcast(first), "partition").select(
+        F.lit(topic).alias("topic"),
+        F.col("partition").cast("int").alias("partition"),
+        (last + F.col("_n") - F.col("_first") + 1).cast("long").alias("offset"),
+        later.alias("timestamp"),
         F.encode("payload", "UTF-8").alias("value"),
+        "key",
+        "payload",
     )
 
 

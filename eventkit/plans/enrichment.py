@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventkit.operators import enrich, topics
-from eventkit.sources.tables import read_table, write_table
+from eventkit.schemas import TOPIC_RECORDS
+from eventkit.session import checkpoint_dir
+from eventkit.sources.tables import read_table, table_path, write_table
+from eventkit.streaming.batches import path_exists
 
 
 def _read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -85,10 +88,13 @@ def kv_table_upsert(
 ) -> DataFrame:
     """The store after merging the changelog updates made at or after ``since``.
 
-    With ``output`` the merged table is written there; write it to a new folder
-    rather than over ``kv_snapshot``, which the merge is still reading.
+    With ``output`` the merged table is written there, which may be ``kv_snapshot``
+    itself: the merged rows are in the checkpoint folder before anything is replaced.
     """
     merged = enrich.merge_updates(_read(spark, base_dir, "kv_snapshot"), updates(spark, base_dir), since)
+    if output is not None:
+        checkpoint_dir(spark)
+        merged = merged.checkpoint()
     return _written(spark, merged, output)
 
 
@@ -96,19 +102,43 @@ def store_log_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.store_log_drift(_read(spark, base_dir, "kv_snapshot"), latest_values(spark, base_dir))
 
 
+def _append_missing(spark: SparkSession, table: DataFrame, log: str | None, records: DataFrame) -> DataFrame:
+    """The updates that ``records`` lacks, appended to the folder ``log`` if there is one."""
+    checkpoint_dir(spark)
+    missing = enrich.missing_updates(table, records).checkpoint()  # before the log changes
+    if log is not None:
+        write_table(missing.select(*TOPIC_RECORDS.fieldNames()), log, mode="append")
+    return missing
+
+
 def publish_updates(
     spark: SparkSession, base_dir: str, changelog_output: str | None = None, quarantine_output: str | None = None
 ) -> DataFrame:
     """Table rows as changelog payloads; rows that would not read back are set
-    aside (to ``quarantine_output`` when given). ``changelog_output`` is a folder of
-    this publication's own in the changelog; publishing again replaces it."""
+    aside (to ``quarantine_output`` when given). With ``changelog_output``, the folder of
+    a changelog, the updates that it lacks are appended to it; so publishing the same
+    table again adds nothing."""
     table = _read(spark, base_dir, "kv_snapshot")
     if quarantine_output is not None:
         write_table(enrich.unpublishable(table), quarantine_output)
-    published = enrich.publishable(table)
     if changelog_output is not None:
-        write_table(enrich.changelog_records(published), changelog_output)
-    return published
+        held = path_exists(spark, changelog_output)
+        records = spark.read.schema(TOPIC_RECORDS).parquet(changelog_output) if held else spark.createDataFrame([], TOPIC_RECORDS)
+        _append_missing(spark, table, changelog_output, records)
+    return enrich.publishable(table)
+
+
+def changelog_repair(spark: SparkSession, base_dir: str, append: bool = False, quarantine_output: str | None = None) -> DataFrame:
+    """The updates that the changelog lacks so that replaying it rebuilds the store.
+
+    With ``append`` they are added to ``update_records``, so a second run finds none.
+    Store rows that need repair but would not read back go to ``quarantine_output``."""
+    table, records = _read(spark, base_dir, "kv_snapshot"), _read(spark, base_dir, "update_records")
+    if quarantine_output is not None:
+        drift = enrich.store_log_drift(table, latest_values(spark, base_dir)).where("kind != 'log_only'")
+        write_table(enrich.unpublishable(table.join(drift.select("key"), "key", "left_semi")), quarantine_output)
+    missing = _append_missing(spark, table, table_path(base_dir, "update_records") if append else None, records)
+    return missing.select("key", "payload", "partition", "offset", "timestamp")
 
 
 def offset_gaps(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -83,7 +83,12 @@ def follow_ups(
     no = F.lit(False)
     rows = events.where(F.col(key).isNotNull() & F.col(time).isNotNull()).withWatermark(time, disorder)
     rows = rows.select(
-        F.col(key).cast("string").alias("key"), F.col(time), times.micros(time).alias("at"), kind.cast("int").alias("kind"), F.coalesce(first, no).alias("first"), F.coalesce(second, no).alias("second")
+        F.col(key).cast("string").alias("key"),
+        F.col(time).alias("time"),
+        times.micros(time).alias("at"),
+        kind.cast("int").alias("kind"),
+        F.coalesce(first, no).alias("first"),
+        F.coalesce(second, no).alias("second"),
     )
     return rows.groupBy("key").transformWithState(FollowUps(timeout_micros), FOUND, "Append", "EventTime")
 

@@ -246,7 +246,7 @@ def test_lookup_keeps_every_message(spark):
     assert len(found) == 20 and sum(r.value is None for r in found) == 8
 
 
-def test_published_rows_read_back_and_replace_themselves(spark, tmp_path):
+def test_published_rows_read_back_and_are_added_once(spark, tmp_path):
     from eventkit.plans import enrichment
 
     table = spark.createDataFrame([("a", "b"), ("é", "ü"), ("c", "d:e")], "key string, value string")
