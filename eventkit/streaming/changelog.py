@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -199,18 +200,25 @@ class LivePoints:
         batch.unpersist()
 
 
-def start(rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True, mode: str = "update") -> StreamingQuery:
-    """Runs a stream with keyed state, such as :func:`enriched_stream`, from its
-    checkpoint on, and passes each batch to ``write(batch, batch_id)``."""
-    conf = rows.sparkSession.conf
-    before = conf.get(STATE_STORE)
-    conf.set(STATE_STORE, ROCKSDB)
-    try:  # a query keeps the settings that it started with
-        writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-        return writer.start()
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Streams that start in here keep their state in a store that can hold maps and
+    timers; a query keeps the settings that it started with."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
     finally:
-        conf.set(STATE_STORE, before)
+        spark.conf.set(STATE_STORE, before)
+
+
+def start(enriched: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Runs an :func:`enriched_stream` from its checkpoint on, and passes each batch to
+    ``write(batch, batch_id)``."""
+    writer = enriched.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
+    with keyed_state(enriched.sparkSession):
+        return writer.start()
 
 
 def start_table(

@@ -1,269 +1,142 @@
 """Event-time streams with a per-event watermark.
 
-Each event sees the watermark W = (greatest event time among earlier-arriving
-events that advance time) - allowed disorder. An event is late for a window or
-a timeout that W has already passed. Spark's built-in watermark only moves
-between micro-batches, so it would admit events that arrive in the same batch
-as the events that make them late; these jobs compute W per event inside each
-micro-batch instead (a distributed scan in arrival order) and carry the
-greatest event time across batches in the committed progress.
+Each event sees the watermark W = (greatest event time among earlier-arriving events)
+- allowed disorder. An event is late for a window or a timeout that W has already
+passed. Spark's own watermark only moves between micro-batches, so it would admit events
+that arrive in the same batch as the events that make them late. So these jobs have two
+steps: the first works out W for every event and writes what isn't late to a table; the
+second reads that table as a stream and keeps its state in Spark's state store.
 
 Batches must arrive in arrival-time order with equal arrival times in one
 batch, as a file replay cut on arrival time or a log delivers them.
-
-State is small tables versioned by ``batch_id``: the open window counts for
-popularity, and the events of the last timeout span for the ride patterns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (
-    BooleanType,
-    DoubleType,
-    FloatType,
-    IntegerType,
-    LongType,
-    StructField,
-    StructType,
-    TimestampType,
-)
 
 from eventkit.functions import geo, times
-from eventkit.operators import patterns, rides, windows
+from eventkit.operators import rides, windows
 from eventkit.schemas import RIDE_EVENTS
 from eventkit.streaming.batches import BatchTables
 
 DISORDER_MICROS = 60 * times.MICROS_PER_SECOND
-
-OPEN_WINDOWS = StructType(
-    [
-        StructField("cell_id", IntegerType()),
-        StructField("is_start", BooleanType()),
-        StructField("window_end_us", LongType()),
-        StructField("cnt", LongType()),
-    ]
-)
-POPULAR = StructType(
-    [
-        StructField("lon", DoubleType()),
-        StructField("lat", DoubleType()),
-        StructField("window_end_ms", LongType()),
-        StructField("is_start", BooleanType()),
-        StructField("cnt", LongType()),
-    ]
-)
-RIDE_STATE = StructType(
-    [
-        StructField("ride_id", LongType()),
-        StructField("is_start", BooleanType()),
-        StructField("event_time", TimestampType()),
-        StructField("start_lon", FloatType()),
-        StructField("start_lat", FloatType()),
-        StructField("end_lon", FloatType()),
-        StructField("end_lat", FloatType()),
-    ]
-)
-ALERTS = StructType(RIDE_STATE.fields[:1] + [StructField("start_time", TimestampType())] + RIDE_STATE.fields[3:])
-TIMEOUTS = StructType([StructField("ride_id", LongType()), StructField("start_time", TimestampType())])
+COUNTS = "batch bigint, cell_id int, is_start boolean, window_end timestamp, cnt bigint"
 
 
 class EventTimeJob:
-    """Shared per-batch bookkeeping: the previous committed batch, the greatest
-    event time so far, and each event's watermark."""
+    """The first step: writes a table of each batch and carries on the greatest event
+    time. A batch that is written again may reach the second step twice, which must
+    not count its rows again."""
+
+    table: str
 
     def __init__(self, spark: SparkSession, root: str, disorder_micros: int = DISORDER_MICROS):
         self.tables = BatchTables(spark, root)
         self.disorder = disorder_micros
 
-    def _previous(self, batch_id: int):
-        prev = self.tables.last_committed_before(batch_id)
-        max_us = self.tables.progress(prev).get("max_event_us")
-        return prev, max_us
-
-    def _watermarked(self, rows: DataFrame, prev_max_us) -> tuple[DataFrame, int | None]:
-        """Rows with ``_wm_us``, the watermark each row sees, and the greatest event
-        time so far."""
-        prior = windows.with_watermark_before(rows)
-        carried = F.lit(prev_max_us).cast("long") if prev_max_us is not None else F.lit(None).cast("long")
-        marked = prior.withColumn("_wm_us", F.greatest(F.col("_prior_us"), carried) - F.lit(self.disorder))
-        batch_max = rows.agg(F.max(times.micros("event_time"))).first()[0]
-        new_max = max([v for v in (prev_max_us, batch_max) if v is not None], default=None)
-        return marked, new_max
+    def _write(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows to write, from events with ``_wm_us``, the watermark each one sees."""
+        raise NotImplementedError
 
-    def _end_watermark(self, max_us):
-        return None if max_us is None else max_us - self.disorder
+    def _usable(self, batch: DataFrame) -> DataFrame:
+        raise NotImplementedError
 
-    def _commit(self, batch_id: int, new_max) -> None:
-        self.tables.commit(batch_id, max_event_us=new_max if new_max is not None else None)
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        usable = self._usable(batch).persist()
+        before = self.tables.progress(self.tables.last_committed_before(batch_id)).get("max_event_us")
+        carried = F.lit(before).cast("long")
+        marked = windows.with_watermark_before(usable).withColumn("_wm_us", F.greatest("_prior_us", carried) - F.lit(self.disorder))
+        self.tables.write(self.table, batch_id, self._write(marked, batch_id))
+        latest = usable.agg(F.max(times.micros("event_time"))).first()[0]
+        self.tables.commit(batch_id, max_event_us=max((t for t in (before, latest) if t is not None), default=None))
+        usable.unpersist()
+
+    def _close(self, schema: str, values: dict[str, Column], wait_micros: int, time: str) -> None:
+        """Adds a row that is later than all others by more than ``wait_micros``."""
+        committed = self.tables.committed()
+        latest = self.tables.progress(committed[-1]).get("max_event_us") if committed else None
+        if latest is None:
+            return
+        end = F.timestamp_micros(F.lit(latest + wait_micros + 60 * times.MICROS_PER_MINUTE + 2 * self.disorder))
+        empty = self.tables.spark.createDataFrame([], schema)
+        row = [(values | {time: end}).get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in empty.schema]
+        self.tables.write(self.table, committed[-1] + 1, self.tables.spark.range(1).select(*row))
 
 
 class OnTimeEvents(EventTimeJob):
-    """Keeps the ride events that aren't late as a table, which other streams read.
-
-    An event is late if its time is before the watermark that it sees. The streams that
-    read the table need no more tolerance than ``DISORDER``.
-    """
+    """Ride events that aren't late: their time isn't before the watermark they see. The
+    streams that read them need no more tolerance than ``DISORDER``, and repeated events
+    mustn't matter to them."""
 
+    table = "events"
     DISORDER = "61 seconds"
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        _, prev_max = self._previous(batch_id)
-        marked, new_max = self._watermarked(batch.where("is_start is not null and event_time is not null"), prev_max)
-        on_time = marked.where(F.col("_wm_us").isNull() | (times.micros("event_time") >= F.col("_wm_us")))
-        self.tables.write("events", batch_id, on_time.select(*RIDE_EVENTS.fieldNames()))
-        self._commit(batch_id, new_max)
-        batch.unpersist()
+    def _usable(self, batch: DataFrame) -> DataFrame:
+        return batch.where("is_start is not null and event_time is not null")
+
+    def _write(self, marked: DataFrame, batch_id: int) -> DataFrame:
+        on_time = F.col("_wm_us").isNull() | (times.micros("event_time") >= F.col("_wm_us"))
+        return marked.where(on_time).select(*RIDE_EVENTS.fieldNames())
 
     def stream(self) -> DataFrame:
-        return self.tables.spark.readStream.schema(RIDE_EVENTS).parquet(self.tables.path("events", "*"))
+        return self.tables.spark.readStream.schema(RIDE_EVENTS).parquet(self.tables.path(self.table, "*"))
 
     def close_input(self, timeout_micros: int) -> None:
-        """End of input passes every deadline: adds an event of no kind that is later
-        than all of them."""
-        last = self.tables.committed()
-        max_us = self.tables.progress(last[-1]).get("max_event_us") if last else None
-        if max_us is None:
-            return
-        end = F.timestamp_micros(F.lit(max_us + timeout_micros + 10 * self.disorder))
-        given = {"ride_id": F.lit(0), "taxi_id": F.lit(0), "event_time": end}
-        row = [given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in RIDE_EVENTS]
-        self.tables.write("events", last[-1] + 1, self.tables.spark.range(1).select(*row))
+        """End of input passes every deadline: adds an event of no kind after them."""
+        self._close(RIDE_EVENTS, {"ride_id": F.lit(0), "taxi_id": F.lit(0)}, timeout_micros, "event_time")
 
 
 class PopularPlacesStream(EventTimeJob):
-    """Counts each event in its windows still open at the event's watermark,
-    keeps the open windows' counts as state, and appends each window once when
-    the watermark closes it (or at end of input) if its count is above the
-    threshold."""
+    """Counts each batch's events in those of their windows that are open at the event's
+    watermark. :meth:`popular` adds the counts up and gives each window once, when it
+    closes, if its count is above the threshold."""
 
-    def __init__(self, spark, root, threshold: int = windows.THRESHOLD, grid: geo.Grid = geo.NYC):
+    table = "counts"
+
+    def __init__(self, spark: SparkSession, root: str, threshold: int = windows.THRESHOLD, grid: geo.Grid = geo.NYC):
         super().__init__(spark, root)
-        self.threshold = threshold
-        self.grid = grid
+        self.threshold, self.grid = threshold, grid
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        prev, prev_max = self._previous(batch_id)
-        state = (
-            self.tables.read_batch("open", prev, OPEN_WINDOWS) if prev is not None else spark.createDataFrame([], OPEN_WINDOWS)
-        )
-        usable = rides.usable_events(batch, self.grid)
-        marked, new_max = self._watermarked(usable, prev_max)
+    def _usable(self, batch: DataFrame) -> DataFrame:
+        return rides.usable_events(batch, self.grid)
+
+    def _write(self, marked: DataFrame, batch_id: int) -> DataFrame:
         us = times.micros("event_time")
         first_end = us - F.pmod(us, F.lit(windows.SLIDE_MICROS)) + F.lit(windows.SLIDE_MICROS)
-        ends = F.array(*[first_end + F.lit(i * windows.SLIDE_MICROS) for i in range(3)])
-        counted = (
+        ends = F.array(*[first_end + F.lit(i * windows.SLIDE_MICROS) for i in range(windows.WINDOW_MICROS // windows.SLIDE_MICROS)])
+        return (
             rides.with_cell(marked, self.grid)
-            .select("cell_id", "is_start", "_wm_us", F.explode(ends).alias("window_end_us"))
-            .where(F.col("_wm_us").isNull() | (F.col("window_end_us") > F.col("_wm_us")))
-            .groupBy("cell_id", "is_start", "window_end_us")
+            .select("cell_id", "is_start", "_wm_us", F.explode(ends).alias("_end"))
+            .where(F.col("_wm_us").isNull() | (F.col("_end") > F.col("_wm_us")))
+            .groupBy("cell_id", "is_start", "_end")
             .agg(F.count(F.lit(1)).alias("cnt"))
+            .select(F.lit(batch_id).cast("long").alias("batch"), "cell_id", "is_start", F.timestamp_micros("_end").alias("window_end"), "cnt")
         )
-        merged = state.unionByName(counted).groupBy("cell_id", "is_start", "window_end_us").agg(
-            F.sum("cnt").cast("long").alias("cnt")
-        ).persist()
-        end_wm = self._end_watermark(new_max)
-        closes = F.lit(False) if end_wm is None else F.col("window_end_us") <= F.lit(end_wm)
-        self.tables.write("popular", batch_id, self._popular(merged.where(closes)))
-        self.tables.write("open", batch_id, merged.where(~closes))
-        self._commit(batch_id, new_max)
-        merged.unpersist()
-        batch.unpersist()
 
-    def _popular(self, counts: DataFrame) -> DataFrame:
-        return counts.where(F.col("cnt") > self.threshold).select(
+    def popular(self) -> DataFrame:
+        # A window ends up to its length after its events, which may be late besides.
+        wait = f"{(windows.WINDOW_MICROS + self.disorder) // times.MICROS_PER_SECOND} seconds"
+        counts = self.tables.spark.readStream.schema(COUNTS).parquet(self.tables.path(self.table, "*")).withWatermark("window_end", wait)
+        group = ["cell_id", "is_start", "window_end"]
+        total = counts.dropDuplicatesWithinWatermark(["batch", *group]).groupBy(*group).agg(F.sum("cnt").alias("cnt"))
+        return total.where(F.col("cnt") > self.threshold).select(
             geo.cell_lon("cell_id", self.grid).alias("lon"),
             geo.cell_lat("cell_id", self.grid).alias("lat"),
-            (F.col("window_end_us") / 1000).cast("long").alias("window_end_ms"),
+            F.unix_millis("window_end").alias("window_end_ms"),
             "is_start",
             "cnt",
         )
 
     def close_input(self) -> None:
-        """End of input closes every window: append the open ones."""
-        last = self.tables.committed()
-        if not last:
-            return
-        final = last[-1] + 1
-        open_windows = self.tables.read_batch("open", last[-1], OPEN_WINDOWS)
-        self.tables.write("popular", final, self._popular(open_windows))
-        self.tables.write("open", final, open_windows.limit(0))
-        self._commit(final, self.tables.progress(last[-1]).get("max_event_us"))
-
-    def result(self) -> DataFrame:
-        return self.tables.read_all("popular", POPULAR)
-
-
-class LongRideStream(EventTimeJob):
-    """Long-ride alerts (``mode='alerts'``) or sequence-pattern timeouts
-    (``mode='timeouts'``) with event-time timeouts.
-
-    Late events are ignored. A START is decided once the watermark passes its
-    deadline, over the events kept as state: those of the last timeout span,
-    which hold every event that can still decide a pending START.
-    """
-
-    def __init__(self, spark, root, mode: str = "alerts", timeout_micros: int = patterns.TIMEOUT_MICROS):
-        super().__init__(spark, root)
-        if mode not in ("alerts", "timeouts"):
-            raise ValueError(mode)
-        self.mode = mode
-        self.timeout = timeout_micros
-
-    def _decide(self, events: DataFrame) -> DataFrame:
-        if self.mode == "alerts":
-            return patterns.long_ride_alerts(events, self.timeout)
-        return patterns.sequence_timeouts(events, self.timeout)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        prev, prev_max = self._previous(batch_id)
-        state = (
-            self.tables.read_batch("events", prev, RIDE_STATE) if prev is not None else spark.createDataFrame([], RIDE_STATE)
-        )
-        typed = rides.typed_events(batch)
-        marked, new_max = self._watermarked(typed, prev_max)
-        on_time = marked.where(F.col("_wm_us").isNull() | (times.micros("event_time") >= F.col("_wm_us")))
-        events = state.unionByName(on_time.select(*RIDE_STATE.fieldNames())).persist()
-        prev_wm = self._end_watermark(prev_max)
-        end_wm = self._end_watermark(new_max)
-        deadline = times.micros("start_time") + F.lit(self.timeout)
-        due = F.lit(False) if end_wm is None else deadline <= F.lit(end_wm)
-        if prev_wm is not None:
-            due = due & (deadline > F.lit(prev_wm))
-        self.tables.write(self.mode, batch_id, self._decide(events).where(due))
-        keep = F.lit(True) if end_wm is None else times.micros("event_time") > F.lit(end_wm - self.timeout)
-        self.tables.write("events", batch_id, events.where(keep))
-        self._commit(batch_id, new_max)
-        events.unpersist()
-        batch.unpersist()
-
-    def close_input(self) -> None:
-        """End of input passes every deadline: decide the STARTs still pending."""
-        last = self.tables.committed()
-        if not last:
-            return
-        final = last[-1] + 1
-        max_us = self.tables.progress(last[-1]).get("max_event_us")
-        events = self.tables.read_batch("events", last[-1], RIDE_STATE)
-        end_wm = self._end_watermark(max_us)
-        pending = F.lit(True) if end_wm is None else (times.micros("start_time") + F.lit(self.timeout) > F.lit(end_wm))
-        self.tables.write(self.mode, final, self._decide(events).where(pending))
-        self.tables.write("events", final, events.limit(0))
-        self._commit(final, max_us)
-
-    def result(self) -> DataFrame:
-        return self.tables.read_all(self.mode, ALERTS if self.mode == "alerts" else TIMEOUTS)
+        """End of input closes every window: adds an empty one after them."""
+        self._close(COUNTS, {"batch": F.lit(-1), "cnt": F.lit(0)}, windows.WINDOW_MICROS, "window_end")
 
 
-def start(df: DataFrame, job, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Run ``job`` on every micro-batch of ``df`` with the given checkpoint."""
+def start(df: DataFrame, job: EventTimeJob, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Run the first step on every micro-batch of ``df`` with the given checkpoint."""
     writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(job)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()

@@ -8,45 +8,62 @@ timeout comes out then, not at the end of the stream.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from eventkit.functions import times
-from eventkit.operators.patterns import TIMEOUT_MICROS
-from eventkit.streaming import changelog
+from eventkit.operators.patterns import COORDINATES, TIMEOUT_MICROS
+from eventkit.streaming import files
+from eventkit.streaming.changelog import keyed_state
+from eventkit.streaming.eventtime import OnTimeEvents
 
-FOUND = "key string, at bigint, kind int, status string, next_at bigint"
+FOUND = "key string, at bigint, kind int, status string, next_at bigint, carried array<double>"
+_EVENTS = "at array<bigint>, kind array<int>, first array<boolean>, second array<boolean>, decided array<boolean>, carried array<array<double>>"
+
+
+def _completest(carried: Sequence[float | None]) -> tuple:
+    """Sorts the values with the fewest nulls in front first, then the smallest."""
+    return tuple((x is None, x != x, x) for x in carried)
 
 
 class FollowUps(StatefulProcessor):
     """Decides each event that meets the first condition as soon as no earlier event of
     its key can arrive between it and the one that follows."""
 
-    def __init__(self, timeout_micros: int):
-        self.timeout = timeout_micros
+    def __init__(self, timeout_micros: int, adjacent: bool):
+        self.timeout, self.adjacent = timeout_micros, adjacent
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.events = handle.getValueState("events", "at array<bigint>, kind array<int>, first array<boolean>, second array<boolean>, decided array<boolean>")
+        self.events = handle.getValueState("events", _EVENTS)
+
+    def _followed(self, events: list[tuple]) -> Iterator[tuple[tuple, tuple | None]]:
+        """Each event with the next one, or the next one that meets the second condition."""
+        after, found = None, []
+        for event in reversed(events):
+            found.append((event, after))
+            if self.adjacent or event[3]:
+                after = event
+        return reversed(found)
 
     def _decide(self, key: tuple, events: list[tuple], watermark: int) -> Iterator[Row]:
         """Rows for the events that are settled: none can arrive any more between them
         and what follows, or before their deadline. Keeps what may still matter."""
         kept, waits = [], []
-        for event, after in zip(events, [*events[1:], None]):
-            at, kind, first, second, decided = event
+        for event, after in self._followed(events):
+            at, kind, first, second, decided, carried = event
             in_time = after is not None and after[0] < at + self.timeout
             settled = after[0] if in_time else at + self.timeout
             if first and not decided and settled < watermark:
                 status = "timed_out" if not in_time else "matched" if after[3] else "broken"
-                yield Row(key=key[0], at=at, kind=kind, status=status, next_at=after[0] if in_time else None)
+                yield Row(key=key[0], at=at, kind=kind, status=status, next_at=after[0] if in_time else None, carried=carried)
                 decided = True
             pending = first and not decided
             if pending or at >= watermark:
-                kept.append((at, kind, first, second, decided))
+                kept.append((at, kind, first, second, decided, carried))
                 waits += [settled] if pending else []
         for timer in list(self.handle.listTimers()):
             self.handle.deleteTimer(timer)
@@ -62,23 +79,34 @@ class FollowUps(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         held = {e[:2]: e for e in self._held()}
         for r in rows:
-            held.setdefault((r.at, r.kind), (r.at, r.kind, r.first, r.second, False))
-        yield from self._decide(key, sorted(held.values()), timerValues.getCurrentWatermarkInMs() * 1000)
+            old = held.get((r.at, r.kind), (r.at, r.kind, r.first, r.second, False, r.carried))
+            held[r.at, r.kind] = (*old[:5], list(min(old[5], r.carried, key=_completest)))
+        yield from self._decide(key, sorted(held.values(), key=lambda e: (e[0], e[1] or 0)), timerValues.getCurrentWatermarkInMs() * 1000)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         yield from self._decide(key, self._held(), timerValues.getCurrentWatermarkInMs() * 1000)
 
 
 def follow_ups(
-    events: DataFrame, first: Column, second: Column, key: str, time: str, kind: Column, timeout_micros: int = TIMEOUT_MICROS, disorder: str = "60 seconds"
+    events: DataFrame,
+    first: Column,
+    second: Column,
+    key: str,
+    time: str,
+    kind: Column,
+    timeout_micros: int = TIMEOUT_MICROS,
+    disorder: str = "60 seconds",
+    adjacent: bool = True,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """For each event of a stream that meets ``first``: ``key`` (as text), ``at`` and
-    ``kind``, with ``status`` and ``next_at`` as the batch form has them; times are in
-    microseconds.
+    ``kind``, with ``status`` and ``next_at`` as the batch form has them, and the numbers
+    in the columns ``carried``; times are in microseconds.
 
     A key's events are ordered by ``time`` and, at equal times, by the whole number
     ``kind``; events equal in both are one. Events may come out of order by less than
-    ``disorder``; later ones are left out.
+    ``disorder``; later ones are left out. Unless the follow-up must be ``adjacent``,
+    events that don't meet ``second`` may lie in between, and none is 'broken'.
     """
     no = F.lit(False)
     rows = events.where(F.col(key).isNotNull() & F.col(time).isNotNull()).withWatermark(time, disorder)
@@ -89,10 +117,31 @@ def follow_ups(
         kind.cast("int").alias("kind"),
         F.coalesce(first, no).alias("first"),
         F.coalesce(second, no).alias("second"),
+        F.array(*[F.col(c).cast("double") for c in carried]).cast("array<double>").alias("carried"),
     )
-    return rows.groupBy("key").transformWithState(FollowUps(timeout_micros), FOUND, "Append", "EventTime")
+    return rows.groupBy("key").transformWithState(FollowUps(timeout_micros, adjacent), FOUND, "Append", "EventTime")
+
+
+def _unfinished(events: DataFrame, timeout_micros: int, adjacent: bool, carried: Sequence[str] = ()) -> DataFrame:
+    is_end = ~F.col("is_start")
+    found = follow_ups(events, F.col("is_start"), is_end, "ride_id", "event_time", is_end, timeout_micros, OnTimeEvents.DISORDER, adjacent, carried)
+    of = [F.get("carried", F.lit(k)).cast("float").alias(c) for k, c in enumerate(carried)]
+    return found.where("status = 'timed_out'").select(F.col("key").cast("long").alias("ride_id"), F.timestamp_micros("at").alias("start_time"), *of)
+
+
+def long_ride_alerts(events: DataFrame, timeout_micros: int = TIMEOUT_MICROS) -> DataFrame:
+    """The STARTs of a stream of on-time events that no END of their ride follows before
+    the timeout, as :func:`eventkit.operators.patterns.long_ride_alerts` has them."""
+    return _unfinished(events, timeout_micros, adjacent=False, carried=COORDINATES)
+
+
+def long_ride_timeouts(events: DataFrame, timeout_micros: int = TIMEOUT_MICROS) -> DataFrame:
+    """The STARTs of a stream of on-time events that no event of their ride follows
+    before the timeout."""
+    return _unfinished(events, timeout_micros, adjacent=True)
 
 
-def start(found: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Runs :func:`follow_ups` and passes each batch's rows to ``write(rows, batch_id)``."""
-    return changelog.start(found, write, checkpoint, available_now, mode="append")
+def start(found: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Appends the rows of a stream with keyed state to a Parquet table, each once."""
+    with keyed_state(found.sparkSession):
+        return files.append_to_table(found, output, checkpoint, available_now)

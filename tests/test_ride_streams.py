@@ -35,15 +35,16 @@ def test_follow_ups_equal_the_batch_result_however_batches_are_cut(spark, tmp_pa
     rows = sorted(rows + rows[:20], key=lambda r: r[1])
     close = [("a", T0 + dt.timedelta(days=9), 9)]  # passes every deadline
     first, second, timeout = F.col("what") == 0, F.col("what") == 1, 30 * 60_000_000
-    schema, seen = "who string, at timestamp, what int", []
+    schema = "who string, at timestamp, what int"
     for number, part in enumerate((rows[:90], rows[90:100], rows[100:], close)):
         rng.shuffle(part)
         spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{tmp_path}/src/{number}")
         events = spark.readStream.schema(schema).parquet(f"{tmp_path}/src/*")
         found = sequences.follow_ups(events, first, second, "who", "at", F.col("what"), timeout, disorder="1 minute")
-        sequences.start(found, lambda batch, _: seen.extend(tuple(r) for r in batch.collect()), f"{tmp_path}/ck").awaitTermination()
+        sequences.start(found.drop("carried"), f"{tmp_path}/out", f"{tmp_path}/ck").awaitTermination()
         if number == 2:
-            assert len(seen) > 50  # they don't wait for the end
+            assert spark.read.parquet(f"{tmp_path}/out").count() > 50  # they don't wait for the end
+    seen = [tuple(r) for r in spark.read.parquet(f"{tmp_path}/out").collect()]
     batch = patterns.follow_ups(spark.createDataFrame(rows, schema), first, second, "who", "at", ["what"], timeout)
     in_time = F.when(F.col("status") != "timed_out", F.unix_micros("next_time"))
     assert sorted(seen, key=str) == sorted(map(tuple, batch.select("who", F.unix_micros("at"), "what", "status", in_time).collect()), key=str)

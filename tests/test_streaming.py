@@ -4,9 +4,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from eventkit.operators import patterns
 from eventkit.schemas import RIDE_EVENTS, TOPIC_RECORDS
 from eventkit.streaming import enrichment as stream_enrich
-from eventkit.streaming import changelog, eventtime, files
+from eventkit.streaming import changelog, eventtime, files, sequences
 
 T0 = dt.datetime(2024, 1, 1)  # naive UTC: the test process runs with TZ=UTC
 
@@ -37,9 +38,10 @@ def test_popular_places_stream_drops_late_rows_per_event(spark, tmp_path):
     job = eventtime.PopularPlacesStream(spark, root, threshold=0)
     eventtime.start(files.stream_rides(spark, f"{src}/*"), job, str(tmp_path / "ck")).awaitTermination()
     job.close_input()
+    files.append_to_table(job.popular(), str(tmp_path / "out"), str(tmp_path / "follow")).awaitTermination()
     base = int(T0.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
     got = sorted(
-        ((r.window_end_ms - base) // 60_000, r.cnt) for r in job.result().where(F.col("lon") < -73.95).collect()
+        ((r.window_end_ms - base) // 60_000, r.cnt) for r in spark.read.parquet(str(tmp_path / "out")).where(F.col("lon") < -73.95).collect()
     )
     assert got == [(5, 1), (10, 1), (15, 2)]
 
@@ -56,13 +58,20 @@ def test_long_ride_alerts_stream_resumes_and_ignores_late_ends(spark, tmp_path):
         [ride(3, False, at(hours=1), at(hours=5, minutes=1))],
         [ride(9, False, at(hours=5, minutes=5), at(hours=5, minutes=6))],
     ]
-    job = eventtime.LongRideStream(spark, root, "alerts")
+    job, out = eventtime.OnTimeEvents(spark, root), str(tmp_path / "out")
+
+    def watch():
+        sequences.start(sequences.long_ride_alerts(job.stream()), out, str(tmp_path / "follow")).awaitTermination()
+        return sorted(r.ride_id for r in spark.read.parquet(out).collect())
+
     write_batches(spark, src, first, RIDE_EVENTS)
     eventtime.start(files.stream_rides(spark, f"{src}/*"), job, ck).awaitTermination()
+    assert watch() == []
     write_batches(spark, src, second, RIDE_EVENTS, start=len(first))
     eventtime.start(files.stream_rides(spark, f"{src}/*"), job, ck).awaitTermination()
-    job.close_input()
-    assert sorted(r.ride_id for r in job.result().collect()) == [2, 3]
+    assert watch() == [2, 3]  # before the input ends
+    job.close_input(patterns.TIMEOUT_MICROS)
+    assert watch() == [2, 3]
 
 
 def test_changelog_points_survive_a_retried_batch(spark, tmp_path):
