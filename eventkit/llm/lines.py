@@ -88,6 +88,8 @@ def remove_repeated_lines(docs: DataFrame, words: int = WORDS) -> DataFrame:
         removed = [None if new is None else text.as_py().count("\n") + 1 - (new.count("\n") + 1 if new else 0) for text, new in zip(texts, kept)]
         return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(removed, pa.int32())], ["text", "removed"])
 
+    # A later filter on the new text would run a second copy of this function beside the first.
+    cut = cut.asNondeterministic()
     checkpoint_dir(docs.sparkSession)
     key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("of"))
     occurrences = docs.select(key.alias("doc"), F.inline(prints_of("text"))).checkpoint()
@@ -106,11 +108,12 @@ def remove_repeated_lines(docs: DataFrame, words: int = WORDS) -> DataFrame:
         .where((F.col("doc") > F.col("_from.doc")) | (F.col("first") > F.col("_from.last")))
         .groupBy("doc")
         .agg(F.collect_list(F.struct("first", "last")).alias("_runs"))
-        .select(F.col("doc.id").alias("_id"), F.col("doc.of").alias("_of"), "_runs")
         .checkpoint()
     )
-    changed = F.col("_runs").isNotNull()
-    joined = docs.join(gone, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_of")), "left")
-    result = joined.withColumn("_cut", cut(F.when(changed, F.col("text")), F.col("_runs")))
-    others = {c: F.col(c) for c in docs.columns if c != "lines_removed"} | {"text": F.when(changed, F.col("_cut.text")).otherwise(F.col("text"))}
-    return result.select(*[column.alias(c) for c, column in others.items()], F.coalesce("_cut.removed", F.lit(0)).alias("lines_removed"))
+    # Each row stays in one column, so its own columns may have any name.
+    changed, text = F.col("_runs").isNotNull(), F.col("row.text")
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
+    joined = rows.join(gone, F.col("row.doc_id").eqNullSafe(F.col("doc.id")) & (F.xxhash64(text) == F.col("doc.of")), "left")
+    result = joined.select("row", changed.alias("changed"), cut(F.when(changed, text), F.col("_runs")).alias("cut"))
+    others = {c: F.col("row").getField(c) for c in docs.columns if c != "lines_removed"} | {"text": F.when(F.col("changed"), F.col("cut.text")).otherwise(text)}
+    return result.select(*[column.alias(c) for c, column in others.items()], F.coalesce("cut.removed", F.lit(0)).alias("lines_removed"))

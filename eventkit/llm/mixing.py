@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from eventkit.session import checkpoint_dir, shuffle_partitions
 
+# Rates of so many bytes at most are sent to every task; more are joined by source.
+_SENT_BYTES = 16 << 20
 # Larger rates are drawn as a sum of several draws: exp(-rate) must not vanish.
 _LARGEST_RATE = 500
 
@@ -65,17 +67,20 @@ def mix_sources(docs: DataFrame, weights: DataFrame, seed: int = 0) -> DataFrame
         lambda s, n: F.struct((s["p"] * rate / n).alias("p"), F.concat(s["sums"], F.array(F.element_at(s["sums"], -1) + s["p"] * rate / n)).alias("sums")),
         lambda s: s["sums"],
     )
-    rates = repetition_rates(source_sizes(docs).checkpoint(), weights).withColumn("parts", parts).select(F.col("source").alias("_source"), "parts", step.alias("_sums")).checkpoint()
-
-    row = [F.lit(seed), F.col("doc_id"), F.col("text")]
-    drawn = F.aggregate(F.sequence(F.lit(1), F.col("parts").cast("int")), F.lit(0), lambda n, part: n + F.size(F.filter("_sums", lambda below: below <= _point(*row, part))))
-    copies = docs.join(rates, docs["source"].eqNullSafe(F.col("_source"))).withColumn("_copies", drawn).where("_copies > 0")
+    rates = repetition_rates(source_sizes(docs).checkpoint(), weights).withColumn("parts", parts).select("source", "parts", step.alias("sums")).checkpoint()
+    size = rates.agg(F.sum(F.size("sums") * 8 + F.coalesce(F.octet_length("source"), F.lit(0)) + 64)).first()[0] or 0
+
+    # Each row stays in one column, so its own columns may have any name.
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
+    row = [F.lit(seed), F.col("row.doc_id"), F.col("row.text")]
+    drawn = F.aggregate(F.sequence(F.lit(1), F.col("parts").cast("int")), F.lit(0), lambda n, part: n + F.size(F.filter("sums", lambda below: below <= _point(*row, part))))
+    joined = rows.join(F.broadcast(rates) if size <= _SENT_BYTES else rates, F.col("row.source").eqNullSafe(F.col("source")))
+    copies = joined.select("row", F.posexplode(F.array_repeat(F.lit(0), drawn)).alias("before", "nothing")).select("row", (F.col("before") + 1).alias("copy"))
     # A copy's place is random, and so is the task that it goes to.
     place = F.xxhash64(*row, "copy", F.lit("place"))
     return (
-        copies.select(*[c for c in docs.columns if c != "copy"], F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("copy"))
-        .withColumn("_place", place)
-        .repartition(shuffle_partitions(spark), "_place")
-        .sortWithinPartitions("_place")
-        .drop("_place")
+        copies.withColumn("place", place)
+        .repartition(shuffle_partitions(spark), "place")
+        .sortWithinPartitions("place")
+        .select(*[F.col("row").getField(c).alias(c) for c in docs.columns if c != "copy"], "copy")
     )

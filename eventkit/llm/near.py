@@ -286,8 +286,10 @@ def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80)
     found = near_duplicates(docs, words, percent).where("doc_id is not null").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_of"), "kept").checkpoint()
     gone = found.where("not kept").select("_id", "_of")
     repeated = found.where("kept").groupBy("_id", "_of").count().where("count > 1").select("_id", "_of").checkpoint()
-    same_row = (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_of"))
-    kept = docs.join(gone.union(repeated), same_row, "left_anti")
+    # Columns are taken from their table: those of docs may have any name.
+    same_row = lambda found: (docs["doc_id"] == found["_id"]) & (F.xxhash64(docs["text"]) == found["_of"])
+    left_out = gone.union(repeated)
+    kept = docs.join(left_out, same_row(left_out), "left_anti")
     if repeated.isEmpty():
         return kept  # as it should be; else the texts are read and moved once more
-    return kept.unionByName(docs.join(repeated, same_row, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return kept.unionByName(docs.join(repeated, same_row(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))

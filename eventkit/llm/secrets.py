@@ -153,8 +153,12 @@ def scan(docs: DataFrame, model: RandomnessModel, text: str = "text", threshold:
             value = value.as_py() or ""
             base = pattern_spans(value)
             rows.append(base)
+            at, reached = 0, 0  # matches that begin before the token's end, and the last place they cover
             for m in TOKEN.finditer(value):
-                if all(end <= m.start() or start >= m.end() for start, end, _ in base):
+                while at < len(base) and base[at][0] < m.end():
+                    reached = max(reached, base[at][1])
+                    at += 1
+                if reached <= m.start():
                     candidates.append(m.group())
                     of.append((row, m.start(), m.end()))
         extra: dict[int, list[tuple[int, int, str]]] = {}

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from eventkit.session import checkpoint_dir
 
-_REFERENCE = r'\{"result_of":"([^"]*)"\}'
+# In canonical JSON; inside a string, the quotes would have backslashes before them.
+_REFERENCE = r'\{"result_of":("[^"\\]*+(?:\\.[^"\\]*+)*+")\}'
 
 
-def canonical_json(text: Column) -> Column:
-    """The JSON value without blanks and with the keys of all objects in order; null
-    if the text isn't JSON or names a key twice."""
-    return F.to_json(F.try_parse_json(text))
+def _parsed(text: Column | str) -> Column:
+    """The JSON value; null if the text isn't JSON or names a key twice. Strings may be
+    longer than the 20 million characters that Spark's JSON functions accept by default."""
+    return F.from_json(text, "variant", {"maxStringLen": str((1 << 31) - 1)})
 
 
 def argument_errors(name: Column, arguments: Column, schemas: Mapping[str, Mapping[str, str]]) -> Column:
@@ -84,11 +85,11 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping[str, str]
     """
     checkpoint_dir(messages.sparkSession)
     parsed = messages.where("role in ('call', 'result') and conv_id is not null and turn is not null").select(
-        "conv_id", "turn", "role", F.try_parse_json("text").alias("_body")
+        "conv_id", "turn", "role", _parsed("text").alias("_body")
     )
     kept = parsed.select("conv_id", "turn", "role", F.try_variant_get("_body", "$.id", "string").alias("call_id"), F.to_json("_body").alias("body")).where("call_id is not null")
     first = kept.groupBy("conv_id", "call_id", "role").agg(F.min(F.struct("turn", "body")).alias("_m")).select("conv_id", "call_id", "role", "_m.*").checkpoint()
-    body = F.try_parse_json("body")
+    body = _parsed("body")
     arguments = F.try_variant_get(body, "$.arguments", "variant")
     calls = first.where("role = 'call'").select(
         "conv_id",
@@ -96,14 +97,16 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping[str, str]
         F.col("turn").alias("call_turn"),
         F.try_variant_get(body, "$.name", "string").alias("name"),
         F.to_json(arguments).alias("arguments"),
-        F.regexp_extract_all(F.coalesce(F.to_json(arguments), F.lit("")), F.lit(_REFERENCE), 1).alias("uses"),
+        F.transform(
+            F.regexp_extract_all(F.coalesce(F.to_json(arguments), F.lit("")), F.lit(_REFERENCE), 1), lambda found: F.try_variant_get(_parsed(found), "$", "string")
+        ).alias("uses"),
     )
     results = first.where("role = 'result'").select(
         "conv_id", "call_id", F.col("turn").alias("result_turn"), F.to_json(F.try_variant_get(body, "$.content", "variant")).alias("content")
     )
     linked = calls.join(_ordered(calls), ["conv_id", "call_id"], "left").join(results, ["conv_id", "call_id"], "full")
     called, answered = F.col("call_turn").isNotNull(), F.col("result_turn").isNotNull()
-    values = [("arguments", F.try_parse_json("arguments")), ("id", F.col("call_id")), ("name", F.col("name")), ("result", F.try_parse_json("content"))]
+    values = [("arguments", _parsed("arguments")), ("id", F.col("call_id")), ("name", F.col("name")), ("result", _parsed("content"))]
     return linked.select(
         "conv_id",
         "call_id",
@@ -111,6 +114,6 @@ def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping[str, str]
         "result_turn",
         "level",
         F.when(called & answered, "linked").when(called, "unanswered").otherwise("orphan").alias("status"),
-        F.when(called, argument_errors(F.col("name"), F.try_parse_json("arguments"), schemas)).alias("errors"),
+        F.when(called, argument_errors(F.col("name"), _parsed("arguments"), schemas)).alias("errors"),
         F.to_json(F.struct(*[value.alias(key) for key, value in values])).alias("json"),
     )

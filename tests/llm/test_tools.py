@@ -84,3 +84,18 @@ def test_calls_follow_those_they_use(spark):
 
 def test_empty_table(spark):
     assert linked(spark, []) == {}
+
+
+def test_ids_may_hold_any_character(spark):
+    first, second = 'say "a\\b"', "tab\t{}é"
+    rows = [call(1, 0, "last", query={"result_of": second}), call(1, 1, second, query={"result_of": first}), call(1, 2, first, query="{\"result_of\":\"last\"}")]
+    found = linked(spark, rows)
+    assert {key[1]: row.level for key, row in found.items()} == {first: 0, second: 1, "last": 2}
+    assert all(row.errors == [] for row in found.values())
+
+
+def test_very_long_calls_and_results_are_kept(spark):
+    text = "x" * (21 << 20)
+    found = linked(spark, [call(1, 0, "x", query=text), result(1, 1, "x", text)])[1, "x"]
+    assert found.status == "linked" and found.errors == []
+    assert json.loads(found.json) == {"arguments": {"query": text}, "id": "x", "name": "search", "result": text}
