@@ -12,20 +12,25 @@ from pyspark.sql import functions as F
 
 from eventkit.llm import language, lines, mixing, near
 from eventkit.llm.jobs import pack_documents
-from eventkit.session import scratch_dir
+from eventkit.session import checkpoint_dir, scratch_dir
 from eventkit.sources.tables import table_path
 
 # Below this probability a text's language is a guess.
 LEAST_LANGUAGE_SCORE = 0.5
 # Stranger texts are in none of the languages, even if one of them is the likeliest.
 MOST_STRANGE = 1.0
+# Ordinary texts have about as many common words of their language as its other texts, 1.
+LEAST_FAMILIAR = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without any letter, those whose language isn't clear, and those
     in a language that no document states. The model learns from the languages that the
     documents state."""
-    return docs.where(language.in_known_language(docs, language.train(docs), LEAST_LANGUAGE_SCORE, MOST_STRANGE))
+    checkpoint_dir(spark)
+    sample = language.training_texts(docs)[0].checkpoint()
+    model, words = language.train(sample), language.vocabularies(sample)
+    return docs.where(language.in_known_language(docs, model, LEAST_LANGUAGE_SCORE, MOST_STRANGE, known_words=words, least_familiar=LEAST_FAMILIAR))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
