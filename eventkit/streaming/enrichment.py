@@ -19,6 +19,7 @@ from eventkit.operators import enrich, topics
 from eventkit.schemas import KV_TABLE
 from eventkit.streaming.batches import BatchTables
 from eventkit.streaming.files import distinct_records
+from eventkit.streaming.state import keyed_state
 
 ENRICHED = StructType(
     [
@@ -36,7 +37,8 @@ LATEST = StructType(
 def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, mode: str = "append") -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(fn)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start()
+    with keyed_state(df.sparkSession):
+        return writer.start()
 
 
 class LookupWriter:
