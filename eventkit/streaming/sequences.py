@@ -1,90 +1,96 @@
 """What follows an event of one kind, watched live: two-step sequences on a stream.
 
 The stream form of :func:`eventkit.operators.patterns.follow_ups`. Spark's state store
-holds the events of each key that may still matter: those after the watermark, and those
-that wait for a follow-up. A timer per key fires when its next deadline has passed, so a
-timeout comes out then, not at the end of the stream.
+holds the events that may still matter: those after the watermark, and those that wait
+for a follow-up. Keys share a state in groups, whose events are worked out together. A
+group's timer fires when its next deadline has passed, so a timeout comes out then, not
+at the end of the stream.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from eventkit.functions import times
 from eventkit.operators.patterns import COORDINATES, TIMEOUT_MICROS
 from eventkit.streaming import files
-from eventkit.streaming.changelog import keyed_state
 from eventkit.streaming.eventtime import OnTimeEvents
+from eventkit.streaming.state import GROUPS, group_of, packed, unpacked
 
-FOUND = "key string, at bigint, kind int, status string, next_at bigint, carried array<double>"
-_EVENTS = "at array<bigint>, kind array<int>, first array<boolean>, second array<boolean>, decided array<boolean>, carried array<array<double>>"
-
-
-def _completest(carried: Sequence[float | None]) -> tuple:
-    """Sorts the values with the fewest nulls in front first, then the smallest."""
-    return tuple((x is None, x != x, x) for x in carried)
+_NO_KIND = -(2**40)  # sorts a missing kind first
 
 
 class FollowUps(StatefulProcessor):
     """Decides each event that meets the first condition as soon as no earlier event of
-    its key can arrive between it and the one that follows."""
+    its key can arrive between it and the one that follows. ``numbers`` names the columns
+    of carried numbers; bit k of ``gaps`` is set if the k-th is null."""
 
-    def __init__(self, timeout_micros: int, adjacent: bool):
-        self.timeout, self.adjacent = timeout_micros, adjacent
+    def __init__(self, timeout_micros: int, adjacent: bool, numbers: Sequence[str]):
+        self.timeout, self.adjacent, self.numbers = timeout_micros, adjacent, list(numbers)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.events = handle.getValueState("events", _EVENTS)
-
-    def _followed(self, events: list[tuple]) -> Iterator[tuple[tuple, tuple | None]]:
-        """Each event with the next one, or the next one that meets the second condition."""
-        after, found = None, []
-        for event in reversed(events):
-            found.append((event, after))
-            if self.adjacent or event[3]:
-                after = event
-        return reversed(found)
-
-    def _decide(self, key: tuple, events: list[tuple], watermark: int) -> Iterator[Row]:
+        self.events = handle.getValueState("events", "rows binary")
+
+    def _in_order(self, events: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
+        """The distinct events by key, time and kind, and a number for each one's key. Of
+        a repeated event's rows, the one with the most complete, then smallest, numbers."""
+        keys = pd.factorize(events["key"])[0]
+        gaps = events["gaps"].to_numpy()
+        numbers = [x for k, c in enumerate(self.numbers) for x in (gaps >> k & 1, events[c].to_numpy())]
+        order = np.lexsort([*reversed(numbers), events["kind"].to_numpy(), events["at"].to_numpy(), keys])
+        events, keys = events.iloc[order], keys[order]
+        event = np.stack([keys, events["at"].to_numpy(), events["kind"].to_numpy()])
+        once = np.flatnonzero(np.append(True, (event[:, 1:] != event[:, :-1]).any(axis=0)))
+        decided = np.logical_or.reduceat(events["decided"].to_numpy(dtype=bool), once)
+        return events.iloc[once].assign(decided=decided), keys[once]
+
+    def _followed(self, keys: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether an event has a next one, or a next one that meets the second condition,
+        and its place."""
+        end = len(keys)
+        places = np.where(second | self.adjacent, np.arange(end), end)
+        after = np.append(np.minimum.accumulate(places[::-1])[::-1][1:], end)
+        place = np.minimum(after, end - 1)
+        return (after < end) & (keys[place] == keys), place
+
+    def _decide(self, events: pd.DataFrame, watermark: int) -> Iterator[pd.DataFrame]:
         """Rows for the events that are settled: none can arrive any more between them
         and what follows, or before their deadline. Keeps what may still matter."""
-        kept, waits = [], []
-        for event, after in self._followed(events):
-            at, kind, first, second, decided, carried = event
-            in_time = after is not None and after[0] < at + self.timeout
-            settled = after[0] if in_time else at + self.timeout
-            if first and not decided and settled < watermark:
-                status = "timed_out" if not in_time else "matched" if after[3] else "broken"
-                yield Row(key=key[0], at=at, kind=kind, status=status, next_at=after[0] if in_time else None, carried=carried)
-                decided = True
-            pending = first and not decided
-            if pending or at >= watermark:
-                kept.append((at, kind, first, second, decided, carried))
-                waits += [settled] if pending else []
+        events, keys = self._in_order(events)
+        at, first, second, decided = (events[c].to_numpy() for c in ("at", "first", "second", "decided"))
+        followed, after = self._followed(keys, second.astype(bool))
+        in_time = followed & (at[after] < at + self.timeout)
+        settled = np.where(in_time, at[after], at + self.timeout)
+        open_ = first.astype(bool) & ~decided
+        found = open_ & (settled < watermark)
+        pending = open_ & ~found
+        kept = pending | (at >= watermark)
         for timer in list(self.handle.listTimers()):
             self.handle.deleteTimer(timer)
-        if kept:
-            self.events.update(tuple(map(list, zip(*kept))))
-            self.handle.registerTimer(min(waits, default=kept[-1][0]) // 1000 + 1)
+        if kept.any():
+            self.events.update(packed(events.assign(decided=decided | found)[kept]))
+            self.handle.registerTimer(int(settled[pending].min() if pending.any() else at[kept].max()) // 1000 + 1)
         elif self.events.exists():
             self.events.clear()
+        if found.any():
+            status = np.select([~in_time, second[after].astype(bool)], ["timed_out", "matched"], "broken")
+            yield events.assign(status=status, next_at=at[after])[found][["key", "at", "kind", "status", "next_at", "gaps", *self.numbers]]
 
-    def _held(self) -> list[tuple]:
-        return list(zip(*self.events.get())) if self.events.exists() else []
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        held = [unpacked(self.events.get())] if self.events.exists() else []
+        arrived = [r.drop(columns=["group", "time"]).assign(decided=False) for r in rows]
+        yield from self._decide(pd.concat([*held, *arrived]), timerValues.getCurrentWatermarkInMs() * 1000)
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        held = {e[:2]: e for e in self._held()}
-        for r in rows:
-            old = held.get((r.at, r.kind), (r.at, r.kind, r.first, r.second, False, r.carried))
-            held[r.at, r.kind] = (*old[:5], list(min(old[5], r.carried, key=_completest)))
-        yield from self._decide(key, sorted(held.values(), key=lambda e: (e[0], e[1] or 0)), timerValues.getCurrentWatermarkInMs() * 1000)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        yield from self._decide(key, self._held(), timerValues.getCurrentWatermarkInMs() * 1000)
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if self.events.exists():
+            yield from self._decide(unpacked(self.events.get()), timerValues.getCurrentWatermarkInMs() * 1000)
 
 
 def follow_ups(
@@ -98,6 +104,7 @@ def follow_ups(
     disorder: str = "60 seconds",
     adjacent: bool = True,
     carried: Sequence[str] = (),
+    groups: int = GROUPS,
 ) -> DataFrame:
     """For each event of a stream that meets ``first``: ``key`` (as text), ``at`` and
     ``kind``, with ``status`` and ``next_at`` as the batch form has them, and the numbers
@@ -109,17 +116,31 @@ def follow_ups(
     events that don't meet ``second`` may lie in between, and none is 'broken'.
     """
     no = F.lit(False)
+    # Where a number is null is kept beside it: a task can't tell it from NaN.
+    numbers = [f"number{k}" for k in range(len(carried))]
+    gaps = sum([F.col(c).isNull().cast("long") * 2**k for k, c in enumerate(carried)], F.lit(0).cast("long"))
     rows = events.where(F.col(key).isNotNull() & F.col(time).isNotNull()).withWatermark(time, disorder)
     rows = rows.select(
+        group_of(F.col(key).cast("string"), groups=groups).alias("group"),
         F.col(key).cast("string").alias("key"),
         F.col(time).alias("time"),
         times.micros(time).alias("at"),
-        kind.cast("int").alias("kind"),
+        F.coalesce(kind.cast("int").cast("long"), F.lit(_NO_KIND)).alias("kind"),
         F.coalesce(first, no).alias("first"),
         F.coalesce(second, no).alias("second"),
-        F.array(*[F.col(c).cast("double") for c in carried]).cast("array<double>").alias("carried"),
+        gaps.alias("gaps"),
+        *[F.col(c).cast("double").alias(n) for c, n in zip(carried, numbers)],
+    )
+    schema = "key string, at bigint, kind bigint, status string, next_at bigint, gaps bigint" + "".join(f", {n} double" for n in numbers)
+    found = rows.groupBy("group").transformWithStateInPandas(FollowUps(timeout_micros, adjacent, numbers), schema, "Append", "EventTime")
+    return found.select(
+        "key",
+        "at",
+        F.when(F.col("kind") != _NO_KIND, F.col("kind")).cast("int").alias("kind"),
+        "status",
+        F.when(F.col("status") != "timed_out", F.col("next_at")).alias("next_at"),
+        F.array(*[F.when(F.col("gaps").bitwiseAND(2**k) == 0, F.coalesce(n, F.lit(float("nan")))) for k, n in enumerate(numbers)]).cast("array<double>").alias("carried"),
     )
-    return rows.groupBy("key").transformWithState(FollowUps(timeout_micros, adjacent), FOUND, "Append", "EventTime")
 
 
 def _unfinished(events: DataFrame, timeout_micros: int, adjacent: bool, carried: Sequence[str] = ()) -> DataFrame:
@@ -143,5 +164,4 @@ def long_ride_timeouts(events: DataFrame, timeout_micros: int = TIMEOUT_MICROS)
 
 def start(found: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Appends the rows of a stream with keyed state to a Parquet table, each once."""
-    with keyed_state(found.sparkSession):
-        return files.append_to_table(found, output, checkpoint, available_now)
+    return files.append_to_table(found, output, checkpoint, available_now)

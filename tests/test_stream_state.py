@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from eventkit.schemas import TOPIC_RECORDS
-from eventkit.streaming import enrichment, files
+from eventkit.streaming import enrichment, files, sequences
 
 T0 = dt.datetime(2024, 1, 1)  # naive UTC: the test process runs with TZ=UTC
 
@@ -18,6 +20,15 @@ def write_records(spark, folder, records):
     spark.createDataFrame(rows, TOPIC_RECORDS).coalesce(1).write.parquet(f"{folder}/0")
 
 
+def test_keys_of_a_sequence_share_states(spark, tmp_path):
+    schema = "who long, at timestamp"
+    spark.createDataFrame([(k, T0) for k in range(300)], schema).coalesce(1).write.parquet(f"{tmp_path}/src/0")
+    events = spark.readStream.schema(schema).parquet(f"{tmp_path}/src/*")
+    found = sequences.follow_ups(events, F.lit(True), F.lit(True), "who", "at", F.lit(0), groups=3)
+    state = state_of(sequences.start(found, f"{tmp_path}/out", f"{tmp_path}/ck"))
+    assert 0 < state.numRowsTotal <= 9  # events and timers of three groups, not of 300 keys
+
+
 def test_seen_records_are_kept_on_disk(spark, tmp_path):
     write_records(spark, f"{tmp_path}/src", [("test", 0, "a"), ("test", 0, "a"), ("test", 1, "b")])
     spark.createDataFrame([("a", "1")], "key string, value string").write.parquet(f"{tmp_path}/store")
