@@ -1,120 +1,99 @@
-"""Changelog enrichment as one stream over both topics, with each key's history as state.
+"""Changelog enrichment as one stream over both topics, with the keys' histories as state.
 
 A message gets the value of its key's latest update at or before its time, as soon as it
 arrives. If such an update arrives later, the message comes out once more with the new
 value. So the last row of every message is right, whatever the order, the batches and
 the repeats in which records arrive. Spark keeps the history in its state store: a stopped
-stream resumes with it, and a batch only touches the keys and hours of its records.
+stream resumes with it, and a batch only touches the groups of keys and the days of its
+records.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from eventkit.functions import text, times
 from eventkit.operators import enrich, topics
 from eventkit.streaming.batches import BatchTables
+from eventkit.streaming.state import GROUPS, group_of, keyed_state, packed, unpacked
 
 # The messages of a key are dealt to so many groups, which keep its updates each. So a
 # key with a large share of all messages doesn't keep a single task busy.
 GROUPS_PER_KEY = 4
 # Messages without a key have no history: so many of consecutive offsets are a group.
 KEYLESS_OFFSETS = 4096
-SLOT_MICROS = times.MICROS_PER_HOUR
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _ENRICHED = "key string, partition int, offset bigint, timestamp timestamp, value string, is_new boolean"
-_RECORDS = "at array<bigint>, partition array<int>, offset array<bigint>, value array<string>"
-
-
-class _Log:
-    """A key's records of one kind by (time, partition, offset), kept by the hour. Only
-    the hours that are asked for are read, and only changed ones are written."""
-
-    def __init__(self, state, slots: list[int]):
-        self.state, self.slots, self.read, self.changed = state, slots, {}, set()
-
-    def slot(self, number: int) -> list[tuple]:
-        if number not in self.read:
-            place = bisect_left(self.slots, number)
-            held = place < len(self.slots) and self.slots[place] == number
-            self.read[number] = list(zip(*self.state.getValue((number,)))) if held else []
-        return self.read[number]
-
-    def add(self, records: set[tuple]) -> set[tuple]:
-        """Keeps the records, and returns those that are new."""
-        new = set()
-        for number in {r[0] // SLOT_MICROS for r in records}:
-            held = self.slot(number)
-            fresh = {r for r in records if r[0] // SLOT_MICROS == number}.difference(held)
-            if fresh:
-                new |= fresh
-                self.read[number] = sorted([*held, *fresh], key=lambda r: r[:3])
-                self.changed.add(number)
-        self.slots = sorted({*self.slots, *self.changed})
-        return new
-
-    def last_until(self, at: int) -> tuple | None:
-        """The latest record of this time or before."""
-        own = self.slot(at // SLOT_MICROS)
-        place = bisect_right(own, at, key=lambda r: r[0])
-        if place:
-            return own[place - 1]
-        before = bisect_left(self.slots, at // SLOT_MICROS)
-        return self.slot(self.slots[before - 1])[-1] if before else None
-
-    def next_slot(self, at: int) -> int | None:
-        """The hour of the first record after this time."""
-        own = self.slot(at // SLOT_MICROS)
-        if own and own[-1][0] > at:
-            return at // SLOT_MICROS
-        after = bisect_right(self.slots, at // SLOT_MICROS)
-        return self.slots[after] if after < len(self.slots) else None
-
-    def write(self) -> None:
-        for number in self.changed:
-            self.state.updateValue((number,), tuple(map(list, zip(*self.read[number]))))
+_RECORD = ["key", "at", "partition", "offset"]
+
+
+def _latest_updates(messages: pd.DataFrame, updates: pd.DataFrame) -> np.ndarray:
+    """For each message, the place of its key's latest update at or before its time, or -1."""
+    keys = pd.factorize(pd.concat([updates["key"], messages["key"]]))[0]
+    at, partition, offset = (np.concatenate([updates[c].to_numpy(), messages[c].to_numpy()]) for c in _RECORD[1:])
+    is_message = np.arange(len(keys)) >= len(updates)
+    order = np.lexsort([offset, partition, is_message, at, keys])
+    last = np.maximum.accumulate(np.where(is_message[order], -1, np.arange(len(order))))
+    found = np.where((last >= 0) & (keys[order[last]] == keys[order]), order[last], -1)
+    place = np.empty(len(order), dtype=np.int64)
+    place[order] = found
+    return place[len(updates) :]
 
 
 class KeyHistory(StatefulProcessor):
-    """Enriches the messages of a key from its updates."""
+    """Enriches the messages of a group of keys from their updates. Messages are kept by
+    the day: only the days that records arrive for, or that a new update reaches, are
+    read, and only those with new messages are written."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.slots = handle.getValueState("slots", "messages array<bigint>, updates array<bigint>")
-        self.messages = handle.getMapState("messages", "slot bigint", _RECORDS)
-        self.updates = handle.getMapState("updates", "slot bigint", _RECORDS)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        arrived: tuple[set, set] = (set(), set())
-        for r in rows:
-            arrived[r.is_update].add((r.at, r.partition, r.offset, r.value))
-        known = self.slots.get() if self.slots.exists() else ([], [])
-        messages, updates = _Log(self.messages, list(known[0])), _Log(self.updates, list(known[1]))
-        new_updates = updates.add(arrived[True])
-        # A new update reaches the messages from its own hour to that of the next update.
-        reached = set()
-        for update in new_updates:
-            until = updates.next_slot(update[0])
-            first = bisect_left(messages.slots, update[0] // SLOT_MICROS)
-            last = len(messages.slots) if until is None else bisect_right(messages.slots, until)
-            reached.update(messages.slots[first:last])
-        earlier = [m for slot in sorted(reached) for m in messages.slot(slot) if updates.last_until(m[0]) in new_updates]
-        new = messages.add(arrived[False])
-        for found, is_new in ((sorted(new, key=lambda m: m[:3]), True), (earlier, False)):
-            for at, partition, offset, _ in found:
-                update = updates.last_until(at)
-                yield Row(key=key[0], partition=partition, offset=offset, at=at, value=update and update[3], is_new=is_new)
-        if new or new_updates:
-            messages.write()
-            updates.write()
-            self.slots.update((messages.slots, updates.slots))
+        self.days = handle.getValueState("days", "days array<bigint>")
+        self.messages = handle.getMapState("messages", "day bigint", "rows binary")
+        self.updates = handle.getValueState("updates", "rows binary")
+
+    def _all_updates(self, arrived: pd.DataFrame) -> pd.DataFrame:
+        """The group's updates by key and time, with ``fresh`` for those that are new."""
+        held = [unpacked(self.updates.get()).assign(fresh=False)] if self.updates.exists() else []
+        updates = pd.concat([*held, arrived.assign(fresh=True)]) if len(arrived) or not held else held[0]
+        return updates.drop_duplicates([*_RECORD, "value"]).sort_values(_RECORD, ignore_index=True)
+
+    def _reached(self, updates: pd.DataFrame, days: list[int]) -> set[int]:
+        """The days from a new update to the next one of its key."""
+        at, key, fresh = (updates[c].to_numpy() for c in ("at", "key", "fresh"))
+        if not fresh.any():
+            return set()
+        until = np.append(np.where(key[1:] == key[:-1], at[1:], np.iinfo(np.int64).max), np.iinfo(np.int64).max)[: len(at)]
+        first, last = (x[fresh.astype(bool)] // times.MICROS_PER_DAY for x in (at, until))
+        return {day for day in days if ((first <= day) & (day <= last)).any()}
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        arrived = pd.concat(rows, ignore_index=True)
+        is_update = arrived["is_update"].to_numpy(dtype=bool)
+        updates = self._all_updates(arrived.loc[is_update, [*_RECORD, "value"]])
+        days = list(self.days.get()[0]) if self.days.exists() else []
+        new = arrived.loc[~is_update, _RECORD].assign(is_new=True)
+        wanted = self._reached(updates, days) | (set((new["at"] // times.MICROS_PER_DAY).unique()) & set(days))
+        held = [unpacked(self.messages.getValue((int(day),))).assign(is_new=False) for day in sorted(wanted)]
+        messages = pd.concat([*held, new]).drop_duplicates(_RECORD, ignore_index=True)
+        is_new = messages["is_new"].to_numpy(dtype=bool)
+        place = _latest_updates(messages, updates)
+
+        fresh = np.append(updates["fresh"].to_numpy(dtype=bool), False)
+        if fresh.any():
+            self.updates.update(packed(updates[[*_RECORD, "value"]]))
+        if is_new.any():
+            day = (messages["at"] // times.MICROS_PER_DAY).to_numpy()
+            changed = np.unique(day[is_new])
+            for number in changed:
+                self.messages.updateValue((int(number),), packed(messages.loc[day == number, _RECORD]))
+            self.days.update((sorted({*days, *map(int, changed)}),))
+        values = np.append(updates["value"].to_numpy(dtype=object), None)
+        yield messages.assign(value=values[place])[is_new | fresh[place]]
 
 
 def enriched_stream(
@@ -123,6 +102,7 @@ def enriched_stream(
     updates_topic: str = "updates",
     starting_offsets: Mapping[int, int] | None = None,
     groups_per_key: int = GROUPS_PER_KEY,
+    groups: int = GROUPS,
 ) -> DataFrame:
     """The messages of a stream of records of both topics, with ``value`` from the
     changelog and ``is_new``, which is false if the message came out before.
@@ -132,14 +112,14 @@ def enriched_stream(
     state store that keeps maps, such as RocksDB; :func:`start` sees to that.
     """
     row = ["partition", "offset", times.micros("timestamp").alias("at")]
-    group = F.when(F.col("key").isNull(), F.floor(F.col("offset") / KEYLESS_OFFSETS)).otherwise(F.pmod(F.col("offset"), F.lit(groups_per_key)))
+    part = F.when(F.col("key").isNull(), F.floor(F.col("offset") / KEYLESS_OFFSETS)).otherwise(F.pmod(F.col("offset"), F.lit(groups_per_key)))
     messages = topics.decode_records(records.where(F.col("topic") == messages_topic))
-    messages = messages.select("key", group.alias("group"), *row, F.lit(None).cast("string").alias("value"), F.lit(False).alias("is_update"))
+    messages = messages.select("key", group_of("key", part, groups=groups).alias("group"), *row, F.lit(None).cast("string").alias("value"), F.lit(False).alias("is_update"))
     log = topics.from_offsets(records.where(F.col("topic") == updates_topic), starting_offsets)
     updates = enrich.valid_updates(topics.parse_changelog(log.withColumn("payload", text.decode_utf8("value"))))
-    every = F.explode(F.sequence(F.lit(0), F.lit(groups_per_key - 1)).cast("array<bigint>")).alias("group")
-    updates = updates.select("key", every, *row, "value", F.lit(True).alias("is_update"))
-    found = messages.unionByName(updates).groupBy("key", "group").transformWithState(
+    every = F.array_distinct(F.array(*[group_of("key", F.lit(p).cast("long"), groups=groups) for p in range(groups_per_key)]))
+    updates = updates.select("key", F.explode(every).alias("group"), *row, "value", F.lit(True).alias("is_update"))
+    found = messages.unionByName(updates).groupBy("group").transformWithStateInPandas(
         KeyHistory(), "key string, partition int, offset bigint, at bigint, value string, is_new boolean", "Update", "None"
     )
     return found.select("key", "partition", "offset", F.timestamp_micros("at").alias("timestamp"), "value", "is_new")
@@ -200,18 +180,6 @@ class LivePoints:
         batch.unpersist()
 
 
-@contextmanager
-def keyed_state(spark: SparkSession) -> Iterator[None]:
-    """Streams that start in here keep their state in a store that can hold maps and
-    timers; a query keeps the settings that it started with."""
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.set(STATE_STORE, before)
-
-
 def start(enriched: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Runs an :func:`enriched_stream` from its checkpoint on, and passes each batch to
     ``write(batch, batch_id)``."""

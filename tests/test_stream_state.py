@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from eventkit.schemas import TOPIC_RECORDS
-from eventkit.streaming import enrichment, files, sequences
+from eventkit.streaming import changelog, enrichment, files, sequences
 
 T0 = dt.datetime(2024, 1, 1)  # naive UTC: the test process runs with TZ=UTC
 
@@ -29,6 +29,15 @@ def test_keys_of_a_sequence_share_states(spark, tmp_path):
     assert 0 < state.numRowsTotal <= 9  # events and timers of three groups, not of 300 keys
 
 
+def test_keys_of_the_changelog_share_states(spark, tmp_path):
+    write_records(spark, f"{tmp_path}/src", [("test", k, f"k{k}") for k in range(300)] + [("updates", k, f"k{k}:{k}") for k in range(300)])
+    found = []
+    stream = changelog.enriched_stream(files.stream_records(spark, f"{tmp_path}/src/*"), groups=3)
+    query = changelog.start(stream, lambda batch, _: found.extend(batch.select("key", "value").collect()), f"{tmp_path}/ck")
+    assert 0 < state_of(query).numRowsTotal <= 9
+    assert sorted(map(tuple, found)) == sorted((f"k{k}", str(k)) for k in range(300))
+
+
 def test_seen_records_are_kept_on_disk(spark, tmp_path):
     write_records(spark, f"{tmp_path}/src", [("test", 0, "a"), ("test", 0, "a"), ("test", 1, "b")])
     spark.createDataFrame([("a", "1")], "key string, value string").write.parquet(f"{tmp_path}/store")
