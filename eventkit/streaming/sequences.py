@@ -15,7 +15,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventkit.functions import times
 from eventkit.operators.patterns import COORDINATES, TIMEOUT_MICROS
@@ -26,18 +27,15 @@ from eventkit.streaming.state import GROUPS, group_of, packed, unpacked
 _NO_KIND = -(2**40)  # sorts a missing kind first
 
 
-class FollowUps(StatefulProcessor):
+class FollowUps:
     """Decides each event that meets the first condition as soon as no earlier event of
     its key can arrive between it and the one that follows. ``numbers`` names the columns
-    of carried numbers; bit k of ``gaps`` is set if the k-th is null."""
+    of carried numbers; bit k of ``gaps`` is set if the k-th is null. A group's state comes
+    and goes with its rows, so a task makes no call for it."""
 
     def __init__(self, timeout_micros: int, adjacent: bool, numbers: Sequence[str]):
         self.timeout, self.adjacent, self.numbers = timeout_micros, adjacent, list(numbers)
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.events = handle.getValueState("events", "rows binary")
-
     def _in_order(self, events: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
         """The distinct events by key, time and kind, and a number for each one's key. Of
         a repeated event's rows, the one with the most complete, then smallest, numbers."""
@@ -60,9 +58,10 @@ class FollowUps(StatefulProcessor):
         place = np.minimum(after, end - 1)
         return (after < end) & (keys[place] == keys), place
 
-    def _decide(self, events: pd.DataFrame, watermark: int) -> Iterator[pd.DataFrame]:
+    def _decide(self, events: pd.DataFrame, state: GroupState) -> Iterator[pd.DataFrame]:
         """Rows for the events that are settled: none can arrive any more between them
         and what follows, or before their deadline. Keeps what may still matter."""
+        watermark = state.getCurrentWatermarkMs() * 1000
         events, keys = self._in_order(events)
         at, first, second, decided = (events[c].to_numpy() for c in ("at", "first", "second", "decided"))
         followed, after = self._followed(keys, second.astype(bool))
@@ -72,25 +71,19 @@ class FollowUps(StatefulProcessor):
         found = open_ & (settled < watermark)
         pending = open_ & ~found
         kept = pending | (at >= watermark)
-        for timer in list(self.handle.listTimers()):
-            self.handle.deleteTimer(timer)
         if kept.any():
-            self.events.update(packed(events.assign(decided=decided | found)[kept]))
-            self.handle.registerTimer(int(settled[pending].min() if pending.any() else at[kept].max()) // 1000 + 1)
-        elif self.events.exists():
-            self.events.clear()
+            state.update(packed(events.assign(decided=decided | found)[kept]))
+            state.setTimeoutTimestamp(int(settled[pending].min() if pending.any() else at[kept].max()) // 1000 + 1)
+        elif state.exists:
+            state.remove()
         if found.any():
             status = np.select([~in_time, second[after].astype(bool)], ["timed_out", "matched"], "broken")
             yield events.assign(status=status, next_at=at[after])[found][["key", "at", "kind", "status", "next_at", "gaps", *self.numbers]]
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        held = [unpacked(self.events.get())] if self.events.exists() else []
-        arrived = [r.drop(columns=["group", "time"]).assign(decided=False) for r in rows]
-        yield from self._decide(pd.concat([*held, *arrived]), timerValues.getCurrentWatermarkInMs() * 1000)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if self.events.exists():
-            yield from self._decide(unpacked(self.events.get()), timerValues.getCurrentWatermarkInMs() * 1000)
+    def __call__(self, key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held = [unpacked(state.get)] if state.exists else []
+        arrived = [] if state.hasTimedOut else [r.drop(columns=["group", "time"]).assign(decided=False) for r in rows]
+        yield from self._decide(pd.concat([*held, *arrived]), state)
 
 
 def follow_ups(
@@ -132,7 +125,7 @@ def follow_ups(
         *[F.col(c).cast("double").alias(n) for c, n in zip(carried, numbers)],
     )
     schema = "key string, at bigint, kind bigint, status string, next_at bigint, gaps bigint" + "".join(f", {n} double" for n in numbers)
-    found = rows.groupBy("group").transformWithStateInPandas(FollowUps(timeout_micros, adjacent, numbers), schema, "Append", "EventTime")
+    found = rows.groupBy("group").applyInPandasWithState(FollowUps(timeout_micros, adjacent, numbers), schema, "rows binary", "append", GroupStateTimeout.EventTimeTimeout)
     return found.select(
         "key",
         "at",

@@ -29,6 +29,14 @@ def test_keys_of_a_sequence_share_states(spark, tmp_path):
     assert 0 < state.numRowsTotal <= 9  # events and timers of three groups, not of 300 keys
 
 
+def test_a_group_of_a_sequence_is_one_row_of_state(spark, tmp_path):
+    schema = "who long, at timestamp"
+    spark.createDataFrame([(k, T0) for k in range(300)], schema).coalesce(1).write.parquet(f"{tmp_path}/src/0")
+    events = spark.readStream.schema(schema).parquet(f"{tmp_path}/src/*")
+    found = sequences.follow_ups(events, F.lit(True), F.lit(True), "who", "at", F.lit(0), groups=3)
+    assert state_of(sequences.start(found, f"{tmp_path}/out", f"{tmp_path}/ck")).numRowsTotal <= 3
+
+
 def test_keys_of_the_changelog_share_states(spark, tmp_path):
     write_records(spark, f"{tmp_path}/src", [("test", k, f"k{k}") for k in range(300)] + [("updates", k, f"k{k}:{k}") for k in range(300)])
     found = []
