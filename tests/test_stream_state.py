@@ -37,6 +37,21 @@ def test_a_group_of_a_sequence_is_one_row_of_state(spark, tmp_path):
     assert state_of(sequences.start(found, f"{tmp_path}/out", f"{tmp_path}/ck")).numRowsTotal <= 3
 
 
+def test_partitions_of_a_state_follow_the_cores(spark, tmp_path):
+    schema = "who long, at timestamp"
+    spark.createDataFrame([(k, T0) for k in range(300)], schema).coalesce(1).write.parquet(f"{tmp_path}/src/0")
+    once = spark.readStream.schema(schema).parquet(f"{tmp_path}/src/*").dropDuplicates(["who"])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        state = state_of(files.append_to_table(once, f"{tmp_path}/out", f"{tmp_path}/ck"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert state.numShufflePartitions == max(spark.sparkContext.defaultParallelism, 8)
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 300
+
+
 def test_keys_of_the_changelog_share_states(spark, tmp_path):
     write_records(spark, f"{tmp_path}/src", [("test", k, f"k{k}") for k in range(300)] + [("updates", k, f"k{k}:{k}") for k in range(300)])
     found = []
