@@ -73,10 +73,12 @@ def _slot(df: DataFrame, order_col: str, width: int) -> Column:
 
 def _carried(slots: DataFrame, total: Callable[[str], Column], both: Callable[[Column, Column], Column]) -> DataFrame:
     """For each ``_slot``, the total of ``_v`` over all earlier ones as ``_before``. Blocks
-    of slots are carried forward first, then the slots of each block."""
+    of slots are carried forward first, then the slots of each block. Both steps read the
+    same shuffled slots, so the rows behind these are worked through once."""
     earlier = (Window.unboundedPreceding, -1)
-    blocked = slots.withColumn("_block", F.floor(F.col("_slot") / SLOTS_PER_BLOCK))
-    blocks = blocked.groupBy("_block").agg(total("_v").alias("_v"))
+    blocked = slots.withColumn("_block", F.floor(F.col("_slot") / SLOTS_PER_BLOCK)).where("_slot is not null and _block is not null").repartition("_block")
+    up_to = total("_v").over(Window.partitionBy("_block").orderBy("_slot").rowsBetween(Window.unboundedPreceding, 0))
+    blocks = blocked.withColumn("_v", up_to).groupBy("_block").agg(F.max_by("_v", "_slot").alias("_v"))
     far = blocks.select("_block", total("_v").over(Window.orderBy("_block").rowsBetween(*earlier)).alias("_far"))
     near = total("_v").over(Window.partitionBy("_block").orderBy("_slot").rowsBetween(*earlier))
     return blocked.withColumn("_near", near).join(far, "_block").select("_slot", both(F.col("_far"), F.col("_near")).alias("_before"))

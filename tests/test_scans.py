@@ -1,11 +1,12 @@
 """Distributed ordered scans equal their sequential definitions."""
 
+import datetime as dt
 from unittest import mock
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from eventkit.operators import scan
+from eventkit.operators import enrich, scan
 
 pairs = st.lists(st.tuples(st.integers(0, 40), st.integers(-1000, 1000)), min_size=0, max_size=60)
 
@@ -44,3 +45,12 @@ def test_running_total_sums_everything_up_to_each_row(spark, rows, width):
     df = spark.createDataFrame(sorted(rows.items()), "k int, v int")
     got = dict((r.k, r.total) for r in scan.running_total(df, "k", "v", width, out="total").collect()) if rows else {}
     assert got == {k: sum(v for kk, v in rows.items() if kk <= k) for k in rows}
+
+
+def test_numbering_reads_its_rows_twice_at_most(spark, tmp_path):
+    rows = [(dt.datetime(2024, 1, 1) + dt.timedelta(minutes=n // 3), 0, n) for n in range(9000)]
+    spark.createDataFrame(rows, "timestamp timestamp, partition int, offset long").write.parquet(f"{tmp_path}/rows")
+    numbered = enrich.running_count(spark.read.parquet(f"{tmp_path}/rows"))
+    assert sorted((r["offset"], r["count"]) for r in numbered.collect()) == [(n, n + 1) for n in range(9000)]
+    plan = numbered._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan") <= 2
