@@ -208,10 +208,10 @@ def staleness(enriched: DataFrame) -> DataFrame:
     )
 
 
-def running_count(records: DataFrame, out: str = "count") -> DataFrame:
+def running_count(records: DataFrame, out: str = "count", copies: bool = True) -> DataFrame:
     """Number records 1, 2, 3, ... in (timestamp, partition, offset) order; exported
-    copies of a record count once."""
-    return scan.number_in_slots(records, RECORD_ORDER, out=out)
+    copies of a record count once. It is faster for records known to have no ``copies``."""
+    return scan.number_in_slots(records, RECORD_ORDER, out=out, copies=copies)
 
 
 def point_value() -> F.Column:

@@ -88,11 +88,17 @@ def _plus(a: Column, b: Column) -> Column:
     return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
 
 
-def number_in_slots(df: DataFrame, order_cols: Sequence[str], width: int = times.MICROS_PER_MINUTE, out: str = "count") -> DataFrame:
+def number_in_slots(df: DataFrame, order_cols: Sequence[str], width: int = times.MICROS_PER_MINUTE, out: str = "count", copies: bool = True) -> DataFrame:
     """The distinct rows of ``df``, numbered 1, 2, 3, ... in the given order. The first
     order column is a time or a number and never null; rows equal in all order columns
-    are copies of one row. A task numbers the rows of one slot of ``width``."""
+    are copies of one row. A task numbers the rows of one slot of ``width``. Without
+    ``copies``, a slot's rows are counted before the shuffle, which then happens once."""
     inside = Window.partitionBy("_slot").orderBy(*order_cols)
+    if not copies:
+        slotted = df.withColumn("_slot", _slot(df, order_cols[0], width))
+        before = _carried(slotted.groupBy("_slot").agg(F.count(F.lit(1)).alias("_v")), F.sum, _plus)
+        ranked = slotted.withColumn("_rank", F.row_number().over(inside))
+        return ranked.join(before, "_slot").select(*df.columns, (F.col("_before") + F.col("_rank")).alias(out))
     row = F.struct(*order_cols)
     ranked = df.withColumn("_slot", _slot(df, order_cols[0], width)).withColumn("_rank", F.dense_rank().over(inside)).withColumn("_last", F.lag(row).over(inside))
     before = _carried(ranked.groupBy("_slot").agg(F.max("_rank").cast("long").alias("_v")), F.sum, _plus)

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 from eventkit.functions import text, times
 from eventkit.operators import enrich, topics
 from eventkit.streaming.batches import BatchTables
-from eventkit.streaming.state import GROUPS, group_of, keyed_state, packed, unpacked
+from eventkit.streaming.state import GROUPS, group_of, keyed_state, packed, packed_by_group, unpacked
 
 # The messages of a key are dealt to so many groups, which keep its updates each. So a
 # key with a large share of all messages doesn't keep a single task busy.
@@ -59,7 +59,9 @@ class KeyHistory(StatefulProcessor):
     def _all_updates(self, arrived: pd.DataFrame) -> pd.DataFrame:
         """The group's updates by key and time, with ``fresh`` for those that are new."""
         held = [unpacked(self.updates.get()).assign(fresh=False)] if self.updates.exists() else []
-        updates = pd.concat([*held, arrived.assign(fresh=True)]) if len(arrived) or not held else held[0]
+        if held and not len(arrived):
+            return held[0]  # kept in this order, each once
+        updates = pd.concat([*held, arrived.assign(fresh=True)])
         return updates.drop_duplicates([*_RECORD, "value"]).sort_values(_RECORD, ignore_index=True)
 
     def _reached(self, updates: pd.DataFrame, days: list[int]) -> set[int]:
@@ -72,14 +74,14 @@ class KeyHistory(StatefulProcessor):
         return {day for day in days if ((first <= day) & (day <= last)).any()}
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        arrived = pd.concat(rows, ignore_index=True)
+        arrived = pd.concat([unpacked((value,)) for part in rows for value in part["rows"]], ignore_index=True)
         is_update = arrived["is_update"].to_numpy(dtype=bool)
         updates = self._all_updates(arrived.loc[is_update, [*_RECORD, "value"]])
         days = list(self.days.get()[0]) if self.days.exists() else []
         new = arrived.loc[~is_update, _RECORD].assign(is_new=True)
         wanted = self._reached(updates, days) | (set((new["at"] // times.MICROS_PER_DAY).unique()) & set(days))
         held = [unpacked(self.messages.getValue((int(day),))).assign(is_new=False) for day in sorted(wanted)]
-        messages = pd.concat([*held, new]).drop_duplicates(_RECORD, ignore_index=True)
+        messages = pd.concat([*held, new]).drop_duplicates(_RECORD[1:], ignore_index=True)  # copies share the key
         is_new = messages["is_new"].to_numpy(dtype=bool)
         place = _latest_updates(messages, updates)
 
@@ -119,7 +121,7 @@ def enriched_stream(
     updates = enrich.valid_updates(topics.parse_changelog(log.withColumn("payload", text.decode_utf8("value"))))
     every = F.array_distinct(F.array(*[group_of("key", F.lit(p).cast("long"), groups=groups) for p in range(groups_per_key)]))
     updates = updates.select("key", F.explode(every).alias("group"), *row, "value", F.lit(True).alias("is_update"))
-    found = messages.unionByName(updates).groupBy("group").transformWithStateInPandas(
+    found = packed_by_group(messages.unionByName(updates)).groupBy("group").transformWithStateInPandas(
         KeyHistory(), "key string, partition int, offset bigint, at bigint, value string, is_new boolean", "Update", "None"
     )
     return found.select("key", "partition", "offset", F.timestamp_micros("at").alias("timestamp"), "value", "is_new")
@@ -172,7 +174,7 @@ class LivePoints:
         batch = batch.persist()  # the batch's state is worked out once
         before = self.tables.progress(self.tables.last_committed_before(batch_id)).get("last_count", 0)
         new = batch.where("is_new")
-        numbered = enrich.running_count(new).withColumn("count", F.col("count") + F.lit(before))
+        numbered = enrich.running_count(new, copies=False).withColumn("count", F.col("count") + F.lit(before))
         again = batch.where("not is_new").withColumn("count", F.lit(None).cast("long"))
         points = numbered.unionByName(again)
         self.write(points.select("partition", "offset", F.unix_millis("timestamp").alias("time_ms"), enrich.point_value().alias("value"), "count"), batch_id)

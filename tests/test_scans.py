@@ -30,6 +30,14 @@ def test_numbers_in_slots_are_dense_and_ordered(spark, rows, width, block):
     assert [tuple(r) for r in got] == [(*r, "x", i) for i, r in enumerate(sorted(set(rows)), 1)]
 
 
+@settings(max_examples=15, deadline=None)
+@given(rows=pairs, width=st.integers(1, 50))
+def test_rows_without_copies_are_numbered_alike(spark, rows, width):
+    df = spark.createDataFrame(sorted(set(rows)), "k int, v int")
+    got = sorted(scan.number_in_slots(df, ["k", "v"], width, copies=False).collect())
+    assert [tuple(r) for r in got] == [(*r, i) for i, r in enumerate(sorted(set(rows)), 1)]
+
+
 @settings(max_examples=15, deadline=None)
 @given(keys=st.sets(st.integers(-500, 500), max_size=60), parts=st.integers(1, 6))
 def test_number_rows_is_dense_and_ordered(spark, keys, parts):

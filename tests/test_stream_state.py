@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from eventkit.schemas import TOPIC_RECORDS
 from eventkit.streaming import changelog, enrichment, files, sequences
+from eventkit.streaming.state import packed_by_group, unpacked
 
 T0 = dt.datetime(2024, 1, 1)  # naive UTC: the test process runs with TZ=UTC
 
@@ -69,3 +70,12 @@ def test_seen_records_are_kept_on_disk(spark, tmp_path):
     looked_up, _ = enrichment.start_lookup_enrichment(records, f"{tmp_path}/store", f"{tmp_path}/tables", f"{tmp_path}/ck2")
     for query in (upper, looked_up):
         assert "rocksdbPutCount" in state_of(query).customMetrics
+
+
+def test_a_stateful_processor_gets_many_rows_in_one_value(spark):
+    rows = spark.range(0, 5000, 1, 2).selectExpr("id % 3 as `group`", "id", "if(id % 2 = 0, null, string(id)) as text")
+    packs = packed_by_group(rows).collect()
+    assert len(packs) <= 6  # of three groups, from two tasks
+    found = sorted((p.group, r.id, r.text) for p in packs for r in unpacked((p.rows,)).itertuples())
+    assert [(g, i) for g, i, _ in found] == sorted((i % 3, i) for i in range(5000))
+    assert all(text == str(i) if i % 2 else text is None for _, i, text in found)
