@@ -29,26 +29,34 @@ def from_topic_offsets(records: DataFrame, starting_offsets: Mapping[tuple[str,
 class TopicArchive:
     """Adds each micro-batch to the archive under ``root``, one row per record.
 
-    A repeated record has the time of the first, so it can only be in the folders of
-    the same day: those alone are searched, and no state has to be kept. A batch has a
-    folder of its own in each day, which a retry of the batch replaces.
+    A repeated record has the time and offset of the first, so it can only be in the folders
+    of the same day, among the batch's offsets: those alone are searched, and no state has to
+    be kept. A log that goes on has higher offsets, and then hardly any row is read. A batch
+    has a folder of its own in each day, which a retry of the batch replaces.
     """
 
     def __init__(self, root: str):
         self.root = root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        new = batch.select(*TOPIC_RECORDS.fieldNames(), times.utc_day("timestamp").alias("day")).distinct()
+        new = batch.select(*TOPIC_RECORDS.fieldNames(), times.utc_day("timestamp").alias("day"))
+        once = new.distinct()
         if path_exists(batch.sparkSession, self.root):
-            # The calendar bounds the number of days.
-            days = [r.day for r in new.select("day").distinct().collect()]
-            same_day = F.col("day").isin(days) | F.col("day").isNull()
-            seen = self._rows(batch.sparkSession).where(same_day & (F.col("batch") != batch_id))
-            new = new.join(seen.select(*RECORD), RECORD, "left_anti")
-        rows = new.withColumn("batch", F.lit(batch_id).cast("long"))
+            once = once.join(self._repeatable(new, batch_id).select(*RECORD), RECORD, "left_anti")
+        rows = once.withColumn("batch", F.lit(batch_id).cast("long"))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("topic", "day", "batch").parquet(self.root)
 
+    def _repeatable(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of other batches that ``new`` ones may repeat."""
+        # One row for each topic; the calendar bounds the number of days.
+        spans = new.groupBy("topic").agg(F.min("offset").alias("first"), F.max("offset").alias("last"), F.collect_set("day").alias("days")).collect()
+        among = F.lit(False)
+        for s in spans:
+            same_day = F.col("day").isin(s.days) | F.col("day").isNull()
+            among = among | ((F.col("topic") == s.topic) & F.col("offset").between(s.first, s["last"]) & same_day)
+        return self._rows(new.sparkSession).where(among & (F.col("batch") != batch_id))
+
     def _rows(self, spark) -> DataFrame:
         return spark.read.schema(StructType([*ARCHIVE.fields, StructField("batch", LongType())])).parquet(self.root)
 

@@ -38,6 +38,16 @@ def test_archive_keeps_each_record_once(spark, tmp_path):
     assert sorted(found(), key=str) == sorted(expected, key=str)
 
 
+def test_archive_searches_only_offsets_of_the_batch(spark, tmp_path):
+    kept = archive.TopicArchive(f"{tmp_path}/root")
+    kept(spark.createDataFrame([("test", 0, k, T0, b"a") for k in range(100)] + [("updates", 0, 95, T0, b"u")], TOPIC_RECORDS), 0)
+    new = spark.createDataFrame([("test", 0, 98, T0, b"a"), ("test", 0, 120, T0, b"b"), ("updates", 0, 3, T0, b"v")], TOPIC_RECORDS)
+    found = kept._repeatable(new.withColumn("day", new["timestamp"].cast("date")), 1)
+    assert sorted((r.topic, r.offset) for r in found.collect()) == [("test", 98), ("test", 99)]
+    kept(new, 1)
+    assert kept.result(spark).count() == 103
+
+
 def test_ride_lines_read_back_unchanged(spark, tmp_path):
     src, out, ck = (f"{tmp_path}/{n}" for n in ("src", "out", "ck"))
     rows = [
