@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DataType, TimestampType
 
 from eventkit.schemas import RIDE_EVENTS
 from eventkit.streaming.batches import BatchTables
@@ -25,24 +26,28 @@ def stream_lines(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return reader.text(folder).select(F.col("value").alias("line"), F.input_file_name().alias("file"))
 
 
-def ride_of(line: Column | str) -> Column:
-    """The ride event on a line of comma-separated fields in the order of the ride
-    table, each empty if it is null; times are in UTC unless they name a zone. Null if
-    the line lacks a field, has too many, or has one that can't be read as its type."""
-    line = F.col(line) if isinstance(line, str) else line
-    parts = F.split(line, ",", -1)
-    read, sound = [], F.size(parts) == len(RIDE_EVENTS)
-    for place, field in enumerate(RIDE_EVENTS):
-        part = F.get(parts, place)
-        given = F.when(part != "", part)
-        if field.dataType.typeName() == "timestamp":
-            zoned = F.when(given.rlike(r"(Z|[+-]\d\d:?\d\d)$"), given).otherwise(F.concat(given, F.lit("Z")))
-            value = zoned.try_cast("timestamp")
-        else:
-            value = given.try_cast(field.dataType)
-        sound = sound & (given.isNull() | value.isNotNull())
-        read.append(value.alias(field.name))
-    return F.when(F.coalesce(sound, F.lit(False)), F.struct(*read))
+def with_rides(lines: DataFrame) -> DataFrame:
+    """``lines`` with the ride event on each ``line`` as ``ride``: comma-separated fields in
+    the order of the ride table, each empty if it is null; times are in UTC unless they name
+    a zone. Null if the line lacks a field, has too many, or has one that can't be read as
+    its type. Each step has columns of its own, so a line is split and a field read once."""
+    places = range(len(RIDE_EVENTS))
+    parts = lines.withColumn("_parts", F.split("line", ",", -1))
+    part = [F.get("_parts", F.lit(k)) for k in places]
+    given = parts.withColumns({f"_given{k}": F.when(part[k] != "", part[k]) for k in places})
+    read = given.withColumns({f"_read{k}": _read(F.col(f"_given{k}"), field.dataType) for k, field in enumerate(RIDE_EVENTS)})
+    sound = F.size("_parts") == len(RIDE_EVENTS)
+    for k in places:
+        sound = sound & (F.col(f"_given{k}").isNull() | F.col(f"_read{k}").isNotNull())
+    ride = F.struct(*[F.col(f"_read{k}").alias(field.name) for k, field in enumerate(RIDE_EVENTS)])
+    return read.select(*lines.columns, F.when(F.coalesce(sound, F.lit(False)), ride).alias("ride"))
+
+
+def _read(given: Column, kind: DataType) -> Column:
+    if not isinstance(kind, TimestampType):
+        return given.try_cast(kind)
+    zoned = given.endswith("Z") | given.rlike(r"[+-]\d\d:?\d\d$")
+    return F.when(zoned, given).otherwise(F.concat(given, F.lit("Z"))).try_cast("timestamp")
 
 
 class RideFeed:
@@ -53,9 +58,9 @@ class RideFeed:
         self.tables = BatchTables(spark, root)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        read = batch.withColumn("_ride", ride_of("line")).persist()  # text is read once for both tables
-        self.tables.write("rides", batch_id, read.where("_ride is not null").select("_ride.*"))
-        self.tables.write("broken", batch_id, read.where("_ride is null").select("line", "file"))
+        read = with_rides(batch).persist()  # text is read once for both tables
+        self.tables.write("rides", batch_id, read.where("ride is not null").select("ride.*"))
+        self.tables.write("broken", batch_id, read.where("ride is null").select("line", "file"))
         self.tables.commit(batch_id)
         read.unpersist()
 

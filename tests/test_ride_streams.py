@@ -29,6 +29,13 @@ def test_feed_sets_broken_lines_aside(spark, tmp_path):
     assert sorted(aside) == sorted([(line, "0.csv.gz") for line in broken[:3]] + [(line, "1.csv.gz") for line in broken[3:]])
 
 
+def test_a_line_of_the_feed_is_split_once(spark):
+    lines = spark.createDataFrame([("1,true,2024-01-01T02:00:00+0200,,,,,,,,",)], "line string")
+    read = feeds.with_rides(lines)
+    assert read._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert tuple(read.first().ride) == (1, True, T0, *(None,) * 8)
+
+
 def test_follow_ups_equal_the_batch_result_however_batches_are_cut(spark, tmp_path):
     rng = random.Random(3)
     rows = [(rng.choice("abc"), T0 + dt.timedelta(minutes=rng.randrange(0, 3000, 7)), rng.randrange(3)) for _ in range(250)]
