@@ -24,8 +24,8 @@ class PointDelivery:
     """Numbers the points of each micro-batch after those of the batches before and
     passes them to ``write(lines, batch_id)``: one row per point, ``count`` and ``line``.
 
-    Batches hold enriched messages (key, value and record order) and follow each other
-    in record order. A batch that is delivered again has the same numbers and the same
+    Batches hold enriched messages (key, value and record order), one row for each record,
+    and follow each other in record order. A batch that is delivered again has the same numbers and the same
     ``batch_id``, by which the writer replaces what it wrote before. Only the last count
     of each batch is kept under ``root``; the store is the caller's and stays.
     """
@@ -36,7 +36,7 @@ class PointDelivery:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         before = self.tables.progress(self.tables.last_committed_before(batch_id)).get("last_count", 0)
-        numbered = enrich.running_count(batch).withColumn("count", F.col("count") + F.lit(before))
+        numbered = enrich.running_count(batch, copies=False).withColumn("count", F.col("count") + F.lit(before))
         self.write(enrich.to_points(numbered).select("count", point_line().alias("line")), batch_id)
         self.tables.commit(batch_id, last_count=before + batch.count())
 

@@ -86,3 +86,12 @@ def test_points_are_numbered_on_and_replaced_when_retried(spark, tmp_path):
         0: [(1, f'record count=1i,value="(a,\\"b\\\\)" {ms}'), (2, f'record count=2i,value="(b,null)" {ms}')],
         1: [(3, f'record count=3i,value="(c,x\ny)" {ms + 1000}')],
     }
+
+
+def test_rows_of_a_delivered_batch_are_shuffled_once(spark, tmp_path):
+    plans = []
+    schema = "partition int, offset long, timestamp timestamp, key string, value string"
+    deliver = delivery.PointDelivery(spark, f"{tmp_path}/root", lambda lines, _: plans.append(lines._jdf.queryExecution().optimizedPlan().toString()))
+    deliver(spark.createDataFrame([(0, 0, T0, "a", "1")], schema), 0)
+    # Rows are ranked within their minute; the counts of earlier minutes come without ranks.
+    assert plans[0].count("row_number()") == 1 and "dense_rank(" not in plans[0]
